@@ -129,10 +129,72 @@ SELECT hospital_id, snapshot, file_id, path, name, length FROM (
 
 DETECT_FORMAT_SQL = """
 SELECT file_id,
-       CASE WHEN ltrim(decode(head)::VARCHAR, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12))
-                 LIKE '{%' THEN 'json' ELSE 'csv' END AS format
+       CASE WHEN regexp_matches(hex(head), '^(20|09|0D|0A|0B|0C)*7B') THEN 'json' ELSE 'csv' END AS format
 FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$')"""
 
+SELECT_SOURCES_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY hospital_id ORDER BY snapshot DESC, length DESC, file_id) AS pick
+    FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$')
+  ) WHERE pick = 1
+)
+SELECT l.hospital_id, l.file_id, l.path,
+       CASE WHEN regexp_matches(hex(l.head), '^(20|09|0D|0A|0B|0C)*7B') THEN 'json' ELSE 'csv' END AS format
+FROM latest l JOIN hospital_registry r ON l.hospital_id = r.hospital_id"""
+
 HOSPITALS_WITHOUT_FILES_SQL = """
 SELECT hospital_id, name FROM hospital_registry
 WHERE hospital_id NOT IN (SELECT hospital_id FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$'))"""
+
+
+def discover_price_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each registered hospital's price-file URL, from the registry or pointer pages."""
+    from pricelens.sources.discovery import discover_price_files as discover
+
+    t = Tables(spark, root)
+    return discover(t.hospital_registry, t.pointer_pages)
+
+
+def land_downloads_to(payloads: DataFrame, raw_root: str, reports: str) -> DataFrame:
+    """Land payloads under `raw_root` and report, per hospital, those that land nothing."""
+    from pricelens.sources import landing
+
+    landed = landing.land_downloads(payloads)
+    landing.write_landed_files(landed, raw_root)
+    landing.failed_downloads(payloads).write.mode("overwrite").parquet(f"{reports}/failed_downloads")
+    return landed
+
+
+def land_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Downloaded payloads as dated raw files: gzip inflated, zip price member taken."""
+    from pricelens.session import new_run_dir
+
+    run = new_run_dir(spark, "land_downloads")
+    return land_downloads_to(Tables(spark, root).mrf_payloads, f"{run}/raw", f"{run}/reports")
+
+
+DISCOVER_PRICE_FILES_SQL = r"""
+WITH pages AS (
+  SELECT domain, host, regexp_extract(body, '(?im)^mrf-url:[ \t]*(\S+)', 1) AS url
+  FROM pointer_pages WHERE status = 200
+), hosts AS (
+  SELECT hospital_id, domain, 0 AS rank, domain AS host FROM hospital_registry
+  UNION ALL SELECT hospital_id, domain, 1, 'www.' || domain FROM hospital_registry
+), found AS (
+  SELECT h.hospital_id, h.rank, p.url, min(h.rank) OVER (PARTITION BY h.hospital_id) AS top
+  FROM hosts h JOIN pages p ON p.domain = h.domain AND p.host = h.host
+  WHERE p.url <> ''
+), best AS (
+  SELECT hospital_id, min(url) AS pointer_url FROM found WHERE rank = top GROUP BY hospital_id
+)
+SELECT r.hospital_id,
+       coalesce(CASE WHEN r.mrf_url <> '' THEN r.mrf_url END, b.pointer_url) AS mrf_url,
+       CASE WHEN r.mrf_url <> '' THEN 'registry' WHEN b.pointer_url IS NOT NULL THEN 'pointer' END AS source
+FROM hospital_registry r LEFT JOIN best b ON r.hospital_id = b.hospital_id"""
+
+READ_STAGING_SQL = """
+SELECT hospital_id, hospital_name, last_updated_on, mrf_version, description, setting, code_1, code_1_type,
+       code_2, code_2_type, gross_charge, discounted_cash, payer_name, plan_name, negotiated_dollar,
+       negotiated_percentage, negotiated_algorithm, methodology, min_charge, max_charge
+FROM standard_charges"""
