@@ -19,7 +19,7 @@ def export_json_array(df: DataFrame, path: str) -> None:
     ).repartition(1)
     numbered = objects.select(F.monotonically_increasing_id().alias("_i"), "j")
     if numbered.isEmpty():
-        lines = spark.createDataFrame([("[]",)], "value string")
+        lines = spark.createDataFrame([("[]",)], "value string").coalesce(1)
     else:
         body = numbered.select(
             F.when(F.col("_i") == 0, F.concat(F.lit("["), F.col("j")))
