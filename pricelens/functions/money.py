@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import WHITESPACE_CLASS
+from pricelens.functions.text import WHITESPACE_CHARS
 
 # A price, once '$', commas and white space are removed: optional minus,
 # digits, then optionally a point and digits.  '.5', '5.' and '1e3' fail.
@@ -26,7 +26,7 @@ def _valid_amount(value: Column) -> Column:
 
 def clean_price(c: Column | str) -> Column:
     """Price text to double: '$1,234.50' -> 1234.5, '1 200' -> 1200, junk -> NULL."""
-    stripped = F.regexp_replace(_col(c), rf"[$,]|{WHITESPACE_CLASS}", "")
+    stripped = F.translate(_col(c), "$," + WHITESPACE_CHARS, "")
     parsed = F.when(stripped.rlike(PRICE_PATTERN), stripped.try_cast("double"))
     return _valid_amount(parsed)
 

@@ -8,24 +8,30 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: ASCII controls \t \n \v \f \r,
 # the separators \x1c-\x1f, space, NEL, no-break space and the Unicode spaces.
 # The byte-order mark U+FEFF is deliberately not white space.
-WHITESPACE_CLASS = (
-    r"[\t\n\u000B\f\r\u001C-\u001F \u0085\u00A0\u1680\u2000-\u200A"
-    r"\u2028\u2029\u202F\u205F\u3000]"
+WHITESPACE_CODEPOINTS = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
+
+# The same set as a regular-expression character class.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{c:x}}}" for c in WHITESPACE_CODEPOINTS) + "]"
 
 # Cell values that mean "no value", compared after trimming and lower-casing.
 FILLER_VALUES = ("", "n/a", "na", "null", "none", "-")
 
-_OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def unicode_trim(c: Column | str) -> Column:
-    """Remove outer white space, including tabs, newlines and no-break spaces."""
-    return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
+    """Remove outer white space, including tabs, newlines and no-break spaces.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    long descriptions.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_bom(c: Column | str) -> Column:

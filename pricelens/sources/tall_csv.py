@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import clean_price, clean_text, normalise_header, strip_bom, unicode_trim
+from pricelens.functions import clean_price, clean_text, normalise_header, strip_bom
+from pricelens.functions.text import WHITESPACE_CLASS
 from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS, METADATA_LABELS
 
 RECORD_COLUMNS = ["file_id", "record_no"] + ["hospital_id"] + CANONICAL_COLUMNS[1:]
@@ -25,21 +26,30 @@ def restrict(records: DataFrame, files: DataFrame | None) -> DataFrame:
     return records.join(files.select("file_id"), "file_id", "left_semi")
 
 
-def preamble(records: DataFrame, record_no: int) -> DataFrame:
-    """Record `record_no` of every file; the filter reaches the Parquet scan."""
-    return records.filter(F.col("record_no") == record_no).select(
-        "file_id", F.col("cells").alias(f"r{record_no}")
+def preambles(records: DataFrame) -> DataFrame:
+    """One row per file with records 1, 2 and 3 (r1, r2, r3; NULL when absent).
+
+    A single pass over the records: the filter on record_no reaches the
+    Parquet scan, and only three small rows per file are shuffled.
+    """
+    head = records.filter(F.col("record_no") <= 3).groupBy("file_id").agg(
+        F.collect_list(F.struct("record_no", "cells")).alias("_head")
     )
 
+    def record(n: int) -> Column:
+        hit = F.filter(F.col("_head"), lambda r: r["record_no"] == n)
+        return F.try_element_at(hit, F.lit(1))["cells"]
 
-def file_metadata(records: DataFrame) -> DataFrame:
-    """Hospital name, update date and version from records 1 and 2 of each file.
+    return head.select("file_id", record(1).alias("r1"), record(2).alias("r2"), record(3).alias("r3"))
+
+
+def metadata_columns() -> list[Column]:
+    """Hospital name, update date and version from a preamble row's r1 and r2.
 
     Labels and values pair up by position, up to the shorter record.  A
     byte-order mark opening the first label is dropped, pairs whose label is
     empty after cleaning are skipped, and the last pair with a label wins.
     """
-    both = preamble(records, 1).join(preamble(records, 2), "file_id", "inner")
     labels = F.transform(F.col("r1"), lambda c, i: F.when(i == 0, strip_bom(c)).otherwise(c))
     n = F.least(F.size("r1"), F.size("r2"))
     pairs = F.arrays_zip(F.slice(labels, 1, n), F.slice(F.col("r2"), 1, n))
@@ -48,16 +58,20 @@ def file_metadata(records: DataFrame) -> DataFrame:
         F.filter(pairs, lambda p: clean_text(p["label"]).isNotNull()),
         lambda p: F.named_struct(F.lit("label"), normalise_header(p["label"]), F.lit("value"), p["value"]),
     )
-    withpairs = both.select("file_id", named.alias("pairs"))
 
     def last_value(label: str) -> Column:
-        hit = F.try_element_at(F.filter(F.col("pairs"), lambda p: p["label"] == label), F.lit(-1))
-        return clean_text(hit["value"])
+        hit = F.try_element_at(F.filter(named, lambda p: p["label"] == label), F.lit(-1))
+        return clean_text(hit["value"]).alias(label)
 
-    return withpairs.select(
-        "file_id",
-        F.lit("csv").alias("format"),
-        *[last_value(label).alias(label) for label in METADATA_LABELS],
+    return [last_value(label) for label in METADATA_LABELS]
+
+
+def file_metadata(records: DataFrame) -> DataFrame:
+    """Hospital name, update date and version of every file with two records."""
+    return (
+        preambles(records)
+        .filter(F.col("r1").isNotNull() & F.col("r2").isNotNull())
+        .select("file_id", F.lit("csv").alias("format"), *metadata_columns())
     )
 
 
@@ -67,48 +81,69 @@ def bind_headers(records: DataFrame) -> DataFrame:
     'Standard_Charge  | Gross' binds as 'standard_charge|gross'.  A repeated
     header binds to its last occurrence; the empty name is kept too.
     """
-    headers = preamble(records, 3).select("file_id", F.posexplode("r3").alias("position", "raw"))
+    headers = records.filter(F.col("record_no") == 3).select(
+        "file_id", F.posexplode("cells").alias("position", "raw")
+    )
     return headers.groupBy("file_id", normalise_header("raw").alias("column_name")).agg(
         F.max("position").cast("int").alias("position")
     )
 
 
-def header_positions(records: DataFrame) -> DataFrame:
-    """One row per file with three records: the position of every canonical header.
+def header_position(header: str) -> Column:
+    """0-based position of the last record-3 cell normalising to `header`, else NULL.
 
-    The map holds only the headers a run reads, so the table stays a few
-    dozen bytes per file and is broadcast to the charge records when small.
+    Works on the preamble row's normalised header array, so binding a file
+    needs no explode and no shuffle.
     """
-    wanted = list(CSV_TEXT_HEADERS) + list(CSV_PRICE_HEADERS)
-    bound = bind_headers(records).filter(F.col("column_name").isin(*wanted))
-    per_file = bound.groupBy("file_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("positions")
-    )
-    has_header = preamble(records, 3).select("file_id")
-    return has_header.join(per_file, "file_id", "left").select(
-        "file_id", F.coalesce("positions", F.create_map().cast("map<string,int>")).alias("positions")
+    names = F.col("_names")
+    from_end = F.array_position(F.reverse(names), F.lit(header))
+    return F.when(from_end > 0, (F.size(names) - from_end).cast("int"))
+
+
+def bound_files(records: DataFrame) -> DataFrame:
+    """One row per file with three records: metadata and every header position."""
+    wanted = {**CSV_TEXT_HEADERS, **CSV_PRICE_HEADERS}
+    pre = preambles(records).filter(F.col("r3").isNotNull())
+    named = pre.withColumn("_names", F.transform(F.col("r3"), normalise_header))
+    return named.select(
+        "file_id",
+        *metadata_columns(),
+        *[header_position(h).alias(f"pos:{h}") for h in wanted],
     )
 
 
+# Any character that is not white space: a record with one is not blank.
+_NOT_BLANK = "[^" + WHITESPACE_CLASS[1:]
+
+
 def data_records(records: DataFrame) -> DataFrame:
     """Charge records: number 4 on, with at least one cell holding non-white-space text."""
-    return records.filter(
-        (F.col("record_no") >= 4) & F.exists("cells", lambda c: unicode_trim(c) != "")
-    )
+    return records.filter((F.col("record_no") >= 4) & F.exists("cells", lambda c: c.rlike(_NOT_BLANK)))
 
 
 def cell(header: str) -> Column:
     """The record's cell under `header`, NULL when unbound or past the record's end."""
-    return F.get(F.col("cells"), F.try_element_at(F.col("positions"), F.lit(header)))
+    return F.get(F.col("cells"), F.col(f"`pos:{header}`"))
 
 
 def cleaned_cells(records: DataFrame, headers: dict[str, str], cleaner, value_name: str) -> DataFrame:
-    """Long form: each charge record times each of `headers` its file binds."""
-    bound = bind_headers(records).filter(F.col("column_name").isin(*headers))
-    rows = data_records(records).join(bound, "file_id", "inner")
-    raw = F.get(F.col("cells"), F.col("position"))
-    return rows.select(
-        "file_id", "record_no", "column_name", raw.alias("raw"), cleaner(raw).alias(value_name)
+    """Long form: each charge record times each of `headers` its file binds.
+
+    The file's bindings travel as one small array per file and are exploded
+    per record, so no record is joined to more than one row.
+    """
+    bindings = F.filter(
+        F.array(*[F.named_struct(F.lit("column_name"), F.lit(h), F.lit("position"), F.col(f"`pos:{h}`"))
+                  for h in headers]),
+        lambda b: b["position"].isNotNull(),
+    )
+    per_file = bound_files(records).select("file_id", bindings.alias("_bindings"))
+    rows = data_records(records).join(per_file, "file_id", "inner")
+    exploded = rows.select("file_id", "record_no", "cells", F.explode("_bindings").alias("b"))
+    raw = F.get(F.col("cells"), F.col("b.position"))
+    return exploded.select(
+        "file_id", "record_no", F.col("b.column_name").alias("column_name"), raw.alias("raw"),
+        cleaner(raw).alias(value_name),
     )
 
 
@@ -128,11 +163,11 @@ def read_tall_csv(records: DataFrame, files: DataFrame, only: DataFrame | None =
     `files` is the raw folder listing (for each file's hospital folder);
     `only`, when given, limits the read to those file_ids before any work.
     Short records and unbound headers give NULL; extra cells are ignored.
+    The per-file table is a few dozen bytes per file; adaptive execution
+    broadcasts it while it is small and otherwise splits skewed files.
     """
     records = restrict(records, only)
-    per_file = header_positions(records).join(
-        file_metadata(records).drop("format"), "file_id", "left"
-    ).join(files.select("file_id", "hospital_id"), "file_id", "left")
+    per_file = bound_files(records).join(files.select("file_id", "hospital_id"), "file_id", "left")
     rows = data_records(records).join(per_file, "file_id", "inner")
     text = {column: clean_text(cell(header)).alias(column) for header, column in CSV_TEXT_HEADERS.items()}
     prices = {column: clean_price(cell(header)).alias(column) for header, column in CSV_PRICE_HEADERS.items()}
