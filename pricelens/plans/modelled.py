@@ -81,7 +81,9 @@ def price_variation(spark: SparkSession, root: str) -> DataFrame:
     return marts.order_variation(star(spark, root).variation)
 
 
-PRICE_VARIATION_SQL = with_ctes(*MODEL, VARIATION) + "SELECT * FROM variation"
+PRICE_VARIATION_SQL = with_ctes(*MODEL, VARIATION) + (
+    "SELECT * FROM variation ORDER BY spread_ratio DESC NULLS LAST, service_key"
+)
 
 
 def cash_vs_negotiated(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +91,9 @@ def cash_vs_negotiated(spark: SparkSession, root: str) -> DataFrame:
     return marts.order_cash_vs_negotiated(star(spark, root).cash_vs_negotiated)
 
 
-CASH_VS_NEGOTIATED_SQL = with_ctes(*MODEL, CASH_VS_NEGOTIATED) + "SELECT * FROM cvn"
+CASH_VS_NEGOTIATED_SQL = with_ctes(*MODEL, CASH_VS_NEGOTIATED) + (
+    "SELECT * FROM cvn ORDER BY cash_minus_median_negotiated, service_key, hospital_name"
+)
 
 
 def comparable_services(spark: SparkSession, root: str) -> DataFrame:
