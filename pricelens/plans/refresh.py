@@ -75,4 +75,14 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_run_report(sources, ingest.canonicalize(ingest.union_charges(sources)))
 
 
-__all__ = ["RefreshOutputs", "SelectionError", "refresh_one_hospital", "refresh_staging", "refresh_staging_to"]
+
+
+def refresh_staging_from_folder(
+    spark: SparkSession, registry: DataFrame, raw_root: str, out: RefreshOutputs
+) -> DataFrame:
+    """As refresh_staging_to, reading the newest price files from a raw folder on disk."""
+    from pricelens.sources import raw_folder
+
+    sources = raw_folder.raw_sources(spark, registry, raw_root)
+    raw_folder.check_width(sources.csv_records)
+    return refresh_staging_to(spark, sources, out)
