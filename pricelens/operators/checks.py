@@ -50,12 +50,16 @@ def check_unique(hospitals: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def check_relationship(fact: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Fact hospital ids missing from dim_hospital, with the fact rows carrying each."""
+def check_relationship(
+    child: DataFrame, parent: DataFrame, column: str = "hospital_id", field: str | None = None
+) -> DataFrame:
+    """Non-NULL `column` values of `child` missing from `parent`.`field`, with the child rows carrying each."""
+    field = field or column
+    keys = parent.select(F.col(field).alias(column)).filter(F.col(column).isNotNull())
     return (
-        fact.filter(F.col("hospital_id").isNotNull())
-        .join(hospitals.select("hospital_id"), "hospital_id", "left_anti")
-        .groupBy("hospital_id")
+        child.filter(F.col(column).isNotNull())
+        .join(keys, column, "left_anti")
+        .groupBy(column)
         .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
     )
 

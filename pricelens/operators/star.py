@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from pricelens.operators import insights, marts, model, scorecard
+from pricelens.schema import BILLING_CODE_TYPES, PROCEDURE_CODE_TYPES
 
 
 class StarSchema:
@@ -17,12 +19,19 @@ class StarSchema:
     plans.modelling.build_marts) rather than recompute it.
     """
 
-    def __init__(self, charges: DataFrame):
+    def __init__(
+        self,
+        charges: DataFrame,
+        code_types: Sequence[str] = BILLING_CODE_TYPES,
+        procedure_types: Sequence[str] = PROCEDURE_CODE_TYPES,
+    ):
         self.charges = charges
+        self.code_types = tuple(code_types)
+        self.procedure_types = tuple(procedure_types)
 
     @cached_property
     def staged(self) -> DataFrame:
-        return model.stage_charges(self.charges)
+        return model.stage_charges(self.charges, self.code_types)
 
     @cached_property
     def services(self) -> DataFrame:
@@ -54,7 +63,7 @@ class StarSchema:
 
     @cached_property
     def comparable(self) -> DataFrame:
-        return marts.comparable_services(self.comparison)
+        return marts.comparable_services(self.comparison, code_types=self.code_types)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -66,4 +75,4 @@ class StarSchema:
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return scorecard.quality_scorecard(self.charges)
+        return scorecard.quality_scorecard(self.charges, self.procedure_types)

@@ -40,6 +40,12 @@ BILLING_CODE_TYPES: tuple[str, ...] = ("CPT", "HCPCS", "MS-DRG", "DRG", "APR-DRG
 # Code types counted as procedure codes by the scorecard coverage metric.
 PROCEDURE_CODE_TYPES: tuple[str, ...] = ("CPT", "HCPCS")
 
+# Billing code types of the older staging variant, which has no APR-DRG.
+BILLING_CODE_TYPES_WITHOUT_APR_DRG: tuple[str, ...] = ("CPT", "HCPCS", "MS-DRG", "DRG")
+
+# Procedure coverage of the older scorecard variant: CPT only.
+CPT_ONLY: tuple[str, ...] = ("CPT",)
+
 # Ranking of JSON code types when choosing an item's two codes; other types rank last.
 CODE_TYPE_RANK: dict[str, int] = {"CPT": 0, "HCPCS": 1, "MS-DRG": 2, "DRG": 3, "APR-DRG": 4}
 OTHER_CODE_RANK = 99

@@ -63,22 +63,27 @@ def readable_files(roots: DataFrame, items: DataFrame) -> DataFrame:
     return good_roots.join(bad_items, "file_id", "left_anti")
 
 
-def code_rank(code_type: Column) -> Column:
-    """Rank of a code type after trimming and upper-casing; unknown types rank last."""
+def code_rank(code_type: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> Column:
+    """Rank of a code type after trimming and upper-casing; unknown types rank last.
+
+    With `priority` None every type ranks alike, so codes keep file order.
+    """
+    if priority is None:
+        return F.lit(OTHER_CODE_RANK)
     t = F.upper(unicode_trim(code_type))
     rank = F.lit(OTHER_CODE_RANK)
-    for name, value in sorted(CODE_TYPE_RANK.items(), key=lambda kv: -kv[1]):
+    for name, value in sorted(priority.items(), key=lambda kv: -kv[1]):
         rank = F.when(t == name, F.lit(value)).otherwise(rank)
     return rank
 
 
-def ranked_codes(v: Column) -> Column:
+def ranked_codes(v: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> Column:
     """The item's code entries sorted by type rank, file order kept within a rank."""
     entries = F.coalesce(F.try_variant_get(v, "$.code_information", "array<variant>"), F.array())
     keyed = F.transform(
         entries,
         lambda e, i: F.named_struct(
-            F.lit("rank"), code_rank(F.try_variant_get(e, "$.type", "string")),
+            F.lit("rank"), code_rank(F.try_variant_get(e, "$.type", "string"), priority),
             F.lit("pos"), i,
             F.lit("code"), F.try_variant_get(e, "$.code", "string"),
             F.lit("type"), F.try_variant_get(e, "$.type", "string"),
@@ -87,8 +92,8 @@ def ranked_codes(v: Column) -> Column:
     return F.array_sort(keyed)
 
 
-def code_columns(v: Column) -> list[Column]:
-    codes = ranked_codes(v)
+def code_columns(v: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> list[Column]:
+    codes = ranked_codes(v, priority)
     first, second = F.get(codes, 0), F.get(codes, 1)
     return [
         clean_text(first["code"]).alias("code_1"),
@@ -98,21 +103,26 @@ def code_columns(v: Column) -> list[Column]:
     ]
 
 
-def rank_codes(items: DataFrame) -> DataFrame:
+def rank_codes(items: DataFrame, priority: dict[str, int] | None = CODE_TYPE_RANK) -> DataFrame:
     """The two billing codes chosen for every item that parses.
 
     Procedure codes come first (CPT, HCPCS), then diagnosis groups (MS-DRG,
     DRG, APR-DRG), then the rest in file order; types keep their spelling.
+    `priority` None takes the first two codes as the file lists them.
     """
     return (
         parsed_items(items)
         .filter(F.col("v").isNotNull())
-        .select("file_id", "item_no", *code_columns(F.col("v")))
+        .select("file_id", "item_no", *code_columns(F.col("v"), priority))
     )
 
 
 def read_nested_json(
-    roots: DataFrame, items: DataFrame, files: DataFrame, only: DataFrame | None = None
+    roots: DataFrame,
+    items: DataFrame,
+    files: DataFrame,
+    only: DataFrame | None = None,
+    priority: dict[str, int] | None = CODE_TYPE_RANK,
 ) -> DataFrame:
     """Items x charges x payers of readable JSON files as canonical rows.
 
@@ -129,7 +139,7 @@ def read_nested_json(
     parsed = parsed_items(items).join(per_file, "file_id", "inner")
     charges = parsed.select(
         "*",
-        *code_columns(F.col("v")),
+        *code_columns(F.col("v"), priority),
         F.explode(F.try_variant_get(F.col("v"), "$.standard_charges", "array<variant>")).alias("charge"),
     )
     payers = charges.select(

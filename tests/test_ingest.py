@@ -268,3 +268,10 @@ def test_landing_inflates_and_extracts(spark, tmp_path):
     root = str(tmp_path / "raw")
     landing.write_landed_files(landing.land_downloads(payloads), root)
     assert (tmp_path / "raw" / "h2" / "2026-01-02" / "a.CSV").read_bytes() == b"A"
+
+
+def test_codes_in_file_order_when_no_priority(spark):
+    item = {"code_information": [{"code": "1", "type": "RC"}, {"code": "3", "type": "cpt"}]}
+    its = spark.createDataFrame([(1, 1, json.dumps(item))], "file_id bigint, item_no bigint, item string")
+    r = nested_json.rank_codes(its, priority=None).first()
+    assert (r.code_1, r.code_1_type, r.code_2, r.code_2_type) == ("1", "RC", "3", "cpt")

@@ -201,3 +201,16 @@ def test_window_top_pick_is_planned_as_group_limit(spark, sf001):
     plan = modelled.star(spark, sf001).services._jdf.queryExecution().executedPlan().toString()
     assert "row_number" in plan.lower()
     assert F is not None
+
+
+def test_older_variants_as_parameters(spark):
+    from pricelens.schema import BILLING_CODE_TYPES_WITHOUT_APR_DRG, CPT_ONLY
+
+    rows = [row(h="h1", ctype="APR-DRG", cash=1.0), row(h="h2", ctype="APR-DRG", cash=2.0),
+            row(h="h1", code="J1", ctype="HCPCS", cash=3.0)]
+    df = charges(spark, rows)
+    assert StarSchema(df).comparable.count() == 2
+    older = StarSchema(df, code_types=BILLING_CODE_TYPES_WITHOUT_APR_DRG, procedure_types=CPT_ONLY)
+    assert older.comparable.count() == 0
+    assert {r.service_key for r in older.fact.collect()} == {"J1-HCPCS"}
+    assert older.scorecard.filter("hospital_id = 'h1'").first().pct_rows_with_cpt is None
