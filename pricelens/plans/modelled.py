@@ -102,3 +102,41 @@ def comparable_services(spark: SparkSession, root: str) -> DataFrame:
 
 
 COMPARABLE_SERVICES_SQL = with_ctes(*MODEL, COMPARABLE) + "SELECT * FROM comparable"
+
+
+def payer_rate_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Which insurers pay most unevenly for the same service across hospitals."""
+    from pricelens.operators.indices import payer_rate_spread as spread
+
+    return spread(star(spark, root).fact)
+
+
+PAYER_RATE_SPREAD_SQL = with_ctes(STG, FACT) + """,
+rates AS (
+  SELECT service_key, payer_name, hospital_id, median(negotiated_dollar) AS rate
+  FROM fct WHERE payer_name IS NOT NULL AND negotiated_dollar IS NOT NULL
+  GROUP BY ALL
+)
+SELECT service_key, payer_name, CAST(count(*) AS BIGINT) AS n_hospitals, min(rate) AS min_rate, max(rate) AS max_rate,
+       round(max(rate) / nullif(min(rate), 0) * 100) / 100 AS spread_ratio,
+       round((max(rate) - min(rate)) * 100) / 100 AS absolute_spread
+FROM rates GROUP BY service_key, payer_name HAVING count(*) >= 2"""
+
+
+def hospital_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each hospital's typical cash price relative to other hospitals, as one number."""
+    from pricelens.operators.indices import hospital_price_index as index
+
+    return index(star(spark, root).prices)
+
+
+HOSPITAL_PRICE_INDEX_SQL = with_ctes(STG, FACT, PRICES) + """,
+priced AS (SELECT service_key, hospital_id, cash_price FROM prices WHERE cash_price IS NOT NULL),
+norms AS (
+  SELECT service_key, median(cash_price) AS median_cash FROM priced
+  GROUP BY service_key HAVING count(*) >= 2 AND median(cash_price) <> 0
+)
+SELECT p.hospital_id, CAST(count(*) AS BIGINT) AS n_services,
+       round(median(p.cash_price / n.median_cash) * 100) / 100 AS price_index
+FROM priced p JOIN norms n ON p.service_key = n.service_key
+GROUP BY p.hospital_id"""

@@ -21,6 +21,7 @@ SQL_JOBS = [
     (quality, "check_range"), (quality, "quality_report"), (quality, "service_description_ties"),
     (site, "rank_hospitals"), (site, "featured_services"), (site, "top_variation"),
     (site, "top_cash_savings"), (site, "cash_win_counts"),
+    (modelled, "payer_rate_spread"), (modelled, "hospital_price_index"),
     (ingest, "latest_snapshot"), (ingest, "detect_format"), (ingest, "select_sources"),
     (ingest, "hospitals_without_files"), (ingest, "discover_price_files"),
 ]
@@ -214,3 +215,16 @@ def test_older_variants_as_parameters(spark):
     assert older.comparable.count() == 0
     assert {r.service_key for r in older.fact.collect()} == {"J1-HCPCS"}
     assert older.scorecard.filter("hospital_id = 'h1'").first().pct_rows_with_cpt is None
+
+
+def test_price_index_and_payer_spread_on_small_rows(spark):
+    from pricelens.operators.indices import hospital_price_index, payer_rate_spread
+
+    rows = [row(h="h1", cash=10.0, neg=8.0, payer="A"), row(h="h2", cash=20.0, neg=4.0, payer="A"),
+            row(h="h3", cash=30.0, neg=None, payer="A"),
+            row(h="h1", code="2", cash=100.0), row(h="h2", code="2", cash=100.0)]
+    s = StarSchema(charges(spark, rows))
+    index = {r.hospital_id: (r.n_services, r.price_index) for r in hospital_price_index(s.prices).collect()}
+    assert index == {"h1": (2, 0.75), "h2": (2, 1.0), "h3": (1, 1.5)}
+    spread = payer_rate_spread(s.fact).collect()
+    assert [(r.service_key, r.payer_name, r.n_hospitals, r.spread_ratio) for r in spread] == [("70551-CPT", "A", 2, 2.0)]
