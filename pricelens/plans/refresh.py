@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators import ingest, scorecard
 from pricelens.operators.ingest import RawSources
 from pricelens.plans.ingest import raw_sources, staged_rows
+from pricelens.schema import CANONICAL_COLUMNS
 from pricelens.session import new_run_dir
 from pricelens.sinks import scorecard as scorecard_sink
 from pricelens.sinks import staging as staging_sink
-from pricelens.sources.files import SelectionError, validate_selection
+from pricelens.sources.files import SelectionError, hospitals_without_files, validate_selection
 
 log = logging.getLogger(__name__)
 
@@ -27,24 +28,32 @@ class RefreshOutputs:
     reports: str
 
 
-def write_reports(spark: SparkSession, sources: RawSources, reports: str, hospital: str | None = None) -> None:
+def write_reports(
+    spark: SparkSession, sources: RawSources, reports: str, charges: DataFrame, hospital: str | None = None
+) -> None:
     """Hospitals without a file, unreadable files and per-hospital row counts, as tables."""
-    validate_selection(sources.registry, sources.files, hospital).write.mode("overwrite").parquet(
+    hospitals_without_files(sources.registry, sources.files, hospital).write.mode("overwrite").parquet(
         f"{reports}/hospitals_without_files"
     )
     ingest.unreadable_files(sources, hospital).write.mode("overwrite").parquet(f"{reports}/unreadable_files")
-    charges = ingest.canonicalize(ingest.union_charges(sources, hospital))
     ingest.rejected_counts(charges).write.mode("overwrite").parquet(f"{reports}/rejected_counts")
 
 
 def refresh_staging_to(spark: SparkSession, sources: RawSources, out: RefreshOutputs) -> DataFrame:
     """Replace the whole staging table and scorecard from the newest price files.
 
-    Fails when no registered hospital has a file.  A rerun after a stop
-    rewrites the same rows, since the staging table is replaced, not appended.
+    Fails when no registered hospital has a file.  Files are parsed once:
+    the canonical records are written to the run's report folder, and the
+    rejected-row report and the staged table both read that table.  A rerun
+    after a stop rewrites the same rows, since staging is replaced, not
+    appended.
     """
-    write_reports(spark, sources, out.reports)
-    staging_sink.write_staging(staged_rows(sources), out.staging)
+    validate_selection(sources.registry, sources.files)
+    canonical_path = f"{out.reports}/canonical_records"
+    ingest.canonicalize(ingest.union_charges(sources)).write.mode("overwrite").parquet(canonical_path)
+    charges = spark.read.parquet(canonical_path)
+    write_reports(spark, sources, out.reports, charges)
+    staging_sink.write_staging(ingest.usable_charges(charges).select(*CANONICAL_COLUMNS), out.staging)
     staged = staging_sink.read_staging(spark, out.staging)
     scorecard_sink.write_scorecard(scorecard.quality_scorecard(staged), out.scorecard)
     return staged
