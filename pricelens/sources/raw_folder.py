@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators.ingest import RawSources
+from pricelens.session import shared_dir
 from pricelens.sources.files import select_sources
 from pricelens.sources.nested_json import parse_document
 
@@ -138,6 +139,7 @@ def raw_sources(spark: SparkSession, registry: DataFrame, raw_root: str) -> RawS
     step sees the same file ids and heads without listing the folder again;
     contents are read for the chosen file of each hospital only.
     """
+    shared_dir(spark)
     listing = list_raw_files(spark, raw_root).checkpoint(eager=True)
     chosen = select_sources(registry, listing.drop("uri"))
     picked = listing.join(chosen.select("file_id", "format"), "file_id", "inner")
