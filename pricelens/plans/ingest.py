@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import ingest
 from pricelens.operators.ingest import RawSources
-from pricelens.schema import CANONICAL_COLUMNS
+from pricelens.plans.reference_sql import CSV_BOUND, WS_CHARS, with_ctes
+from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS
 from pricelens.sources import files, nested_json, tall_csv
 from pricelens.sources.tables import Tables
 
@@ -198,3 +199,24 @@ SELECT hospital_id, hospital_name, last_updated_on, mrf_version, description, se
        code_2, code_2_type, gross_charge, discounted_cash, payer_name, plan_name, negotiated_dollar,
        negotiated_percentage, negotiated_algorithm, methodology, min_charge, max_charge
 FROM standard_charges"""
+
+
+
+_CELL = "d.cells[h.position + 1]"
+_TRIMMED = f"trim({_CELL}, {WS_CHARS})"
+_STRIPPED = f"translate({_CELL}, '$,' || {WS_CHARS}, '')"
+_NUMBER = f"CASE WHEN regexp_full_match({_STRIPPED}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({_STRIPPED} AS DOUBLE) END"
+
+BIND_HEADERS_SQL = with_ctes(CSV_BOUND) + "SELECT file_id, column_name, position FROM headers"
+
+CLEAN_TEXT_SQL = with_ctes(CSV_BOUND) + f"""
+SELECT d.file_id, d.record_no, h.column_name, {_CELL} AS raw,
+       CASE WHEN lower({_TRIMMED}) IN ('', 'n/a', 'na', 'null', 'none', '-') THEN NULL ELSE {_TRIMMED} END AS value
+FROM data d JOIN headers h ON d.file_id = h.file_id
+WHERE h.column_name IN ({", ".join(f"'{n}'" for n in CSV_TEXT_HEADERS)})"""
+
+CLEAN_PRICES_SQL = with_ctes(CSV_BOUND) + f"""
+SELECT d.file_id, d.record_no, h.column_name, {_CELL} AS raw,
+       CASE WHEN {_NUMBER} >= 0 AND {_NUMBER} <> 999999999 THEN {_NUMBER} END AS price
+FROM data d JOIN headers h ON d.file_id = h.file_id
+WHERE h.column_name IN ({", ".join(f"'{n}'" for n in CSV_PRICE_HEADERS)})"""

@@ -24,6 +24,7 @@ SQL_JOBS = [
     (modelled, "payer_rate_spread"), (modelled, "hospital_price_index"),
     (ingest, "latest_snapshot"), (ingest, "detect_format"), (ingest, "select_sources"),
     (ingest, "hospitals_without_files"), (ingest, "discover_price_files"),
+    (ingest, "bind_headers"), (ingest, "clean_text"), (ingest, "clean_prices"),
 ]
 
 
