@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import ingest
 from pricelens.operators.ingest import RawSources
-from pricelens.plans.reference_sql import CSV_BOUND, WS_CHARS, with_ctes
+from pricelens.plans.reference_sql import CANONICAL as REFERENCE_CANONICAL
+from pricelens.plans.reference_sql import CHOSEN, CSV_BOUND, CSV_FILES, INGEST, JSON_FILES, TALL, WS_CHARS, with_ctes
 from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS
 from pricelens.sources import files, nested_json, tall_csv
 from pricelens.sources.tables import Tables
@@ -220,3 +221,57 @@ SELECT d.file_id, d.record_no, h.column_name, {_CELL} AS raw,
        CASE WHEN {_NUMBER} >= 0 AND {_NUMBER} <> 999999999 THEN {_NUMBER} END AS price
 FROM data d JOIN headers h ON d.file_id = h.file_id
 WHERE h.column_name IN ({", ".join(f"'{n}'" for n in CSV_PRICE_HEADERS)})"""
+
+
+FILE_METADATA_SQL = with_ctes(CSV_FILES, JSON_FILES) + """
+SELECT file_id, format, hospital_name, last_updated_on, version FROM csv_meta
+UNION ALL SELECT file_id, format, hospital_name, last_updated_on, version FROM json_meta"""
+
+READ_TALL_CSV_SQL = with_ctes(CSV_FILES, TALL) + "SELECT * FROM tall"
+
+RANK_CODES_SQL = with_ctes(JSON_FILES) + "SELECT * FROM ranked"
+
+READ_NESTED_JSON_SQL = with_ctes(JSON_FILES) + "SELECT * FROM nested"
+
+UNION_CHARGES_SQL = with_ctes(*INGEST) + "SELECT * FROM union_rows"
+
+CANONICALIZE_CHARGES_SQL = with_ctes(*INGEST) + "SELECT * FROM canon"
+
+USABLE_CHARGES_SQL = with_ctes(*INGEST) + """
+SELECT * FROM canon WHERE description IS NOT NULL AND (code_1 IS NOT NULL OR code_2 IS NOT NULL)"""
+
+REJECTED_COUNTS_SQL = with_ctes(*INGEST) + """
+SELECT hospital_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE description IS NULL OR (code_1 IS NULL AND code_2 IS NULL)) AS BIGINT) AS n_rejected,
+       CAST(count(*) FILTER (WHERE NOT (description IS NULL OR (code_1 IS NULL AND code_2 IS NULL))) AS BIGINT) AS n_kept
+FROM canon GROUP BY hospital_id"""
+
+REFRESH_STAGING_SQL = with_ctes(*INGEST) + f"""
+SELECT {", ".join(REFERENCE_CANONICAL)} FROM canon
+WHERE description IS NOT NULL AND (code_1 IS NOT NULL OR code_2 IS NOT NULL)"""
+
+UNREADABLE_FILES_SQL = with_ctes(JSON_FILES, CHOSEN) + """
+SELECT c.file_id, c.hospital_id, c.path, c.format, 'too_few_records' AS reason FROM chosen c
+WHERE c.format = 'csv'
+  AND (SELECT count(*) FROM csv_records r WHERE r.file_id = c.file_id AND r.record_no <= 3) < 3
+UNION ALL
+SELECT c.file_id, c.hospital_id, c.path, c.format, 'invalid_json' FROM chosen c
+WHERE c.format = 'json' AND c.file_id NOT IN (SELECT file_id FROM readable)"""
+
+INGEST_RUN_REPORT_SQL = with_ctes(*INGEST) + """, bad AS (
+  SELECT c.file_id FROM chosen c WHERE c.format = 'csv'
+    AND (SELECT count(*) FROM csv_records r WHERE r.file_id = c.file_id AND r.record_no <= 3) < 3
+  UNION ALL SELECT c.file_id FROM chosen c WHERE c.format = 'json' AND c.file_id NOT IN (SELECT file_id FROM readable)
+), counts AS (
+  SELECT hospital_id, count(*) AS n_rows,
+         count(*) FILTER (WHERE description IS NULL OR (code_1 IS NULL AND code_2 IS NULL)) AS n_rejected
+  FROM canon GROUP BY hospital_id
+)
+SELECT r.hospital_id,
+       CASE WHEN c.file_id IS NULL THEN 'no_file' WHEN c.file_id IN (SELECT file_id FROM bad) THEN 'unreadable'
+            ELSE 'loaded' END AS status,
+       c.path, c.format,
+       CAST(coalesce(n.n_rows, 0) AS BIGINT) AS n_parsed, CAST(coalesce(n.n_rejected, 0) AS BIGINT) AS n_rejected,
+       CAST(coalesce(n.n_rows - n.n_rejected, 0) AS BIGINT) AS n_staged
+FROM hospital_registry r LEFT JOIN chosen c ON r.hospital_id = c.hospital_id
+LEFT JOIN counts n ON r.hospital_id = n.hospital_id"""

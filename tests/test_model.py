@@ -25,6 +25,9 @@ SQL_JOBS = [
     (ingest, "latest_snapshot"), (ingest, "detect_format"), (ingest, "select_sources"),
     (ingest, "hospitals_without_files"), (ingest, "discover_price_files"),
     (ingest, "bind_headers"), (ingest, "clean_text"), (ingest, "clean_prices"),
+    (ingest, "file_metadata"), (ingest, "read_tall_csv"), (ingest, "rank_codes"), (ingest, "read_nested_json"),
+    (ingest, "union_charges"), (ingest, "canonicalize_charges"), (ingest, "usable_charges"),
+    (ingest, "rejected_counts"), (ingest, "unreadable_files"), (ingest, "ingest_run_report"),
 ]
 
 
