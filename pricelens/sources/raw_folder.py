@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pricelens.operators.ingest import RawSources
 from pricelens.session import shared_dir
 from pricelens.sources.files import select_sources
-from pricelens.sources.nested_json import parse_document
+from pricelens.sources.json_split import CHUNK_BYTES, json_splitter
 
 HEAD_BYTES = 64
 
@@ -108,27 +108,59 @@ def check_width(records: DataFrame) -> None:
         raise RecordTooWide(f"a CSV record has {CSV_WIDTH} or more cells; raise CSV_WIDTH")
 
 
+def _file_splitter():
+    split = json_splitter()
+    chunk_bytes = CHUNK_BYTES
+
+    def local_path(uri: str) -> str:
+        return "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+    def chunks(uri: str):
+        import codecs
+
+        from pyarrow import fs
+
+        filesystem, path = fs.FileSystem.from_uri(local_path(uri))
+        decode = codecs.getincrementaldecoder("utf-8")(errors="replace")
+        with filesystem.open_input_stream(path) as stream:
+            while True:
+                block = stream.read(chunk_bytes)
+                if not block:
+                    tail = decode.decode(b"", final=True)
+                    if tail:
+                        yield tail
+                    return
+                yield decode.decode(block)
+
+    def split_files(batches):
+        import pandas as pd
+
+        for batch in batches:
+            for file_id, uri in zip(batch["file_id"], batch["uri"]):
+                rows = []
+                for kind, position, text in split(chunks(uri)):
+                    rows.append((int(file_id), kind, position, text))
+                    if len(rows) >= 1000:
+                        yield pd.DataFrame(rows, columns=["file_id", "kind", "item_no", "text"])
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=["file_id", "kind", "item_no", "text"])
+
+    return split_files
+
+
 def read_json_documents(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON files of `listing` as (file_id, root) and (file_id, item_no, item).
 
-    Each document is one row (files above 2 GiB need splitting first); its
-    charge items are exploded from the parsed variant and kept as JSON text.
+    Each file is split while it streams through one executor task, so a
+    multi-gigabyte document never becomes one row; the items then spread
+    over the cluster like any other rows.
     """
-    uris = [r.uri for r in listing.select("uri").collect()]
-    if not uris:
-        return (spark.createDataFrame([], "file_id bigint, root string"),
-                spark.createDataFrame([], "file_id bigint, item_no bigint, item string"))
-    docs = (
-        spark.read.text(uris, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("root"))
-        .join(listing.select("uri", "file_id"), "uri")
+    pieces = listing.select("file_id", "uri").repartition(F.col("file_id")).mapInPandas(
+        _file_splitter(), "file_id bigint, kind string, item_no bigint, text string"
     )
-    roots = docs.select("file_id", "root")
-    parsed = parse_document("root")
-    items = docs.select(
-        "file_id",
-        F.posexplode(F.try_variant_get(parsed, "$.standard_charge_information", "array<variant>")).alias("pos", "v"),
-    ).select("file_id", (F.col("pos") + 1).cast("bigint").alias("item_no"), F.to_json("v").alias("item"))
+    roots = pieces.filter(F.col("kind") == "root").select("file_id", F.col("text").alias("root"))
+    items = pieces.filter(F.col("kind") == "item").select("file_id", "item_no", F.col("text").alias("item"))
     return roots, items
 
 

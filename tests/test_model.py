@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricelens.operators import checks, insights, marts, model, scorecard
 from pricelens.operators.star import StarSchema
@@ -203,9 +202,10 @@ def test_approximate_scorecard_is_close(spark, sf001):
 
 
 def test_window_top_pick_is_planned_as_group_limit(spark, sf001):
-    plan = modelled.star(spark, sf001).services._jdf.queryExecution().executedPlan().toString()
-    assert "row_number" in plan.lower()
-    assert F is not None
+    services = modelled.star(spark, sf001).services
+    services.collect()
+    plan = services._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_older_variants_as_parameters(spark):
