@@ -14,7 +14,7 @@ from pricelens.schema import CANONICAL_COLUMNS
 from pricelens.session import new_run_dir
 from pricelens.sinks import scorecard as scorecard_sink
 from pricelens.sinks import staging as staging_sink
-from pricelens.sources.files import SelectionError, hospitals_without_files, validate_selection
+from pricelens.sources.files import hospitals_without_files, validate_selection
 
 log = logging.getLogger(__name__)
 
