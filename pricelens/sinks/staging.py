@@ -35,12 +35,28 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CANONICAL_SCHEMA).parquet(path).select(*CANONICAL_COLUMNS)
 
 
+# Upper bound on rows per staged file, so a very large hospital's folder holds many files.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def clustered_by_hospital(charges: DataFrame) -> DataFrame:
+    """Range-partition rows by hospital, then description, before a partitioned write.
+
+    Each task then writes the folders of a few hospitals instead of one file
+    per hospital it happens to hold, and a hospital with a large share of
+    the rows is split over several tasks by its descriptions rather than
+    landing in one.
+    """
+    return charges.repartitionByRange(F.col("hospital_id"), F.col("description"))
+
+
 def write_staging(charges: DataFrame, path: str) -> None:
     """Replace the whole staged table with these records, one folder per hospital."""
     (
-        enforce_canonical(charges)
+        clustered_by_hospital(enforce_canonical(charges))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy("hospital_id")
         .parquet(path)
     )

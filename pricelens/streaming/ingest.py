@@ -69,9 +69,10 @@ def apply_batch(
         log.warning("unreadable price file %s (%s): %s", line.path, line.hospital_id, line.reason)
     rows = staged_rows(current)
     (
-        staging_sink.enforce_canonical(rows)
+        staging_sink.clustered_by_hospital(staging_sink.enforce_canonical(rows))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", staging_sink.MAX_ROWS_PER_FILE)
         .partitionBy("hospital_id")
         .parquet(staging)
     )
