@@ -275,3 +275,29 @@ def test_codes_in_file_order_when_no_priority(spark):
     its = spark.createDataFrame([(1, 1, json.dumps(item))], "file_id bigint, item_no bigint, item string")
     r = nested_json.rank_codes(its, priority=None).first()
     assert (r.code_1, r.code_1_type, r.code_2, r.code_2_type) == ("1", "RC", "3", "cpt")
+
+
+def test_tall_csv_reads_alike_whatever_the_column_order(spark, sf001):
+    from pricelens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    recs = t.csv_records
+    one = recs.select("file_id").distinct().orderBy("file_id").first().file_id
+    original = recs.filter(F.col("file_id") == one)
+    width = original.filter(F.col("record_no") == 3).first().cells
+    order = list(range(len(width)))[::-1]
+    permuted = original.select(
+        "file_id", "record_no",
+        F.when(F.col("record_no") <= 2, F.col("cells")).otherwise(
+            F.filter(F.array(*[F.get(F.col("cells"), i) for i in order]), lambda c: c.isNotNull())
+        ).alias("cells"),
+    )
+    short_rows = original.filter((F.col("record_no") >= 3) & (F.size("cells") != len(width))).count()
+    a = tall_csv.read_tall_csv(original, t.mrf_files)
+    b = tall_csv.read_tall_csv(permuted, t.mrf_files)
+    if short_rows == 0:
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    else:
+        full = [r.record_no for r in original.filter(F.size("cells") == len(width)).collect()]
+        a, b = (x.filter(F.col("record_no").isin(full)) for x in (a, b))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
