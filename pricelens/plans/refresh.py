@@ -95,3 +95,19 @@ def refresh_staging_from_folder(
     sources = raw_folder.raw_sources(spark, registry, raw_root)
     raw_folder.check_width(sources.csv_records)
     return refresh_staging_to(spark, sources, out)
+
+
+def stage_landed_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Land the fetched payloads of `<root>/mrf_payloads` and stage the price files they hold.
+
+    The whole path from raw bytes: inflate and unpack, write the dated raw
+    folder, list it, sniff formats, read CSV and JSON, clean and stage.
+    """
+    from pricelens.plans.ingest import land_downloads_to
+    from pricelens.sources.tables import Tables
+
+    run = new_run_dir(spark, "stage_landed_downloads")
+    t = Tables(spark, root)
+    land_downloads_to(t.mrf_payloads, f"{run}/raw", f"{run}/reports")
+    out = RefreshOutputs(f"{run}/staging", f"{run}/quality_scorecard", f"{run}/reports")
+    return refresh_staging_from_folder(spark, t.hospital_registry, f"{run}/raw", out)
