@@ -156,3 +156,16 @@ SELECT billing_code || '-' || billing_code_type AS service_key, top_rows, CAST(c
 FROM (SELECT *, max(n_rows) OVER (PARTITION BY billing_code, billing_code_type) AS top_rows FROM pairs)
 WHERE n_rows = top_rows
 GROUP BY billing_code, billing_code_type, top_rows HAVING count(*) >= 2"""
+
+
+def stale_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals whose price file is more than a year older than the newest one published."""
+    return scorecard.stale_publishers(star(spark, root).hospitals)
+
+
+STALE_PUBLISHERS_SQL = with_ctes(STG, DIM_HOSPITAL) + """,
+latest AS (SELECT hospital_id, max(mrf_last_updated) AS mrf_last_updated FROM dim_hospital GROUP BY hospital_id),
+as_of AS (SELECT max(mrf_last_updated) AS d FROM latest)
+SELECT l.hospital_id, l.mrf_last_updated, CAST(date_diff('day', l.mrf_last_updated, a.d) AS INTEGER) AS days_behind
+FROM latest l CROSS JOIN as_of a
+WHERE l.mrf_last_updated IS NULL OR date_diff('day', l.mrf_last_updated, a.d) > 365"""

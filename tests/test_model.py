@@ -20,7 +20,7 @@ SQL_JOBS = [
     (quality, "check_range"), (quality, "quality_report"), (quality, "service_description_ties"),
     (site, "rank_hospitals"), (site, "featured_services"), (site, "top_variation"),
     (site, "top_cash_savings"), (site, "cash_win_counts"),
-    (modelled, "payer_rate_spread"), (modelled, "hospital_price_index"),
+    (modelled, "payer_rate_spread"), (modelled, "hospital_price_index"), (quality, "stale_publishers"),
     (ingest, "latest_snapshot"), (ingest, "detect_format"), (ingest, "select_sources"),
     (ingest, "hospitals_without_files"), (ingest, "discover_price_files"),
     (ingest, "bind_headers"), (ingest, "clean_text"), (ingest, "clean_prices"),
