@@ -232,3 +232,38 @@ def test_price_index_and_payer_spread_on_small_rows(spark):
     assert index == {"h1": (2, 0.75), "h2": (2, 1.0), "h3": (1, 1.5)}
     spread = payer_rate_spread(s.fact).collect()
     assert [(r.service_key, r.payer_name, r.n_hospitals, r.spread_ratio) for r in spread] == [("70551-CPT", "A", 2, 2.0)]
+
+
+@pytest.mark.parametrize("folder", data_sets())
+def test_service_summary_matches_a_brute_force_grouping(spark, folder):
+    import math
+
+    star = modelled.star(spark, folder)
+    groups = {}
+    for r in star.comparable.collect():
+        groups.setdefault(r.service_key, []).append(r)
+    got = {r.service_key: r for r in star.summary.collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        s = got[key]
+        priced = [r.cash_price for r in rows if r.cash_price is not None]
+        assert s.n_priced == len(priced)
+        assert (s.min_cash, s.max_cash) == ((min(priced), max(priced)) if priced else (None, None))
+        if len(priced) < 2:
+            want = None
+        elif min(priced) == 0:
+            want = math.inf if max(priced) > 0 else math.nan
+        else:
+            want = max(priced) / min(priced)
+        if want is None:
+            assert s.spread is None and s.high_spread is False
+        elif math.isnan(want):
+            assert math.isnan(s.spread) and s.high_spread is False
+        else:
+            assert s.spread == want and s.high_spread == (want > 1.5)
+        nested = sorted(repr((h.hospital_id, h.hospital_name, h.cash_price, h.gross_charge, h.median_negotiated))
+                        for h in s.hospitals)
+        flat = sorted(repr((r.hospital_id, r.hospital_name, r.cash_price, r.gross_charge, r.median_negotiated))
+                      for r in rows)
+        assert nested == flat
+        assert (s.billing_code, s.canonical_description) == (rows[0].billing_code, rows[0].canonical_description)
