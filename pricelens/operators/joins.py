@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after checking how big it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-file and per-hospital tables are a few hundred bytes per row; this many
+# rows stays well under a hundred megabytes once broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The check counts at most `max_rows + 1` rows, so it stays cheap however
+    large `df` is; beyond the bound the join falls back to a shuffle join,
+    where adaptive execution splits skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

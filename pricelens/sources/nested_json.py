@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import clean_text, price_from_variant, unicode_trim
 from pricelens.schema import CANONICAL_COLUMNS, CODE_TYPE_RANK, METADATA_LABELS, OTHER_CODE_RANK
+from pricelens.operators.joins import broadcast_if_small
 from pricelens.sources.tall_csv import restrict
 
 ITEM_COLUMNS = ["file_id", "item_no", "hospital_id"] + CANONICAL_COLUMNS[1:]
@@ -136,7 +137,7 @@ def read_nested_json(
         .join(file_metadata(roots).drop("format"), "file_id", "left")
         .join(files.select("file_id", "hospital_id"), "file_id", "left")
     )
-    parsed = parsed_items(items).join(per_file, "file_id", "inner")
+    parsed = parsed_items(items).join(broadcast_if_small(per_file), "file_id", "inner")
     charges = parsed.select(
         "*",
         *code_columns(F.col("v"), priority),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import clean_price, clean_text, normalise_header, strip_bom
 from pricelens.functions.text import WHITESPACE_CLASS
+from pricelens.operators.joins import broadcast_if_small
 from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS, METADATA_LABELS
 
 RECORD_COLUMNS = ["file_id", "record_no"] + ["hospital_id"] + CANONICAL_COLUMNS[1:]
@@ -23,7 +24,7 @@ def restrict(records: DataFrame, files: DataFrame | None) -> DataFrame:
     """Records of the given files only (a semi join on file_id), or all records."""
     if files is None:
         return records
-    return records.join(files.select("file_id"), "file_id", "left_semi")
+    return records.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
 
 
 def preambles(records: DataFrame) -> DataFrame:
@@ -163,12 +164,13 @@ def read_tall_csv(records: DataFrame, files: DataFrame, only: DataFrame | None =
     `files` is the raw folder listing (for each file's hospital folder);
     `only`, when given, limits the read to those file_ids before any work.
     Short records and unbound headers give NULL; extra cells are ignored.
-    The per-file table is a few dozen bytes per file; adaptive execution
-    broadcasts it while it is small and otherwise splits skewed files.
+    The per-file table is a few hundred bytes per file and is broadcast after
+    a size check, so records never shuffle and a file holding a third of all
+    rows costs nothing extra; above the bound, adaptive execution splits it.
     """
     records = restrict(records, only)
     per_file = bound_files(records).join(files.select("file_id", "hospital_id"), "file_id", "left")
-    rows = data_records(records).join(per_file, "file_id", "inner")
+    rows = data_records(records).join(broadcast_if_small(per_file), "file_id", "inner")
     text = {column: clean_text(cell(header)).alias(column) for header, column in CSV_TEXT_HEADERS.items()}
     prices = {column: clean_price(cell(header)).alias(column) for header, column in CSV_PRICE_HEADERS.items()}
     derived = {

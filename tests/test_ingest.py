@@ -301,3 +301,13 @@ def test_tall_csv_reads_alike_whatever_the_column_order(spark, sf001):
         full = [r.record_no for r in original.filter(F.size("cells") == len(width)).collect()]
         a, b = (x.filter(F.col("record_no").isin(full)) for x in (a, b))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_checked_broadcast_respects_its_bound(spark):
+    from pricelens.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    hinted = big.join(broadcast_if_small(small, max_rows=2), "k")
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    assert broadcast_if_small(small, max_rows=1) is small
