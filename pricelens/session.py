@@ -20,6 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder all executors share")
