@@ -11,24 +11,28 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The cluster's shared checkpoint folder.
 
     Jobs write tables, exports and streaming progress below it, so every
-    executor sees the same files and a lost executor loses no output.  Only a
-    local-mode session without the setting gets a fresh folder of its own,
-    since there the machine is the whole cluster.
+    executor sees the same files and a lost executor loses no output.  The
+    folder is `spark.checkpoint.dir` when the session was started with it,
+    else the SparkContext's checkpoint directory.  Only a local-mode session
+    with neither gets a fresh folder of its own, since there the machine is
+    the whole cluster.
     """
+    sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(value)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(value)
         return value.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder all executors share")
-    value = tempfile.mkdtemp(prefix="pricelens-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricelens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
