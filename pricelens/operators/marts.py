@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import round_half_away
@@ -164,10 +164,16 @@ def comparable_services(
     """Every comparison row, priced or not, of services that can be compared.
 
     A service qualifies when its type is a billing type and it has a cash
-    price at `min_hospitals` or more hospitals; a semi join keeps its rows.
+    price at `min_hospitals` or more hospitals.  The count is a window over
+    each service's comparison rows (one per hospital identity), so the
+    comparison is computed once, and the result stays partitioned by service
+    for the summaries and rankings built on it.
     """
+    per_service = Window.partitionBy("service_key")
+    priced_at = F.size(F.collect_set(F.when(F.col("cash_price").isNotNull(), F.col("hospital_id"))).over(per_service))
     return (
         comparison.filter(F.col("billing_code_type").isin(*code_types))
-        .join(services_priced_at(comparison, min_hospitals), "service_key", "left_semi")
+        .withColumn("_priced_at", priced_at)
+        .filter(F.col("_priced_at") >= min_hospitals)
         .select(*COMPARISON_COLUMNS)
     )
