@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def count_nulls(df: DataFrame, model: str, column: str) -> DataFrame:
@@ -69,50 +68,47 @@ def check_range(fact: DataFrame, column: str = "gross_charge", min_value: float
     return fact.filter(F.col(column) < F.lit(min_value))
 
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("test", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
+def _line(test: str, severity: str, failures) -> Column:
+    return F.named_struct(
+        F.lit("test"), F.lit(test), F.lit("severity"), F.lit(severity), F.lit("failures"), failures.cast("bigint")
+    )
+
+
+def _key_lines(df: DataFrame, model: str, column: str) -> DataFrame:
+    """not_null and unique lines of one key from a single grouping of the model."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    nulls = F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0))
+    repeats = F.count_if(F.col(column).isNotNull() & (F.col("_n") > 1))
+    lines = F.array(_line(f"not_null:{model}.{column}", "error", nulls), _line(f"unique:{model}.{column}", "error", repeats))
+    return counts.agg(lines.alias("l")).select(F.explode("l").alias("l")).select("l.*")
 
 
 def quality_report(staged: DataFrame, hospitals: DataFrame, services: DataFrame, fact: DataFrame) -> DataFrame:
     """One line per declared check: failures, severity and pass / warn / fail status.
 
-    Each check is one aggregate over its model; the eight single-row results
-    are unioned, so the report costs a handful of scans, never a collect.
+    Each model is computed once: one aggregate gives both staging checks, one
+    grouping per dimension key gives its NULL and repeated-value counts, and
+    the fact gives the relationship and range checks.  The single-row results
+    are unioned, so the report never collects data.
     """
-    nulls = check_not_null(staged, hospitals, services).select(
-        F.concat(F.lit("not_null:"), F.col("model"), F.lit("."), F.col("column_name")).alias("test"),
-        F.lit("error").alias("severity"),
-        "failures",
-    )
-
-    def unique_line(df: DataFrame, model: str, column: str) -> DataFrame:
-        return repeated_values(df, model, column).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(f"unique:{model}.{column}").alias("test"), F.lit("error").alias("severity"), "failures"
-        )
-
+    staging_lines = staged.agg(
+        F.array(
+            _line("not_null:stg_standard_charges.hospital_id", "error", F.count_if(F.col("hospital_id").isNull())),
+            _line("not_null:stg_standard_charges.description", "error", F.count_if(F.col("description").isNull())),
+        ).alias("l")
+    ).select(F.explode("l").alias("l")).select("l.*")
     relation = check_relationship(fact, hospitals).agg(
-        F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures")
-    ).select(
-        F.lit("relationships:fct_standard_charges.hospital_id").alias("test"),
-        F.lit("error").alias("severity"),
-        "failures",
-    )
-    ranged = check_range(fact).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit("accepted_range:fct_standard_charges.gross_charge").alias("test"),
-        F.lit("warn").alias("severity"),
-        "failures",
-    )
+        _line("relationships:fct_standard_charges.hospital_id", "error", F.coalesce(F.sum("failures"), F.lit(0))).alias("l")
+    ).select("l.*")
+    ranged = check_range(fact).agg(
+        _line("accepted_range:fct_standard_charges.gross_charge", "warn", F.count(F.lit(1))).alias("l")
+    ).select("l.*")
     lines = reduce(
         DataFrame.unionByName,
         [
-            nulls,
-            unique_line(hospitals, "dim_hospital", "hospital_id"),
-            unique_line(services, "dim_service", "service_key"),
+            staging_lines,
+            _key_lines(hospitals, "dim_hospital", "hospital_id"),
+            _key_lines(services, "dim_service", "service_key"),
             relation,
             ranged,
         ],
