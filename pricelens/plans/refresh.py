@@ -78,12 +78,6 @@ def refresh_one_hospital(spark: SparkSession, sources: RawSources, staging: str,
     return staging_sink.read_staging(spark, staging)
 
 
-def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per registered hospital: whether its file loaded and how many rows it gave."""
-    sources = raw_sources(spark, root)
-    return ingest.ingest_run_report(sources, ingest.canonicalize(ingest.union_charges(sources)))
-
-
 
 
 def refresh_staging_from_folder(
