@@ -78,7 +78,8 @@ def unreadable_files(sources: RawSources, hospital: str | None = None) -> DataFr
     """Chosen files that cannot be read, with the reason, so the rest can load.
 
     CSV needs the three preamble records; JSON needs a root and every item to
-    parse.  Both tests look at one small row per file.
+    parse.  Both tests look at one small row per file, and only the chosen
+    files' contents are read.
     """
     chosen = sources.chosen(hospital)
     csv_counts = sources.csv_records.filter(F.col("record_no") <= 3).groupBy("file_id").agg(
@@ -90,9 +91,13 @@ def unreadable_files(sources: RawSources, hospital: str | None = None) -> DataFr
         .filter(F.coalesce(F.col("_n"), F.lit(0)) < 3)
         .withColumn("reason", F.lit("too_few_records"))
     )
-    readable = nested_json.readable_files(sources.json_roots, sources.json_items)
+    json_files = chosen.filter(F.col("format") == "json")
+    ids = json_files.select("file_id")
+    readable = nested_json.readable_files(
+        tall_csv.restrict(sources.json_roots, ids), tall_csv.restrict(sources.json_items, ids)
+    )
     bad_json = (
-        chosen.filter(F.col("format") == "json")
+        json_files
         .join(readable, "file_id", "left_anti")
         .withColumn("reason", F.lit("invalid_json"))
     )
