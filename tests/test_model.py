@@ -267,3 +267,20 @@ def test_service_summary_matches_a_brute_force_grouping(spark, folder):
                       for r in rows)
         assert nested == flat
         assert (s.billing_code, s.canonical_description) == (rows[0].billing_code, rows[0].canonical_description)
+
+
+def test_empty_search_shows_the_featured_services(spark, sf001):
+    from pricelens.operators.insights import SEARCH_COLUMNS
+
+    summary = modelled.star(spark, sf001).summary
+    featured = {r.service_key for r in insights.featured_services(summary).collect()}
+    for q in ("", "   ", None):
+        found = insights.search_services(summary, q)
+        assert found.columns == SEARCH_COLUMNS
+        assert {r.service_key for r in found.collect()} == featured
+
+
+def test_unknown_hospital_selects_nothing(spark, sf001):
+    assert ingest.select_sources(spark, sf001, hospital="no-such-hospital").count() == 0
+    one = ingest.select_sources(spark, sf001).orderBy("hospital_id").first().hospital_id
+    assert [r.hospital_id for r in ingest.select_sources(spark, sf001, hospital=one).collect()] == [one]
