@@ -53,3 +53,24 @@ def hospital_price_index(prices: DataFrame, min_hospitals: int = 2) -> DataFrame
     return index.join(n, "hospital_id").select(
         "hospital_id", "n_services", round_half_away(F.col("median_ratio"), 2).alias("price_index")
     )
+
+
+def rate_outliers(fact: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Charge rows whose dollar rate is over `factor` times, or under 1/`factor` of,
+    the exact median rate of the same service at the same hospital.
+
+    The medians are one row per service and hospital and join back to the
+    rated rows on those keys; a hot hospital's rows are spread over its
+    services, and adaptive execution splits any skewed partition.
+    """
+    rated = fact.filter(F.col("negotiated_dollar").isNotNull())
+    medians = exact_median(rated, ["service_key", "hospital_id"], "negotiated_dollar", "median_negotiated")
+    ratio = F.col("negotiated_dollar") / F.col("median_negotiated")
+    return (
+        rated.join(medians.filter(F.col("median_negotiated") > 0), ["service_key", "hospital_id"], "inner")
+        .filter((ratio > factor) | (ratio < 1.0 / factor))
+        .select(
+            "hospital_id", "service_key", "payer_name", "plan_name", "negotiated_dollar", "median_negotiated",
+            round_half_away(ratio, 2).alias("ratio_to_median"),
+        )
+    )

@@ -140,3 +140,22 @@ SELECT p.hospital_id, CAST(count(*) AS BIGINT) AS n_services,
        round(median(p.cash_price / n.median_cash) * 100) / 100 AS price_index
 FROM priced p JOIN norms n ON p.service_key = n.service_key
 GROUP BY p.hospital_id"""
+
+
+def rate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Negotiated rates far from the usual rate for the same service at the same hospital."""
+    from pricelens.operators.indices import rate_outliers as outliers
+
+    return outliers(star(spark, root).fact)
+
+
+RATE_OUTLIERS_SQL = with_ctes(STG, FACT) + """,
+med AS (
+  SELECT service_key, hospital_id, median(negotiated_dollar) AS median_negotiated
+  FROM fct WHERE negotiated_dollar IS NOT NULL GROUP BY service_key, hospital_id
+)
+SELECT f.hospital_id, f.service_key, f.payer_name, f.plan_name, f.negotiated_dollar, m.median_negotiated,
+       round(f.negotiated_dollar / m.median_negotiated * 100) / 100 AS ratio_to_median
+FROM fct f JOIN med m ON f.service_key = m.service_key AND f.hospital_id = m.hospital_id
+WHERE f.negotiated_dollar IS NOT NULL AND m.median_negotiated > 0
+  AND (f.negotiated_dollar / m.median_negotiated > 3.0 OR f.negotiated_dollar / m.median_negotiated < 1.0 / 3.0)"""

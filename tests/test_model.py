@@ -21,6 +21,7 @@ SQL_JOBS = [
     (site, "rank_hospitals"), (site, "featured_services"), (site, "top_variation"),
     (site, "top_cash_savings"), (site, "cash_win_counts"),
     (modelled, "payer_rate_spread"), (modelled, "hospital_price_index"), (quality, "stale_publishers"),
+    (modelled, "rate_outliers"),
     (ingest, "latest_snapshot"), (ingest, "detect_format"), (ingest, "select_sources"),
     (ingest, "hospitals_without_files"), (ingest, "discover_price_files"),
     (ingest, "bind_headers"), (ingest, "clean_text"), (ingest, "clean_prices"),
@@ -284,3 +285,11 @@ def test_unknown_hospital_selects_nothing(spark, sf001):
     assert ingest.select_sources(spark, sf001, hospital="no-such-hospital").count() == 0
     one = ingest.select_sources(spark, sf001).orderBy("hospital_id").first().hospital_id
     assert [r.hospital_id for r in ingest.select_sources(spark, sf001, hospital=one).collect()] == [one]
+
+
+def test_rate_outliers_on_small_rows(spark):
+    from pricelens.operators.indices import rate_outliers
+
+    rows = [row(neg=v, payer=p) for v, p in ((10.0, "A"), (10.0, "B"), (10.0, "C"), (40.0, "D"), (3.0, "E"))]
+    got = sorted((r.payer_name, r.ratio_to_median) for r in rate_outliers(StarSchema(charges(spark, rows)).fact).collect())
+    assert got == [("D", 4.0), ("E", 0.3)]
