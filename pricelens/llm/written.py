@@ -1,0 +1,14 @@
+"""Intermediate tables that outlive a lost executor and are computed once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pricelens.session import new_run_dir
+
+
+def written(table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table below the cluster's shared folder and read it back."""
+    path = new_run_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
