@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import functools
 import re
-import unicodedata
 from collections import Counter
 from dataclasses import dataclass
 
@@ -25,11 +24,11 @@ from pyspark.sql import functions as F
 #: Labelled documents that a model learns from, at most.
 LEARNED_DOCUMENTS = 3000
 #: Landmark words taken from toxic documents, at most, and how much alike two of them may be.
-LANDMARKS, ALIKE = 100, 0.75
+LANDMARKS, ALIKE = 100, 0.7
 #: What a skipped letter leaves of a subsequence's weight, and the power of a word's similarity.
-DECAY, POWER = 0.5, 4
+DECAY, POWER = 0.5, 3
 #: Words less alike than this may count as not alike.
-FLOOR = 0.6
+FLOOR = 0.45
 #: Groups in which landmarks are ruled out together.
 GROUPS = 10
 #: Places of the second and third letter after the first.
@@ -40,23 +39,25 @@ PIECE = 24
 REMEMBERED, BATCH_LETTERS = 1_000_000, 4_000_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
-LETTERS = 32
+LETTERS = 36
+WORD_START = LETTERS - 1
 
 
 def _letter_codes() -> np.ndarray:
-    """Small numbers for the letters up to U+2FFF, without accents; 0 for other signs."""
-    bases = [unicodedata.normalize("NFD", chr(code))[0] if chr(code).isalpha() else "" for code in range(0x3000)]
-    return np.array([0 if not x else ord(x) - 96 if "a" <= x <= "z" else 27 + ord(x) % 5 for x in bases], np.int64)
+    """Small numbers for the letters up to U+2FFF, 0 for other signs; letters beyond z share eight numbers."""
+    codes = np.array([code - 96 if "a" <= chr(code) <= "z" else 27 + code % 8 if chr(code).isalpha() else 0 for code in range(0x3000)])
+    codes[0] = WORD_START
+    return codes
 
 
 LETTER_CODES = _letter_codes()
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word number, subsequence, weight) of every three letters of a word that lie close together."""
-    codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "replace"), np.uint32)
-    line = np.where(codes < len(LETTER_CODES), LETTER_CODES[np.minimum(codes, len(LETTER_CODES) - 1)], 27 + codes % 5)
-    owner = np.cumsum(codes == 0) - (codes == 0)
+    """(word number, subsequence, weight) of every three letters of a word that lie close together; its start counts as a letter."""
+    codes = np.frombuffer("\0".join(["", *words]).encode("utf-32-le", "replace"), np.uint32)
+    line = np.where(codes < len(LETTER_CODES), LETTER_CODES[np.minimum(codes, len(LETTER_CODES) - 1)], 27 + codes % 8)
+    owner = np.cumsum(codes == 0) - 1
     used = line > 0
     line, owner = np.r_[line[used], np.zeros(5, np.int64)], np.r_[owner[used], np.full(5, -1)]
     owners, keys, weights = [], [], []
