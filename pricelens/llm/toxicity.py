@@ -118,12 +118,12 @@ class Landmarks:
 
     @staticmethod
     def _summed(table: np.ndarray, owner: np.ndarray, which: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sum of weighted table rows for each owner, some thousand owners at a time."""
+        """The sum of weighted table rows for each owner, a thousand owners at a time."""
         begin = np.flatnonzero(np.diff(owner, prepend=-1))
         sums = [np.zeros((0, table.shape[1]), np.float32)]
-        for k in range(0, len(begin), 5_000):
-            first, last = begin[k], begin[k + 5_000] if k + 5_000 < len(begin) else len(owner)
-            sums.append(np.add.reduceat(table[which[first:last]] * weight[first:last, None], begin[k : k + 5_000] - first))
+        for k in range(0, len(begin), 1_000):
+            first, last = begin[k], begin[k + 1_000] if k + 1_000 < len(begin) else len(owner)
+            sums.append(np.add.reduceat(table[which[first:last]] * weight[first:last, None], begin[k : k + 1_000] - first))
         return owner[begin], np.concatenate(sums)
 
 
@@ -176,7 +176,7 @@ class Scorer:
             self.telling.clear()
             new = list(set().union(*rows))
         self.seen.update(new)
-        for k in range(0, len(new), 50_000):
+        for k in range(0, len(new) if self.model.words else 0, 50_000):
             part = new[k : k + 50_000]
             value = landmarks(self.model.words).similarity(part) ** POWER @ np.array(self.model.weights)
             self.telling.update((part[n], float(value[n])) for n in np.flatnonzero(value))
@@ -197,22 +197,23 @@ def scorer(model: Model) -> Scorer:
     return Scorer(model)
 
 
-def choose_landmarks(documents: list[set[str]], toxic: np.ndarray) -> tuple[str, ...]:
-    """Words that speak most for toxic documents, leaving out those much like one already taken."""
-    found = [Counter(), Counter()]
-    for words, label in zip(documents, toxic, strict=True):
-        found[label].update(word for word in words if sum(map(str.isalpha, word)) >= 3)
-    clean, bad = np.bincount(toxic, minlength=2)
-    speaks = {word: n * np.log((n / bad) / ((found[0][word] + 1) / (clean + 1))) for word, n in found[1].items() if n > 1}
+def choose_landmarks(found: list[Counter[str]], clean: int, bad: int) -> tuple[str, ...]:
+    """Words that speak most for toxic documents, leaving out those much like one already taken.
+
+    `found` counts the clean and the toxic documents of each word.
+    """
+    speaks = {word: n * np.log((n / bad) / ((found[0][word] + 1) / (clean + 1))) for word, n in found[1].items() if n > 1 and sum(map(str.isalpha, word)) >= 3}
     best = sorted((word for word in speaks if speaks[word] > 0), key=lambda word: (-speaks[word], word))[: 10 * LANDMARKS]
-    if not best:
-        return ()
-    alike = Landmarks(tuple(best)).similarity(best)
-    taken: list[int] = []
-    for k in range(len(best)):
-        if len(taken) < LANDMARKS and (not taken or alike[k, taken].max() < ALIKE):
-            taken.append(k)
-    return tuple(best[k] for k in taken)
+    taken: list[str] = []
+    for k in range(0, len(best), LANDMARKS):
+        part = best[k : k + LANDMARKS]
+        alike = Landmarks((*taken, *part)).similarity(part)
+        own, before = list(range(len(taken))), len(taken)
+        for n, word in enumerate(part):
+            if len(own) < LANDMARKS and (not own or alike[n, own].max() < ALIKE):
+                own.append(before + n)
+                taken.append(word)
+    return tuple(taken)
 
 
 def separate(rows: np.ndarray, sides: np.ndarray, cost: float = 1.0) -> np.ndarray:
@@ -235,16 +236,28 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     label = np.array(toxic, int)
     share = (label.sum() + 1) / (len(label) + 2)
     constant = Model((), (), 0.0, 1.0, float(-np.log(share / (1 - share))))
-    sentences = [sentences_of(text) for text in texts]
-    chosen = choose_landmarks([{w for s in row for w in s} for row in sentences], label) if 0 < label.sum() < len(label) else ()
+    words = [Counter(), Counter()]
+    for text, side in zip(texts, label, strict=True):
+        words[side].update(set(text.lower().split()))
+    chosen = choose_landmarks(words, *np.bincount(label, minlength=2)) if 0 < label.sum() < len(label) else ()
     if not chosen:
         return constant
     marks = Landmarks(chosen)
-    words = {w: k for k, w in enumerate(sorted({w for row in sentences for s in row for w in s}))}
-    table = np.concatenate([marks.similarity(part) ** POWER for part in np.array_split(np.array(list(words), object), len(words) // 50_000 + 1)])
-    ends = np.cumsum([len(row) for row in sentences])
-    document = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    rows = np.array([table[[words[w] for w in s]].sum(0) if s else np.zeros(len(chosen)) for row in sentences for s in row])
+    telling: dict[str, np.ndarray] = {}
+    every = list(words[0].keys() | words[1].keys())
+    del words
+    for k in range(0, len(every), 20_000):
+        part = every[k : k + 20_000]
+        value = marks.similarity(part) ** POWER
+        telling.update((part[n], value[n]) for n in np.flatnonzero(value.any(1)))
+    # Each document has a first row of zeros, for all its sentences without a word like a landmark.
+    found, document = [], []
+    for number, text in enumerate(texts):
+        own = [] if telling.keys().isdisjoint(text.lower().split()) else [telling.keys() & sentence for sentence in sentences_of(text)]
+        found += [np.zeros(len(chosen), np.float32), *(sum(telling[word] for word in sentence) for sentence in own if sentence)]
+        document += [number] * (1 + sum(map(bool, own)))
+    rows, document = np.array(found), np.array(document)
+    starts = np.flatnonzero(np.diff(document, prepend=-1))
 
     value, vectors = np.linalg.eigh(marks.similarity(list(chosen)) ** POWER)
     good = value > 1e-6
@@ -254,11 +267,11 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     score = rows.sum(1)
     for _ in range(4):
         order = np.lexsort((-score, document))
-        worst = order[np.r_[0, ends[:-1]]]
+        worst = order[starts]
         hard = np.union1d(worst, np.flatnonzero((label[document] == 0) & (score > np.median(score))))
         weights = separate(spread[hard], np.where(label[document[hard]] == 1, 1.0, -1.0))
         score = spread @ weights[:-1] + weights[-1]
-    top = np.maximum.reduceat(score, np.r_[0, ends[:-1]])
+    top = np.maximum.reduceat(score, starts)
     return Model(chosen, tuple((into @ weights[:-1]).tolist()), float(weights[-1]), *_scale(top, label))
 
 
