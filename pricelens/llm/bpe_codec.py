@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.word_bpe import WordBpe, chunks, vocabulary
 
 #: Chunks, words and token pairs remembered in each Python worker; beyond it a table starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: Bytes decoded at once.
 DECODE_BYTES = 4_000_000
 
@@ -126,12 +126,12 @@ class Decoder:
         return self.block[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def encoder(raw: bytes) -> Encoder:
     return Encoder(vocabulary(raw))
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def decoder(raw: bytes) -> Decoder:
     return Decoder(vocabulary(raw))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.word_bpe import END, WordBpe, chunks, vocabulary
 
 #: Chunks remembered in each Python worker; beyond it the table starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Letters merged at once.
 BATCH_LETTERS = 2_000_000
 NO_RANK = np.iinfo(np.int64).max
@@ -117,7 +117,7 @@ class Counter:
         return result
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def counter(raw: bytes) -> Counter:
     return Counter(vocabulary(raw))
 

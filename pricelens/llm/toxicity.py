@@ -36,7 +36,7 @@ STEPS = [(i, j) for i in range(1, 5) for j in range(i + 1, 6)]
 #: Longer words are compared by overlapping pieces of this size.
 PIECE = 24
 #: Words remembered in each Python worker, and letters scored at once.
-REMEMBERED, BATCH_LETTERS = 1_000_000, 4_000_000
+REMEMBERED, BATCH_LETTERS = 500_000, 2_000_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
 LETTERS = 36
@@ -127,7 +127,7 @@ class Landmarks:
         return owner[begin], np.concatenate(sums)
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def landmarks(words: tuple[str, ...]) -> Landmarks:
     return Landmarks(words)
 
@@ -192,7 +192,7 @@ class Scorer:
         return 1 / (1 + np.exp(-value.clip(-500, 500)))
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def scorer(model: Model) -> Scorer:
     return Scorer(model)
 

@@ -78,7 +78,7 @@ class WordBpe:
         return [(piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))) + END for piece in pieces if piece]
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def vocabulary(raw: bytes) -> WordBpe:
     """The vocabulary, built once in each process."""
     return WordBpe(raw)
