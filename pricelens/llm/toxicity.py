@@ -35,8 +35,8 @@ GROUPS = 10
 STEPS = [(i, j) for i in range(1, 5) for j in range(i + 1, 6)]
 #: Longer words are compared by overlapping pieces of this size.
 PIECE = 24
-#: Words remembered in each Python worker, and letters scored at once.
-REMEMBERED, BATCH_LETTERS = 500_000, 2_000_000
+#: Words remembered in each Python worker, letters scored and words compared at once.
+REMEMBERED, BATCH_LETTERS, COMPARED = 500_000, 2_000_000, 4_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
 LETTERS = 36
@@ -176,8 +176,8 @@ class Scorer:
             self.telling.clear()
             new = list(set().union(*rows))
         self.seen.update(new)
-        for k in range(0, len(new) if self.model.words else 0, 50_000):
-            part = new[k : k + 50_000]
+        for k in range(0, len(new) if self.model.words else 0, COMPARED):
+            part = new[k : k + COMPARED]
             value = landmarks(self.model.words).similarity(part) ** POWER @ np.array(self.model.weights)
             self.telling.update((part[n], float(value[n])) for n in np.flatnonzero(value))
         # Most texts have no word like a landmark, so that all their sentences are worth the same.
@@ -246,10 +246,10 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     telling: dict[str, np.ndarray] = {}
     every = list(words[0].keys() | words[1].keys())
     del words
-    for k in range(0, len(every), 20_000):
-        part = every[k : k + 20_000]
+    for k in range(0, len(every), COMPARED):
+        part = every[k : k + COMPARED]
         value = marks.similarity(part) ** POWER
-        telling.update((part[n], value[n]) for n in np.flatnonzero(value.any(1)))
+        telling.update((part[n], value[n].copy()) for n in np.flatnonzero(value.any(1)))
     # Each document has a first row of zeros, for all its sentences without a word like a landmark.
     found, document = [], []
     for number, text in enumerate(texts):
