@@ -12,6 +12,7 @@ sentence.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -237,19 +238,23 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     share = (label.sum() + 1) / (len(label) + 2)
     constant = Model((), (), 0.0, 1.0, float(-np.log(share / (1 - share))))
     words = [Counter(), Counter()]
-    for text, side in zip(texts, label, strict=True):
-        words[side].update(set(text.lower().split()))
+    for side in (1, 0):  # of clean documents only words that toxic ones have matter
+        for text in (text for text, own in zip(texts, label, strict=True) if own == side):
+            words[side].update(w for w in set(text.lower().split()) if side or w in words[1])
     chosen = choose_landmarks(words, *np.bincount(label, minlength=2)) if 0 < label.sum() < len(label) else ()
     if not chosen:
         return constant
     marks = Landmarks(chosen)
     telling: dict[str, np.ndarray] = {}
-    every = list(words[0].keys() | words[1].keys())
     del words
-    for k in range(0, len(every), COMPARED):
-        part = every[k : k + COMPARED]
+    seen: set[str] = set()
+    for text in texts:
+        seen.update(text.lower().split())
+    every = iter(seen)
+    while part := list(itertools.islice(every, COMPARED)):
         value = marks.similarity(part) ** POWER
         telling.update((part[n], value[n].copy()) for n in np.flatnonzero(value.any(1)))
+    del seen, every
     # Each document has a first row of zeros, for all its sentences without a word like a landmark.
     found, document = [], []
     for number, text in enumerate(texts):
