@@ -64,7 +64,7 @@ def approx_service_hospital_prices(fact: DataFrame, relative_error: float = 0.00
         F.min("negotiated_dollar").alias("min_negotiated"),
         F.max("negotiated_dollar").alias("max_negotiated"),
         F.percentile_approx("negotiated_dollar", 0.5, accuracy).alias("median_negotiated"),
-        F.approx_count_distinct("payer_name", 0.01).cast("bigint").alias("n_payers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("payer_name", 14)).cast("bigint").alias("n_payers"),
     )
 
 

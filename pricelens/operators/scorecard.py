@@ -65,9 +65,9 @@ def quality_scorecard(
     ).select(*SCORECARD_COLUMNS)
 
 
-def approx_distinct_with_null(c: str, rsd: float = 0.01) -> Column:
+def approx_distinct_with_null(c: str, lg_buckets: int = 14) -> Column:
     """Approximate distinct count that, like the exact one, counts NULL as a value."""
-    return (F.approx_count_distinct(c, rsd) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
+    return (F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_buckets)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
 
 
 def approx_quality_scorecard(

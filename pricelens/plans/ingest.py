@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import ingest
 from pricelens.operators.ingest import RawSources
-from pricelens.plans.reference_sql import CANONICAL as REFERENCE_CANONICAL
-from pricelens.plans.reference_sql import CHOSEN, CSV_BOUND, CSV_FILES, INGEST, JSON_FILES, TALL, WS_CHARS, with_ctes
 from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS
 from pricelens.sources import files, nested_json, tall_csv
 from pricelens.sources.tables import Tables
@@ -35,8 +33,12 @@ def detect_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_sources(spark: SparkSession, root: str, hospital: str | None = None) -> DataFrame:
-    """Registered hospitals of a run with their chosen file and format."""
+    """Registered hospitals of a run with their chosen file and format.
+
+    Raises SelectionError for an unknown hospital, or if none has a file.
+    """
     t = Tables(spark, root)
+    files.validate_selection(t.hospital_registry, t.mrf_files, hospital)
     return files.select_sources(t.hospital_registry, t.mrf_files, hospital)
 
 
@@ -121,34 +123,6 @@ def staged_rows(sources: RawSources, hospital: str | None = None) -> DataFrame:
     return ingest.usable_charges(charges).select(*CANONICAL_COLUMNS)
 
 
-
-LATEST_SNAPSHOT_SQL = """
-SELECT hospital_id, snapshot, file_id, path, name, length FROM (
-  SELECT *, row_number() OVER (PARTITION BY hospital_id ORDER BY snapshot DESC, length DESC, file_id) AS pick
-  FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$')
-) WHERE pick = 1"""
-
-DETECT_FORMAT_SQL = """
-SELECT file_id,
-       CASE WHEN regexp_matches(hex(head), '^(20|09|0D|0A|0B|0C)*7B') THEN 'json' ELSE 'csv' END AS format
-FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$')"""
-
-SELECT_SOURCES_SQL = """
-WITH latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY hospital_id ORDER BY snapshot DESC, length DESC, file_id) AS pick
-    FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$')
-  ) WHERE pick = 1
-)
-SELECT l.hospital_id, l.file_id, l.path,
-       CASE WHEN regexp_matches(hex(l.head), '^(20|09|0D|0A|0B|0C)*7B') THEN 'json' ELSE 'csv' END AS format
-FROM latest l JOIN hospital_registry r ON l.hospital_id = r.hospital_id"""
-
-HOSPITALS_WITHOUT_FILES_SQL = """
-SELECT hospital_id, name FROM hospital_registry
-WHERE hospital_id NOT IN (SELECT hospital_id FROM mrf_files WHERE regexp_matches(lower(name), '\\.(csv|json)$'))"""
-
-
 def discover_price_files(spark: SparkSession, root: str) -> DataFrame:
     """Each registered hospital's price-file URL, from the registry or pointer pages."""
     from pricelens.sources.discovery import discover_price_files as discover
@@ -175,102 +149,3 @@ def land_downloads(spark: SparkSession, root: str) -> DataFrame:
     return land_downloads_to(Tables(spark, root).mrf_payloads, f"{run}/raw", f"{run}/reports")
 
 
-DISCOVER_PRICE_FILES_SQL = r"""
-WITH pages AS (
-  SELECT domain, host, regexp_extract(body, '(?im)^mrf-url:[ \t]*(\S+)', 1) AS url
-  FROM pointer_pages WHERE status = 200
-), hosts AS (
-  SELECT hospital_id, domain, 0 AS rank, domain AS host FROM hospital_registry
-  UNION ALL SELECT hospital_id, domain, 1, 'www.' || domain FROM hospital_registry
-), found AS (
-  SELECT h.hospital_id, h.rank, p.url, min(h.rank) OVER (PARTITION BY h.hospital_id) AS top
-  FROM hosts h JOIN pages p ON p.domain = h.domain AND p.host = h.host
-  WHERE p.url <> ''
-), best AS (
-  SELECT hospital_id, min(url) AS pointer_url FROM found WHERE rank = top GROUP BY hospital_id
-)
-SELECT r.hospital_id,
-       coalesce(CASE WHEN r.mrf_url <> '' THEN r.mrf_url END, b.pointer_url) AS mrf_url,
-       CASE WHEN r.mrf_url <> '' THEN 'registry' WHEN b.pointer_url IS NOT NULL THEN 'pointer' END AS source
-FROM hospital_registry r LEFT JOIN best b ON r.hospital_id = b.hospital_id"""
-
-READ_STAGING_SQL = """
-SELECT hospital_id, hospital_name, last_updated_on, mrf_version, description, setting, code_1, code_1_type,
-       code_2, code_2_type, gross_charge, discounted_cash, payer_name, plan_name, negotiated_dollar,
-       negotiated_percentage, negotiated_algorithm, methodology, min_charge, max_charge
-FROM standard_charges"""
-
-
-
-_CELL = "d.cells[h.position + 1]"
-_TRIMMED = f"trim({_CELL}, {WS_CHARS})"
-_STRIPPED = f"translate({_CELL}, '$,' || {WS_CHARS}, '')"
-_NUMBER = f"CASE WHEN regexp_full_match({_STRIPPED}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({_STRIPPED} AS DOUBLE) END"
-
-BIND_HEADERS_SQL = with_ctes(CSV_BOUND) + "SELECT file_id, column_name, position FROM headers"
-
-CLEAN_TEXT_SQL = with_ctes(CSV_BOUND) + f"""
-SELECT d.file_id, d.record_no, h.column_name, {_CELL} AS raw,
-       CASE WHEN lower({_TRIMMED}) IN ('', 'n/a', 'na', 'null', 'none', '-') THEN NULL ELSE {_TRIMMED} END AS value
-FROM data d JOIN headers h ON d.file_id = h.file_id
-WHERE h.column_name IN ({", ".join(f"'{n}'" for n in CSV_TEXT_HEADERS)})"""
-
-CLEAN_PRICES_SQL = with_ctes(CSV_BOUND) + f"""
-SELECT d.file_id, d.record_no, h.column_name, {_CELL} AS raw,
-       CASE WHEN {_NUMBER} >= 0 AND {_NUMBER} <> 999999999 THEN {_NUMBER} END AS price
-FROM data d JOIN headers h ON d.file_id = h.file_id
-WHERE h.column_name IN ({", ".join(f"'{n}'" for n in CSV_PRICE_HEADERS)})"""
-
-
-FILE_METADATA_SQL = with_ctes(CSV_FILES, JSON_FILES) + """
-SELECT file_id, format, hospital_name, last_updated_on, version FROM csv_meta
-UNION ALL SELECT file_id, format, hospital_name, last_updated_on, version FROM json_meta"""
-
-READ_TALL_CSV_SQL = with_ctes(CSV_FILES, TALL) + "SELECT * FROM tall"
-
-RANK_CODES_SQL = with_ctes(JSON_FILES) + "SELECT * FROM ranked"
-
-READ_NESTED_JSON_SQL = with_ctes(JSON_FILES) + "SELECT * FROM nested"
-
-UNION_CHARGES_SQL = with_ctes(*INGEST) + "SELECT * FROM union_rows"
-
-CANONICALIZE_CHARGES_SQL = with_ctes(*INGEST) + "SELECT * FROM canon"
-
-USABLE_CHARGES_SQL = with_ctes(*INGEST) + """
-SELECT * FROM canon WHERE description IS NOT NULL AND (code_1 IS NOT NULL OR code_2 IS NOT NULL)"""
-
-REJECTED_COUNTS_SQL = with_ctes(*INGEST) + """
-SELECT hospital_id, CAST(count(*) AS BIGINT) AS n_rows,
-       CAST(count(*) FILTER (WHERE description IS NULL OR (code_1 IS NULL AND code_2 IS NULL)) AS BIGINT) AS n_rejected,
-       CAST(count(*) FILTER (WHERE NOT (description IS NULL OR (code_1 IS NULL AND code_2 IS NULL))) AS BIGINT) AS n_kept
-FROM canon GROUP BY hospital_id"""
-
-REFRESH_STAGING_SQL = with_ctes(*INGEST) + f"""
-SELECT {", ".join(REFERENCE_CANONICAL)} FROM canon
-WHERE description IS NOT NULL AND (code_1 IS NOT NULL OR code_2 IS NOT NULL)"""
-
-UNREADABLE_FILES_SQL = with_ctes(JSON_FILES, CHOSEN) + """
-SELECT c.file_id, c.hospital_id, c.path, c.format, 'too_few_records' AS reason FROM chosen c
-WHERE c.format = 'csv'
-  AND (SELECT count(*) FROM csv_records r WHERE r.file_id = c.file_id AND r.record_no <= 3) < 3
-UNION ALL
-SELECT c.file_id, c.hospital_id, c.path, c.format, 'invalid_json' FROM chosen c
-WHERE c.format = 'json' AND c.file_id NOT IN (SELECT file_id FROM readable)"""
-
-INGEST_RUN_REPORT_SQL = with_ctes(*INGEST) + """, bad AS (
-  SELECT c.file_id FROM chosen c WHERE c.format = 'csv'
-    AND (SELECT count(*) FROM csv_records r WHERE r.file_id = c.file_id AND r.record_no <= 3) < 3
-  UNION ALL SELECT c.file_id FROM chosen c WHERE c.format = 'json' AND c.file_id NOT IN (SELECT file_id FROM readable)
-), counts AS (
-  SELECT hospital_id, count(*) AS n_rows,
-         count(*) FILTER (WHERE description IS NULL OR (code_1 IS NULL AND code_2 IS NULL)) AS n_rejected
-  FROM canon GROUP BY hospital_id
-)
-SELECT r.hospital_id,
-       CASE WHEN c.file_id IS NULL THEN 'no_file' WHEN c.file_id IN (SELECT file_id FROM bad) THEN 'unreadable'
-            ELSE 'loaded' END AS status,
-       c.path, c.format,
-       CAST(coalesce(n.n_rows, 0) AS BIGINT) AS n_parsed, CAST(coalesce(n.n_rejected, 0) AS BIGINT) AS n_rejected,
-       CAST(coalesce(n.n_rows - n.n_rejected, 0) AS BIGINT) AS n_staged
-FROM hospital_registry r LEFT JOIN chosen c ON r.hospital_id = c.hospital_id
-LEFT JOIN counts n ON r.hospital_id = n.hospital_id"""

@@ -1,8 +1,7 @@
 """Jobs over the staged charge table: staging view, dimensions, fact and marts.
 
 Each job takes a SparkSession and the folder holding the input tables and
-returns a lazy DataFrame.  The *_SQL constants state the same results in
-DuckDB SQL over views named after the tables; tests compare the two.
+returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -11,10 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import marts
 from pricelens.operators.star import StarSchema
-from pricelens.plans.reference_sql import (
-    CASH_VS_NEGOTIATED, COMPARABLE, MODEL, PAIRS, STG, VARIATION, DIM_HOSPITAL, DIM_SERVICE, FACT,
-    PRICES, with_ctes,
-)
 from pricelens.sources.tables import Tables
 
 
@@ -28,41 +23,26 @@ def stage_charges(spark: SparkSession, root: str) -> DataFrame:
     return star(spark, root).staged
 
 
-STAGE_CHARGES_SQL = with_ctes(STG) + "SELECT * FROM stg"
-
-
 def dim_service(spark: SparkSession, root: str) -> DataFrame:
     """Service dimension: one row per billing code and type, most common descriptors."""
     return star(spark, root).services
 
 
-DIM_SERVICE_SQL = with_ctes(STG, PAIRS, DIM_SERVICE) + "SELECT * FROM dim_service"
-
-
 def dim_hospital(spark: SparkSession, root: str) -> DataFrame:
     """Hospital dimension: name and version pairs with the latest update date."""
     return star(spark, root).hospitals
 
 
-DIM_HOSPITAL_SQL = with_ctes(STG, DIM_HOSPITAL) + "SELECT * FROM dim_hospital"
-
-
 def fact_charges(spark: SparkSession, root: str) -> DataFrame:
     """Charge fact: staged rows with a billing code and their service key."""
     return star(spark, root).fact
 
 
-FACT_CHARGES_SQL = with_ctes(STG, FACT) + "SELECT * FROM fct"
-
-
 def service_hospital_prices(spark: SparkSession, root: str) -> DataFrame:
     """Per service and hospital: top gross and cash, negotiated range and median."""
     return star(spark, root).prices
 
 
-SERVICE_HOSPITAL_PRICES_SQL = with_ctes(STG, FACT, PRICES) + "SELECT * FROM prices"
-
-
 def approx_service_hospital_prices(spark: SparkSession, root: str) -> DataFrame:
     """As service_hospital_prices with sketch median and payer count, for huge tables."""
     return marts.approx_service_hospital_prices(star(spark, root).fact)
@@ -73,37 +53,21 @@ def cash_price_comparison(spark: SparkSession, root: str) -> DataFrame:
     return star(spark, root).comparison
 
 
-CASH_PRICE_COMPARISON_SQL = with_ctes(*MODEL) + "SELECT * FROM comparison"
-
-
 def price_variation(spark: SparkSession, root: str) -> DataFrame:
     """Which services vary most in cash price between hospitals."""
     return marts.order_variation(star(spark, root).variation)
 
 
-PRICE_VARIATION_SQL = with_ctes(*MODEL, VARIATION) + (
-    "SELECT * FROM variation ORDER BY spread_ratio DESC NULLS LAST, service_key"
-)
-
-
 def cash_vs_negotiated(spark: SparkSession, root: str) -> DataFrame:
     """Where paying cash beats the median insured rate."""
     return marts.order_cash_vs_negotiated(star(spark, root).cash_vs_negotiated)
 
 
-CASH_VS_NEGOTIATED_SQL = with_ctes(*MODEL, CASH_VS_NEGOTIATED) + (
-    "SELECT * FROM cvn ORDER BY cash_minus_median_negotiated, service_key, hospital_name"
-)
-
-
 def comparable_services(spark: SparkSession, root: str) -> DataFrame:
     """Comparison rows of services priced in cash at two or more hospitals."""
     return star(spark, root).comparable
 
 
-COMPARABLE_SERVICES_SQL = with_ctes(*MODEL, COMPARABLE) + "SELECT * FROM comparable"
-
-
 def payer_rate_spread(spark: SparkSession, root: str) -> DataFrame:
     """Which insurers pay most unevenly for the same service across hospitals."""
     from pricelens.operators.indices import payer_rate_spread as spread
@@ -111,18 +75,6 @@ def payer_rate_spread(spark: SparkSession, root: str) -> DataFrame:
     return spread(star(spark, root).fact)
 
 
-PAYER_RATE_SPREAD_SQL = with_ctes(STG, FACT) + """,
-rates AS (
-  SELECT service_key, payer_name, hospital_id, median(negotiated_dollar) AS rate
-  FROM fct WHERE payer_name IS NOT NULL AND negotiated_dollar IS NOT NULL
-  GROUP BY ALL
-)
-SELECT service_key, payer_name, CAST(count(*) AS BIGINT) AS n_hospitals, min(rate) AS min_rate, max(rate) AS max_rate,
-       round(max(rate) / nullif(min(rate), 0) * 100) / 100 AS spread_ratio,
-       round((max(rate) - min(rate)) * 100) / 100 AS absolute_spread
-FROM rates GROUP BY service_key, payer_name HAVING count(*) >= 2"""
-
-
 def hospital_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Each hospital's typical cash price relative to other hospitals, as one number."""
     from pricelens.operators.indices import hospital_price_index as index
@@ -130,18 +82,6 @@ def hospital_price_index(spark: SparkSession, root: str) -> DataFrame:
     return index(star(spark, root).prices)
 
 
-HOSPITAL_PRICE_INDEX_SQL = with_ctes(STG, FACT, PRICES) + """,
-priced AS (SELECT service_key, hospital_id, cash_price FROM prices WHERE cash_price IS NOT NULL),
-norms AS (
-  SELECT service_key, median(cash_price) AS median_cash FROM priced
-  GROUP BY service_key HAVING count(*) >= 2 AND median(cash_price) <> 0
-)
-SELECT p.hospital_id, CAST(count(*) AS BIGINT) AS n_services,
-       round(median(p.cash_price / n.median_cash) * 100) / 100 AS price_index
-FROM priced p JOIN norms n ON p.service_key = n.service_key
-GROUP BY p.hospital_id"""
-
-
 def rate_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Negotiated rates far from the usual rate for the same service at the same hospital."""
     from pricelens.operators.indices import rate_outliers as outliers
@@ -149,13 +89,3 @@ def rate_outliers(spark: SparkSession, root: str) -> DataFrame:
     return outliers(star(spark, root).fact)
 
 
-RATE_OUTLIERS_SQL = with_ctes(STG, FACT) + """,
-med AS (
-  SELECT service_key, hospital_id, median(negotiated_dollar) AS median_negotiated
-  FROM fct WHERE negotiated_dollar IS NOT NULL GROUP BY service_key, hospital_id
-)
-SELECT f.hospital_id, f.service_key, f.payer_name, f.plan_name, f.negotiated_dollar, m.median_negotiated,
-       round(f.negotiated_dollar / m.median_negotiated * 100) / 100 AS ratio_to_median
-FROM fct f JOIN med m ON f.service_key = m.service_key AND f.hospital_id = m.hospital_id
-WHERE f.negotiated_dollar IS NOT NULL AND m.median_negotiated > 0
-  AND (f.negotiated_dollar / m.median_negotiated > 3.0 OR f.negotiated_dollar / m.median_negotiated < 1.0 / 3.0)"""

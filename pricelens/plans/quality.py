@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import checks, model, scorecard
 from pricelens.plans.modelled import star
-from pricelens.plans.reference_sql import DIM_HOSPITAL, DIM_SERVICE, FACT, PAIRS, STG, with_ctes
 from pricelens.sources.tables import Tables
 
 
@@ -15,33 +14,11 @@ def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecard.quality_scorecard(Tables(spark, root).standard_charges)
 
 
-_SCORECARD_SELECT = """SELECT hospital_id, hospital_name, mrf_version, CAST(count(*) AS BIGINT) AS total_rows,
-  round(avg(CASE WHEN discounted_cash IS NOT NULL THEN 1 ELSE 0 END) * 100 * 10) / 10 AS pct_cash_price_present,
-  round(avg(CASE WHEN gross_charge IS NOT NULL THEN 1 ELSE 0 END) * 100 * 10) / 10 AS pct_gross_present,
-  round(avg(CASE WHEN negotiated_dollar IS NOT NULL THEN 1 ELSE 0 END) * 100 * 10) / 10
-    AS pct_negotiated_dollar_present,
-  round(avg(CAST({flag} AS INTEGER)) * 100 * 10) / 10 AS pct_rows_with_cpt,
-  CAST(count(DISTINCT description) + max(CASE WHEN description IS NULL THEN 1 ELSE 0 END) AS BIGINT)
-    AS distinct_services,
-  CAST(count(DISTINCT payer_name) + max(CASE WHEN payer_name IS NULL THEN 1 ELSE 0 END) AS BIGINT)
-    AS distinct_payers
-FROM standard_charges GROUP BY hospital_id, hospital_name, mrf_version"""
-
-QUALITY_SCORECARD_SQL = _SCORECARD_SELECT.format(
-    flag="(code_1_type IN ('CPT', 'HCPCS') OR code_2_type IN ('CPT', 'HCPCS'))"
-)
-
-
 def quality_scorecard_all_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard whose procedure-code coverage is a share of all rows."""
     return scorecard.quality_scorecard(Tables(spark, root).standard_charges, all_rows=True)
 
 
-QUALITY_SCORECARD_ALL_ROWS_SQL = _SCORECARD_SELECT.format(
-    flag="coalesce(code_1_type IN ('CPT', 'HCPCS') OR code_2_type IN ('CPT', 'HCPCS'), false)"
-)
-
-
 def approx_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard with approximate distinct counts, for very large staged tables."""
     return scorecard.approx_quality_scorecard(Tables(spark, root).standard_charges)
@@ -53,119 +30,42 @@ def hospital_profile(spark: SparkSession, root: str) -> DataFrame:
     return scorecard.hospital_profile(s.hospitals, s.scorecard)
 
 
-HOSPITAL_PROFILE_SQL = with_ctes(STG, DIM_HOSPITAL, f"sc AS ({QUALITY_SCORECARD_SQL})") + """
-SELECT h.hospital_id, h.hospital_name, h.mrf_version, h.mrf_last_updated, sc.total_rows,
-       sc.pct_cash_price_present, sc.pct_gross_present, sc.pct_negotiated_dollar_present,
-       sc.pct_rows_with_cpt, sc.distinct_services, sc.distinct_payers
-FROM dim_hospital h JOIN sc ON h.hospital_id = sc.hospital_id"""
-
-
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Not-null checks on the staging view and both dimension keys."""
     s = star(spark, root)
     return checks.check_not_null(s.staged, s.hospitals, s.services)
 
 
-CHECK_NOT_NULL_SQL = with_ctes(STG, PAIRS, DIM_SERVICE, DIM_HOSPITAL) + """
-SELECT 'stg_standard_charges' AS model, 'hospital_id' AS column_name,
-       CAST(count(*) FILTER (WHERE hospital_id IS NULL) AS BIGINT) AS failures FROM stg
-UNION ALL SELECT 'stg_standard_charges', 'description',
-       CAST(count(*) FILTER (WHERE description IS NULL) AS BIGINT) FROM stg
-UNION ALL SELECT 'dim_hospital', 'hospital_id',
-       CAST(count(*) FILTER (WHERE hospital_id IS NULL) AS BIGINT) FROM dim_hospital
-UNION ALL SELECT 'dim_service', 'service_key',
-       CAST(count(*) FILTER (WHERE service_key IS NULL) AS BIGINT) FROM dim_service"""
-
-
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Uniqueness checks on both dimension keys: repeated values with counts."""
     s = star(spark, root)
     return checks.check_unique(s.hospitals, s.services)
 
 
-CHECK_UNIQUE_SQL = with_ctes(STG, PAIRS, DIM_SERVICE, DIM_HOSPITAL) + """
-SELECT 'dim_hospital' AS model, 'hospital_id' AS column_name, hospital_id AS value,
-       CAST(count(*) AS BIGINT) AS occurrences
-FROM dim_hospital WHERE hospital_id IS NOT NULL GROUP BY hospital_id HAVING count(*) > 1
-UNION ALL
-SELECT 'dim_service', 'service_key', service_key, CAST(count(*) AS BIGINT)
-FROM dim_service WHERE service_key IS NOT NULL GROUP BY service_key HAVING count(*) > 1"""
-
-
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     """Fact hospital ids missing from the hospital dimension."""
     s = star(spark, root)
     return checks.check_relationship(s.fact, s.hospitals)
 
 
-CHECK_RELATIONSHIP_SQL = with_ctes(STG, DIM_HOSPITAL, FACT) + """
-SELECT hospital_id, CAST(count(*) AS BIGINT) AS failures FROM fct
-WHERE hospital_id IS NOT NULL AND hospital_id NOT IN (SELECT hospital_id FROM dim_hospital
-                                                      WHERE hospital_id IS NOT NULL)
-GROUP BY hospital_id"""
-
-
 def check_range(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose gross charge is below zero (warning level)."""
     return checks.check_range(star(spark, root).fact)
 
 
-CHECK_RANGE_SQL = with_ctes(STG, FACT) + "SELECT * FROM fct WHERE gross_charge < 0"
-
-
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One status line for each of the eight declared data checks."""
     s = star(spark, root)
     return checks.quality_report(s.staged, s.hospitals, s.services, s.fact)
 
 
-QUALITY_REPORT_SQL = with_ctes(STG, PAIRS, DIM_SERVICE, DIM_HOSPITAL, FACT) + """,
-lines AS (
-  SELECT 'not_null:stg_standard_charges.hospital_id' AS test, 'error' AS severity,
-         CAST(count(*) FILTER (WHERE hospital_id IS NULL) AS BIGINT) AS failures FROM stg
-  UNION ALL SELECT 'not_null:stg_standard_charges.description', 'error',
-         CAST(count(*) FILTER (WHERE description IS NULL) AS BIGINT) FROM stg
-  UNION ALL SELECT 'not_null:dim_hospital.hospital_id', 'error',
-         CAST(count(*) FILTER (WHERE hospital_id IS NULL) AS BIGINT) FROM dim_hospital
-  UNION ALL SELECT 'unique:dim_hospital.hospital_id', 'error', CAST(count(*) AS BIGINT) FROM (
-         SELECT hospital_id FROM dim_hospital WHERE hospital_id IS NOT NULL
-         GROUP BY hospital_id HAVING count(*) > 1)
-  UNION ALL SELECT 'not_null:dim_service.service_key', 'error',
-         CAST(count(*) FILTER (WHERE service_key IS NULL) AS BIGINT) FROM dim_service
-  UNION ALL SELECT 'unique:dim_service.service_key', 'error', CAST(count(*) AS BIGINT) FROM (
-         SELECT service_key FROM dim_service WHERE service_key IS NOT NULL
-         GROUP BY service_key HAVING count(*) > 1)
-  UNION ALL SELECT 'relationships:fct_standard_charges.hospital_id', 'error', CAST(count(*) AS BIGINT)
-         FROM fct WHERE hospital_id IS NOT NULL
-           AND hospital_id NOT IN (SELECT hospital_id FROM dim_hospital WHERE hospital_id IS NOT NULL)
-  UNION ALL SELECT 'accepted_range:fct_standard_charges.gross_charge', 'warn', CAST(count(*) AS BIGINT)
-         FROM fct WHERE gross_charge < 0
-)
-SELECT test, severity, failures,
-       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
-FROM lines"""
-
-
 def service_description_ties(spark: SparkSession, root: str) -> DataFrame:
     """Services whose canonical description is a tie between several pairs."""
     return checks.service_description_ties(model.description_pair_counts(star(spark, root).staged))
 
 
-SERVICE_DESCRIPTION_TIES_SQL = with_ctes(STG, PAIRS) + """
-SELECT billing_code || '-' || billing_code_type AS service_key, top_rows, CAST(count(*) AS BIGINT) AS n_tied
-FROM (SELECT *, max(n_rows) OVER (PARTITION BY billing_code, billing_code_type) AS top_rows FROM pairs)
-WHERE n_rows = top_rows
-GROUP BY billing_code, billing_code_type, top_rows HAVING count(*) >= 2"""
-
-
 def stale_publishers(spark: SparkSession, root: str) -> DataFrame:
     """Hospitals whose price file is more than a year older than the newest one published."""
     return scorecard.stale_publishers(star(spark, root).hospitals)
 
 
-STALE_PUBLISHERS_SQL = with_ctes(STG, DIM_HOSPITAL) + """,
-latest AS (SELECT hospital_id, max(mrf_last_updated) AS mrf_last_updated FROM dim_hospital GROUP BY hospital_id),
-as_of AS (SELECT max(mrf_last_updated) AS d FROM latest)
-SELECT l.hospital_id, l.mrf_last_updated, CAST(date_diff('day', l.mrf_last_updated, a.d) AS INTEGER) AS days_behind
-FROM latest l CROSS JOIN as_of a
-WHERE l.mrf_last_updated IS NULL OR date_diff('day', l.mrf_last_updated, a.d) > 365"""

@@ -87,7 +87,6 @@ def refresh_staging_from_folder(
     from pricelens.sources import raw_folder
 
     sources = raw_folder.raw_sources(spark, registry, raw_root)
-    raw_folder.check_width(sources.csv_records)
     return refresh_staging_to(spark, sources, out)
 
 

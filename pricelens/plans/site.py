@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import insights
 from pricelens.plans.modelled import star
-from pricelens.plans.reference_sql import (
-    CASH_VS_NEGOTIATED, COMPARABLE, MODEL, SUMMARY, VARIATION, with_ctes,
-)
 
 
 def service_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -21,20 +18,6 @@ def rank_hospitals(spark: SparkSession, root: str) -> DataFrame:
     return star(spark, root).ranks
 
 
-RANK_HOSPITALS_SQL = with_ctes(*MODEL, COMPARABLE) + """
-SELECT service_key, hospital_id, hospital_name, cash_price,
-       CASE WHEN cash_price IS NOT NULL THEN CAST(rank() OVER (PARTITION BY service_key
-            ORDER BY cash_price ASC NULLS LAST) AS BIGINT) END AS price_rank,
-       coalesce(coalesce(cash_price, 0) = min(cash_price) OVER (PARTITION BY service_key), false) AS is_cheapest,
-       CASE WHEN cash_price IS NOT NULL THEN
-            (cash_price - min(cash_price) OVER (PARTITION BY service_key))
-            / CASE WHEN max(cash_price) OVER (PARTITION BY service_key)
-                        = min(cash_price) OVER (PARTITION BY service_key) THEN 1
-                   ELSE max(cash_price) OVER (PARTITION BY service_key)
-                        - min(cash_price) OVER (PARTITION BY service_key) END END AS position
-FROM comparable"""
-
-
 def featured_services(spark: SparkSession, root: str) -> DataFrame:
     """The six comparable services with the widest spread, shown before a search."""
     return insights.featured_services(star(spark, root).summary)
@@ -66,44 +49,8 @@ def cash_win_counts(spark: SparkSession, root: str) -> DataFrame:
     return insights.cash_win_counts(star(spark, root).cash_vs_negotiated)
 
 
-CASH_WIN_COUNTS_SQL = with_ctes(*MODEL, CASH_VS_NEGOTIATED) + """
-SELECT CAST(count(*) FILTER (WHERE cash_beats_insurance) AS BIGINT) AS n_cash_wins,
-       CAST(count(*) AS BIGINT) AS n_pairs FROM cvn"""
-
 # Top lists are exact up to ties at the cut; the keys break ties as the jobs do.
-TOP_VARIATION_SQL = with_ctes(*MODEL, VARIATION) + """
-SELECT * FROM variation ORDER BY spread_ratio DESC NULLS LAST, service_key LIMIT 10"""
 
-TOP_CASH_SAVINGS_SQL = with_ctes(*MODEL, CASH_VS_NEGOTIATED) + """
-SELECT * FROM cvn WHERE cash_beats_insurance
-ORDER BY cash_minus_median_negotiated, service_key, hospital_name LIMIT 10"""
-
-FEATURED_SERVICES_SQL = with_ctes(*MODEL, COMPARABLE, SUMMARY) + """
-SELECT service_key, billing_code, canonical_description, n_priced, min_cash, max_cash, spread
-FROM summary ORDER BY coalesce(spread, 0) DESC, service_key LIMIT 6"""
 
 # Search statements; __NEEDLE__ stands for the trimmed, lower-cased search text.
-SEARCH_SERVICES_SQL = with_ctes(*MODEL, COMPARABLE, SUMMARY) + """
-SELECT service_key, billing_code, billing_code_type, canonical_description, setting, spread
-FROM summary
-WHERE contains(lower(canonical_description), '__NEEDLE__') OR contains(billing_code, '__NEEDLE__')
-ORDER BY service_key LIMIT 12"""
-
-SERVICE_COMPARISON_CARDS_SQL = with_ctes(*MODEL, COMPARABLE, SUMMARY) + """,
-found AS (
-  SELECT service_key, canonical_description, spread FROM summary
-  WHERE contains(lower(canonical_description), '__NEEDLE__') OR contains(billing_code, '__NEEDLE__')
-  ORDER BY service_key LIMIT 12
-)
-SELECT f.service_key, f.canonical_description, f.spread, r.hospital_id, r.hospital_name, r.cash_price,
-       CASE WHEN r.cash_price IS NOT NULL THEN CAST(rank() OVER (PARTITION BY r.service_key
-            ORDER BY r.cash_price ASC NULLS LAST) AS BIGINT) END AS price_rank,
-       coalesce(coalesce(r.cash_price, 0) = min(r.cash_price) OVER (PARTITION BY r.service_key), false)
-         AS is_cheapest,
-       CASE WHEN r.cash_price IS NOT NULL THEN
-            (r.cash_price - min(r.cash_price) OVER (PARTITION BY r.service_key))
-            / CASE WHEN max(r.cash_price) OVER (PARTITION BY r.service_key)
-                        = min(r.cash_price) OVER (PARTITION BY r.service_key) THEN 1
-                   ELSE max(r.cash_price) OVER (PARTITION BY r.service_key)
-                        - min(r.cash_price) OVER (PARTITION BY r.service_key) END END AS position
-FROM comparable r JOIN found f ON r.service_key = f.service_key"""
+

@@ -12,6 +12,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
 }
 
 
@@ -30,4 +31,4 @@ def write_scorecard(scorecard: DataFrame, path: str) -> None:
 
 def read_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """A written scorecard with explicit types; an empty field reads as NULL."""
-    return spark.read.schema(SCORECARD_SCHEMA).options(header="true", nullValue="").csv(path)
+    return spark.read.schema(SCORECARD_SCHEMA).options(header="true", nullValue="", escape='"', multiLine="true").csv(path)

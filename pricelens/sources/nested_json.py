@@ -23,9 +23,19 @@ _LEADING_NOISE = r"^[\uFEFF\t\n\r ]+"
 
 
 def parse_document(text: Column | str) -> Column:
-    """JSON text to a variant, NULL when it does not parse."""
+    """JSON text to a variant, NULL when it is not exactly one document.
+
+    The parser stops at the end of the first value.  Inside brackets, text
+    after a document makes the list invalid or gives it a second element.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(F.regexp_replace(text, _LEADING_NOISE, ""))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _LEADING_NOISE, ""), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def keep_last_of_repeated_keys(table: DataFrame) -> None:
+    """Let this session's JSON parser accept an object that repeats a key; the last value counts."""
+    table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def text_field(v: Column, path: str) -> Column:
@@ -39,6 +49,7 @@ def price_field(v: Column, path: str) -> Column:
 
 def file_metadata(roots: DataFrame) -> DataFrame:
     """Hospital name, update date and version from each file's root object."""
+    keep_last_of_repeated_keys(roots)
     root = parse_document("root")
     return roots.select(
         "file_id",
@@ -48,6 +59,7 @@ def file_metadata(roots: DataFrame) -> DataFrame:
 
 
 def parsed_items(items: DataFrame) -> DataFrame:
+    keep_last_of_repeated_keys(items)
     return items.select("file_id", "item_no", parse_document("item").alias("v"))
 
 
@@ -57,6 +69,7 @@ def readable_files(roots: DataFrame, items: DataFrame) -> DataFrame:
     Item failures are counted per file with a partial aggregate, so one huge
     file never gathers in a single task.
     """
+    keep_last_of_repeated_keys(roots)
     good_roots = roots.filter(parse_document("root").isNotNull()).select("file_id")
     bad_items = (
         items.filter(parse_document("item").isNull()).select("file_id").distinct()

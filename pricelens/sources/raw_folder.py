@@ -3,11 +3,15 @@
 `raw/<hospital_id>/<snapshot>/<name>` becomes a listing shaped like
 mrf_files, the chosen CSV files become one row per CSV record with its
 cells, and the chosen JSON files become a root row plus one row per item.
-Only the chosen paths reach the driver, as the reader's file list.
+Files are opened on the executors; no path reaches the driver.
 """
 
 from __future__ import annotations
 
+import codecs
+import csv
+import io
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +21,17 @@ from pricelens.operators.ingest import RawSources
 from pricelens.session import shared_dir
 from pricelens.sources.files import select_sources
 from pricelens.sources.json_split import CHUNK_BYTES, json_splitter
+from pricelens.sources.open_file import open_file
 
-HEAD_BYTES = 64
-
-# Widest CSV record read; a header reaching the last slot means cells were cut off.
-CSV_WIDTH = 512
-
-
-class RecordTooWide(ValueError):
-    """A CSV record has more cells than the reader's positional schema holds."""
+#: Bytes read to tell a file's format; white space may precede a JSON document.
+HEAD_BYTES = 4096
 
 
 def _head_reader():
-    def local_path(uri: str) -> str:
-        return "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") else uri
-
     def read_heads(paths: pd.Series) -> pd.Series:
-        from pyarrow import fs
-
         out = []
         for uri in paths:
-            filesystem, path = fs.FileSystem.from_uri(local_path(uri))
-            with filesystem.open_input_stream(path) as stream:
+            with open_file(uri) as stream:
                 out.append(stream.read(HEAD_BYTES))
         return pd.Series(out)
 
@@ -73,56 +66,41 @@ def list_raw_files(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
-def read_csv_records(spark: SparkSession, listing: DataFrame) -> DataFrame:
+def _csv_reader(batches):
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for file_id, uri in zip(batch["file_id"], batch["uri"]):
+            rows = []
+            with open_file(uri) as stream:
+                lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+                for number, cells in enumerate(filter(None, csv.reader(lines)), start=1):
+                    rows.append((file_id, number, cells))
+                    if len(rows) >= 5000:
+                        yield pd.DataFrame(rows, columns=["file_id", "record_no", "cells"])
+                        rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["file_id", "record_no", "cells"])
+
+
+def read_csv_records(listing: DataFrame) -> DataFrame:
     """CSV files of `listing` as (file_id, record_no, cells), numbered in file order.
 
-    Multi-line CSV does not split, so each file is read whole by one task and
-    rows keep their file order; record numbers are the row id minus the
-    file's first id.  Empty and missing trailing cells both read as empty.
+    A quoted cell may hold line ends, so a file does not split: it streams
+    through one task, in bounded memory.  Records may have any number of
+    cells; blank lines are no records.
     """
-    uris = [r.uri for r in listing.select("uri").collect()]
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(CSV_WIDTH)])
-    if not uris:
-        return spark.createDataFrame([], "file_id bigint, record_no bigint, cells array<string>")
-    rows = (
-        spark.read.schema(schema)
-        .options(multiLine="true", escape='"', mode="PERMISSIVE")
-        .csv(uris)
-        .select(F.col("_metadata.file_path").alias("uri"), F.monotonically_increasing_id().alias("_id"), "*")
-    )
-    cells = F.array(*[F.col(f"c{i}") for i in range(CSV_WIDTH)])
-    present = F.array_position(F.reverse(F.transform(cells, lambda c: c.isNotNull())), F.lit(True))
-    width = F.when(present > 0, F.lit(CSV_WIDTH) - present + 1).otherwise(F.lit(0))
-    records = rows.select("uri", "_id", F.transform(F.slice(cells, 1, width), lambda c: F.coalesce(c, F.lit(""))).alias("cells"))
-    firsts = records.groupBy("uri").agg(F.min("_id").alias("_first"))
-    ids = listing.select("uri", "file_id")
-    return (
-        records.join(firsts, "uri").join(ids, "uri")
-        .select("file_id", (F.col("_id") - F.col("_first") + 1).alias("record_no"), "cells")
+    return listing.select("file_id", "uri").repartition(F.col("file_id")).mapInPandas(
+        _csv_reader, "file_id bigint, record_no bigint, cells array<string>"
     )
 
 
-def check_width(records: DataFrame) -> None:
-    """Fail when a record fills every slot of the positional schema."""
-    if not records.filter(F.size("cells") >= CSV_WIDTH).isEmpty():
-        raise RecordTooWide(f"a CSV record has {CSV_WIDTH} or more cells; raise CSV_WIDTH")
-
-
 def _file_splitter():
     split = json_splitter()
     chunk_bytes = CHUNK_BYTES
 
-    def local_path(uri: str) -> str:
-        return "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") else uri
-
     def chunks(uri: str):
-        import codecs
-
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(local_path(uri))
         decode = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        with filesystem.open_input_stream(path) as stream:
+        with open_file(uri) as stream:
             while True:
                 block = stream.read(chunk_bytes)
                 if not block:
@@ -133,8 +111,6 @@ def _file_splitter():
                 yield decode.decode(block)
 
     def split_files(batches):
-        import pandas as pd
-
         for batch in batches:
             for file_id, uri in zip(batch["file_id"], batch["uri"]):
                 rows = []
@@ -175,6 +151,6 @@ def raw_sources(spark: SparkSession, registry: DataFrame, raw_root: str) -> RawS
     listing = list_raw_files(spark, raw_root).checkpoint(eager=True)
     chosen = select_sources(registry, listing.drop("uri"))
     picked = listing.join(chosen.select("file_id", "format"), "file_id", "inner")
-    csv_records = read_csv_records(spark, picked.filter(F.col("format") == "csv"))
+    csv_records = read_csv_records(picked.filter(F.col("format") == "csv"))
     roots, items = read_json_documents(spark, picked.filter(F.col("format") == "json"))
     return RawSources(registry, listing.drop("uri"), csv_records, roots, items)

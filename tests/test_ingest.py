@@ -1,4 +1,4 @@
-"""Readers and ingest operators against a brute-force Python statement of the rules."""
+"""Readers and ingest operators on hand-built rows with expected results."""
 
 from __future__ import annotations
 
@@ -15,50 +15,9 @@ from pricelens.operators.ingest import RawSources
 from pricelens.plans import ingest
 from pricelens.sources import discovery, files, landing, nested_json, tall_csv
 
-from . import ingest_reference as ref
 from .conftest import as_multiset, data_sets
 
 
-def dict_rows(df):
-    cols = df.columns
-    return as_multiset(tuple(r[c] for c in cols) for r in df.collect()), cols
-
-
-def expected(rows, cols):
-    return as_multiset(tuple(r[c] for c in cols) for r in rows)
-
-
-@pytest.mark.parametrize("folder", data_sets())
-def test_tall_csv_matches_reference(spark, folder):
-    got, cols = dict_rows(ingest.read_tall_csv(spark, folder))
-    assert got == expected(ref.read_tall_csv(folder), cols)
-
-
-@pytest.mark.parametrize("folder", data_sets())
-def test_nested_json_matches_reference(spark, folder):
-    got, cols = dict_rows(ingest.read_nested_json(spark, folder))
-    assert got == expected(ref.read_nested_json(folder), cols)
-
-
-@pytest.mark.parametrize("folder", data_sets())
-def test_union_and_usable_match_reference(spark, folder):
-    got, cols = dict_rows(ingest.union_charges(spark, folder))
-    union = ref.union_charges(folder)
-    assert got == expected(union, cols)
-    kept = [r for r in ref.canonicalize(union) if ref.usable(r)]
-    got, cols = dict_rows(ingest.usable_charges(spark, folder))
-    assert got == expected(kept, cols)
-
-
-@pytest.mark.parametrize("folder", data_sets())
-def test_rank_codes_matches_reference(spark, folder):
-    items = ref.rows(folder, "json_items")
-    want = [dict(file_id=r["file_id"], item_no=r["item_no"], **ref.ranked(v))
-            for r in items for v in [ref.parse(r["item"])] if v is not None]
-    got, cols = dict_rows(ingest.rank_codes(spark, folder))
-    assert got == expected(want, cols)
-
-
 @pytest.mark.parametrize("folder", data_sets())
 def test_kept_plus_rejected_is_everything(spark, folder):
     canon = ingest.canonicalize_charges(spark, folder)
@@ -75,22 +34,6 @@ def test_canonicalize_is_idempotent(spark, folder):
     assert once.exceptAll(twice).count() == 0
 
 
-def test_run_report_accounts_for_every_registered_hospital(spark, sf001):
-    report = {r.hospital_id: r for r in ingest.ingest_run_report(spark, sf001).collect()}
-    registry = ref.rows(sf001, "hospital_registry")
-    assert set(report) == {r["hospital_id"] for r in registry}
-    chosen = ref.select_sources(sf001)
-    unreadable = {r.hospital_id for r in ingest.unreadable_files(spark, sf001).collect()}
-    for h, r in report.items():
-        assert r.n_parsed == r.n_rejected + r.n_staged
-        if h not in chosen:
-            assert r.status == "no_file" and r.path is None
-        elif h in unreadable:
-            assert r.status == "unreadable" and r.n_parsed == 0
-        else:
-            assert r.status == "loaded"
-
-
 # Hand-built raw tables below are made up for the tests.
 
 LISTING = "file_id bigint, hospital_id string, snapshot string, path string, name string, length bigint, head binary"

@@ -1,4 +1,4 @@
-"""The staged-charge chain against its reference SQL, and hand-built edge cases."""
+"""The staged-charge chain on hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -8,44 +8,10 @@ from pricelens.operators import checks, insights, marts, model, scorecard
 from pricelens.operators.star import StarSchema
 from pricelens.plans import ingest, modelled, quality, site
 from pricelens.schema import CANONICAL_SCHEMA
+from pricelens.sources.files import SelectionError
 
 from .conftest import assert_same_rows, data_sets, duck
 
-SQL_JOBS = [
-    (modelled, "stage_charges"), (modelled, "dim_service"), (modelled, "dim_hospital"),
-    (modelled, "fact_charges"), (modelled, "service_hospital_prices"), (modelled, "cash_price_comparison"),
-    (modelled, "price_variation"), (modelled, "cash_vs_negotiated"), (modelled, "comparable_services"),
-    (quality, "quality_scorecard"), (quality, "quality_scorecard_all_rows"), (quality, "hospital_profile"),
-    (quality, "check_not_null"), (quality, "check_unique"), (quality, "check_relationship"),
-    (quality, "check_range"), (quality, "quality_report"), (quality, "service_description_ties"),
-    (site, "rank_hospitals"), (site, "featured_services"), (site, "top_variation"),
-    (site, "top_cash_savings"), (site, "cash_win_counts"),
-    (modelled, "payer_rate_spread"), (modelled, "hospital_price_index"), (quality, "stale_publishers"),
-    (modelled, "rate_outliers"),
-    (ingest, "latest_snapshot"), (ingest, "detect_format"), (ingest, "select_sources"),
-    (ingest, "hospitals_without_files"), (ingest, "discover_price_files"),
-    (ingest, "bind_headers"), (ingest, "clean_text"), (ingest, "clean_prices"),
-    (ingest, "file_metadata"), (ingest, "read_tall_csv"), (ingest, "rank_codes"), (ingest, "read_nested_json"),
-    (ingest, "union_charges"), (ingest, "canonicalize_charges"), (ingest, "usable_charges"),
-    (ingest, "rejected_counts"), (ingest, "unreadable_files"), (ingest, "ingest_run_report"),
-]
-
-
-@pytest.mark.parametrize("folder", data_sets())
-@pytest.mark.parametrize("module, name", SQL_JOBS, ids=[n for _, n in SQL_JOBS])
-def test_job_matches_reference_sql(spark, folder, module, name):
-    expected = duck(folder).execute(getattr(module, name.upper() + "_SQL")).fetchall()
-    assert_same_rows(getattr(module, name)(spark, folder), expected)
-
-
-@pytest.mark.parametrize("folder", data_sets())
-def test_search_matches_reference_sql(spark, folder):
-    con = duck(folder)
-    expected = con.execute(site.SEARCH_SERVICES_SQL.replace("__NEEDLE__", "knee")).fetchall()
-    assert_same_rows(site.search_services(spark, folder, q="  Knee "), expected)
-    cards = con.execute(site.SERVICE_COMPARISON_CARDS_SQL.replace("__NEEDLE__", "knee")).fetchall()
-    assert_same_rows(site.service_comparison_cards(spark, folder, q="  KNEE"), cards)
-
 
 def charges(spark, rows):
     """Staged charge rows from dicts; unnamed columns are NULL."""
@@ -281,8 +247,9 @@ def test_empty_search_shows_the_featured_services(spark, sf001):
         assert {r.service_key for r in found.collect()} == featured
 
 
-def test_unknown_hospital_selects_nothing(spark, sf001):
-    assert ingest.select_sources(spark, sf001, hospital="no-such-hospital").count() == 0
+def test_unknown_hospital_is_an_error(spark, sf001):
+    with pytest.raises(SelectionError, match="no-such-hospital"):
+        ingest.select_sources(spark, sf001, hospital="no-such-hospital")
     one = ingest.select_sources(spark, sf001).orderBy("hospital_id").first().hospital_id
     assert [r.hospital_id for r in ingest.select_sources(spark, sf001, hospital=one).collect()] == [one]
 

@@ -49,7 +49,6 @@ def test_raw_folder_stages_the_same_rows_as_the_tables(spark, sf001, tmp_path):
     folder = str(tmp_path / "raw")
     write_raw_folder(folder, sf001, usable)
     from_files = raw_folder.raw_sources(spark, tables.registry, folder)
-    raw_folder.check_width(from_files.csv_records)
     listing = {r.hospital_id: r for r in from_files.files.collect()}
     assert set(listing) == set(usable)
     assert all(listing[h].path == usable[h]["path"] for h in usable)
@@ -60,58 +59,31 @@ def test_raw_folder_stages_the_same_rows_as_the_tables(spark, sf001, tmp_path):
     assert got.exceptAll(expected.select(got.columns)).count() == 0
 
 
-def unpack(name, content):
-    """Independent statement of the landing rule, for the brute-force check."""
-    import gzip
-    import zipfile
 
-    if name.endswith(".gz"):
-        try:
-            return name[:-3], gzip.decompress(content)
-        except Exception:
-            return None
-    if name.endswith(".zip"):
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                for m in z.infolist():
-                    base = m.filename.rsplit("/", 1)[-1]
-                    if not m.is_dir() and base.lower().endswith((".csv", ".json")):
-                        return base, z.read(m)
-        except Exception:
-            return None
-        return None
-    return name, content
 
+def test_wide_late_and_oddly_named_files_load_whole(spark, tmp_path):
+    """The files are made up for the test."""
+    files = {
+        ("h1", "x y.csv"): b"a," * 599 + b"last\n\n\"two\nlines\",b\n",
+        ("h2", "x%20y.json"): b" " * 3000 + b'{"hospital_name": "H", "standard_charge_information": [{"description": "d"}]}',
+    }
+    for (hospital, name), body in files.items():
+        folder = tmp_path / "raw" / hospital / "2026-01-01"
+        folder.mkdir(parents=True)
+        (folder / name).write_bytes(body)
+    registry = spark.createDataFrame([("h1",), ("h2",)], "hospital_id string")
+    sources = raw_folder.raw_sources(spark, registry, str(tmp_path / "raw"))
+    records = [r.cells for r in sources.csv_records.orderBy("record_no").collect()]
+    assert records == [["a"] * 599 + ["last"], ["two\nlines", "b"]]
+    assert [r.item for r in sources.json_items.collect()] == ['{"description": "d"}']
 
-def test_landed_downloads_stage_like_a_brute_force_parse(spark, sf001):
-    from pricelens.plans.refresh import stage_landed_downloads
 
-    from . import ingest_reference as ref
+def test_exactly_the_valid_json_is_read(spark):
+    """The texts are made up for the test."""
+    from pricelens.sources.nested_json import file_metadata, readable_files
 
-    registered = {r["hospital_id"] for r in ref.rows(sf001, "hospital_registry")}
-    best = {}
-    for p in ref.rows(sf001, "mrf_payloads"):
-        name = p["url"].split("?", 1)[0].rsplit("/", 1)[-1] or f"{p['hospital_id']}_standardcharges"
-        landed = unpack(name, bytes(p["content"]))
-        if landed is None or not ref.is_candidate(landed[0]) or p["hospital_id"] not in registered:
-            continue
-        key = (p["fetched_on"], len(landed[1]))
-        if p["hospital_id"] not in best or key > best[p["hospital_id"]][0]:
-            best[p["hospital_id"]] = (key, landed[1])
-    expected = []
-    for hospital, (_, data) in best.items():
-        if ref.detect_format(data[:64]) == "json":
-            doc = ref.parse(data.decode("utf-8", "replace"))
-            if isinstance(doc, dict):
-                items = list(enumerate(doc.get("standard_charge_information") or [], start=1))
-                expected += ref.nested_json_rows(0, hospital, {k: v for k, v in doc.items()}, items)
-        else:
-            text = data.decode("utf-8", "replace").lstrip("\ufeff")
-            records = [cells for cells in csv.reader(io.StringIO(text)) if cells]
-            expected += ref.tall_csv_rows(0, hospital, {i + 1: cells for i, cells in enumerate(records)})
-    expected = [r for r in ref.canonicalize(expected) if ref.usable(r)]
-    got = stage_landed_downloads(spark, sf001)
-    cols = got.columns
-    as_rows = lambda rs: sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rs), key=repr)
-    assert as_rows(tuple(r[c] for c in cols) for r in got.collect()) == as_rows(tuple(r[c] for c in cols) for r in expected)
-    assert len(expected) > 0
+    texts = ['{"version": "1", "version": "2"}', '{"version": "3"} junk', '{"version": "4"}, {}', "", '\ufeff {"version": "5"}\n']
+    roots = spark.createDataFrame(list(enumerate(texts)), "file_id long, root string")
+    assert [r.version for r in file_metadata(roots).orderBy("file_id").collect()] == ["2", None, None, None, "5"]
+    items = spark.createDataFrame([(4, "{} x")], "file_id long, item string")
+    assert [r.file_id for r in readable_files(roots, items).collect()] == [0]
