@@ -149,6 +149,26 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _meeting_early(sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different groups whose sets may be similar enough; none that is gets lost.
+
+    `sets` has the columns id, s and of (the group).  With all sets in one
+    order, rarest shingle first, two sets share at most what each has left
+    from the first shingle they have in common.
+    """
+    each = sets.select("id", "of", F.size("s").alias("n"), F.explode("s").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
+    ordered = each.join(spread, "shingle").groupBy("id", "of", "n").agg(F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("s"))
+    early = ordered.select("id", "of", "n", F.size("s").alias("shared"), F.posexplode("s").alias("at", "one")).select(
+        "id", "of", "n", (F.col("shared") - F.col("at")).alias("left"), "one.shingle"
+    )
+    early = written(early.where(F.col("left") * 100 >= F.col("n") * percent), "early")
+    other = early.select(*(F.col(name).alias(f"other_{name}") for name in early.columns))
+    room = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    met = early.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("of") > F.col("other_of")) & room)
+    return met.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+
+
 def group_near_copies(
     documents: DataFrame, percent: int = 80, words: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -202,10 +222,8 @@ def group_near_copies(
 
     placed = written(grouped(shared.select("id", "band"), "id", "of"), "placed")
     split = placed.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("band")
-    open_bands = placed.join(split, "band")
-    other = open_bands.select(F.col("id").alias("b"), "band", F.col("of").alias("q"))
-    rest = open_bands.select(F.col("id").alias("a"), "band", F.col("of").alias("p")).join(other, "band").where("p > q")
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(met.select("a", "b"), ["a", "b"], "left_anti")
+    unsettled = placed.join(split, "band").select("id", "of").distinct()
+    rest = _meeting_early(sets.join(unsettled, "id"), percent).join(met.select("a", "b"), ["a", "b"], "left_anti")
     last = written(_links(rest, sets, percent), "links")
     groups = connected_components(found.union(last))
 
