@@ -55,12 +55,8 @@ def check_relationship(
     """Non-NULL `column` values of `child` missing from `parent`.`field`, with the child rows carrying each."""
     field = field or column
     keys = parent.select(F.col(field).alias(column)).filter(F.col(column).isNotNull())
-    return (
-        child.filter(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-    )
+    counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    return counts.join(keys, column, "left_anti")
 
 
 def check_range(fact: DataFrame, column: str = "gross_charge", min_value: float = 0.0) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import unicode_trim
 from pricelens.schema import CANONICAL_COLUMNS
+from pricelens.session import written
 from pricelens.sources import nested_json, tall_csv
 from pricelens.sources.files import registered, select_sources
 
 CHARGE_COLUMNS = ["file_id"] + CANONICAL_COLUMNS
+LISTING_COLUMNS = ["file_id", "hospital_id", "snapshot", "path", "name", "length", "head"]
 
 
 @dataclass
@@ -24,22 +26,45 @@ class RawSources:
     csv_records: DataFrame
     json_roots: DataFrame
     json_items: DataFrame
+    _chosen: dict[str | None, DataFrame] = field(default_factory=dict, repr=False)
 
     def chosen(self, hospital: str | None = None) -> DataFrame:
-        return select_sources(self.registry, self.files, hospital)
+        """The files of a run, chosen once and kept as a small table."""
+        if hospital not in self._chosen:
+            self._chosen[hospital] = written(select_sources(self.registry, self.files, hospital), "chosen-files")
+        return self._chosen[hospital]
 
+    def joined_by(self, other: RawSources) -> RawSources:
+        """These files and those of `other`, for the same hospitals."""
 
-def union_charges(sources: RawSources, hospital: str | None = None) -> DataFrame:
+        def both(name: str, columns: list[str]) -> DataFrame:
+            return getattr(self, name).select(columns).unionByName(getattr(other, name).select(columns))
+
+        return RawSources(
+            self.registry,
+            both("files", LISTING_COLUMNS),
+            both("csv_records", ["file_id", "record_no", "cells"]),
+            both("json_roots", ["file_id", "root"]),
+            both("json_items", ["file_id", "item_no", "item"]),
+        )
+
+
+def union_charges(
+    sources: RawSources, hospital: str | None = None, unreadable: DataFrame | None = None
+) -> DataFrame:
     """Canonical records of every chosen file, both formats, repeats kept.
 
     Each reader is limited to the chosen files of its format before it
     parses anything; the two results are appended without de-duplication.
+    A run that already has its `unreadable` files saves a parse by naming them.
     """
     chosen = sources.chosen(hospital)
-    csv_files = chosen.filter(F.col("format") == "csv").select("file_id")
-    json_files = chosen.filter(F.col("format") == "json").select("file_id")
-    from_csv = tall_csv.read_tall_csv(sources.csv_records, sources.files, csv_files)
-    from_json = nested_json.read_nested_json(sources.json_roots, sources.json_items, sources.files, json_files)
+    csv_files = chosen.filter(F.col("format") == "csv")
+    json_files = chosen.filter(F.col("format") == "json")
+    from_csv = tall_csv.read_tall_csv(sources.csv_records, csv_files, csv_files)
+    from_json = nested_json.read_nested_json(
+        sources.json_roots, sources.json_items, json_files, json_files, unreadable=unreadable
+    )
     return from_csv.select(*CHARGE_COLUMNS).unionByName(from_json.select(*CHARGE_COLUMNS))
 
 
@@ -105,14 +130,16 @@ def unreadable_files(sources: RawSources, hospital: str | None = None) -> DataFr
     return short_csv.select(*columns).unionByName(bad_json.select(*columns))
 
 
-def ingest_run_report(sources: RawSources, charges: DataFrame, hospital: str | None = None) -> DataFrame:
+def ingest_run_report(
+    sources: RawSources, charges: DataFrame, unreadable: DataFrame, hospital: str | None = None
+) -> DataFrame:
     """Per registered hospital: loaded, unreadable or no file, and its row counts.
 
     `charges` are the canonical records of the run (before the usable
-    filter); the three counts are 0 for a hospital without rows.
+    filter), `unreadable` its files that could not be read; the three counts are 0 for a hospital without rows.
     """
     chosen = sources.chosen(hospital)
-    bad = unreadable_files(sources, hospital).select("file_id", F.lit(True).alias("_bad"))
+    bad = unreadable.select("file_id", F.lit(True).alias("_bad"))
     counts = rejected_counts(charges)
     report = (
         registered(sources.registry, hospital)

@@ -94,15 +94,11 @@ def hospital_profile(hospitals: DataFrame, scorecard: DataFrame) -> DataFrame:
 def stale_publishers(hospitals: DataFrame, max_days: int = 365) -> DataFrame:
     """Hospitals whose newest update date lags the newest in the data by more than `max_days`.
 
-    The reference date is one scalar aggregate over the hospital dimension,
-    read once and applied as a literal.  Hospitals with no parsable update
-    date are listed with NULL lag.
+    Hospitals with no parsable update date are listed with NULL lag.
     """
     latest = hospitals.groupBy("hospital_id").agg(F.max("mrf_last_updated").alias("mrf_last_updated"))
-    as_of = latest.agg(F.max("mrf_last_updated")).first()[0]
-    if as_of is None:
-        return latest.select("hospital_id", "mrf_last_updated", F.lit(None).cast("int").alias("days_behind"))
-    behind = F.datediff(F.lit(as_of), F.col("mrf_last_updated"))
+    newest = latest.agg(F.max("mrf_last_updated")).scalar()
+    behind = F.datediff(newest, F.col("mrf_last_updated"))
     return latest.select("hospital_id", "mrf_last_updated", behind.alias("days_behind")).filter(
         F.col("days_behind").isNull() | (F.col("days_behind") > max_days)
     )

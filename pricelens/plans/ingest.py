@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import ingest
 from pricelens.operators.ingest import RawSources
-from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS
+from pricelens.schema import CANONICAL_COLUMNS
+from pricelens.session import written
 from pricelens.sources import files, nested_json, tall_csv
 from pricelens.sources.tables import Tables
 
@@ -114,12 +115,16 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
 def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per registered hospital: load status and parsed, rejected and staged counts."""
     sources = raw_sources(spark, root)
-    return ingest.ingest_run_report(sources, ingest.canonicalize(ingest.union_charges(sources)))
+    unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
+    charges = ingest.canonicalize(ingest.union_charges(sources, unreadable=unreadable))
+    return ingest.ingest_run_report(sources, charges, unreadable)
 
 
-def staged_rows(sources: RawSources, hospital: str | None = None) -> DataFrame:
+def staged_rows(
+    sources: RawSources, hospital: str | None = None, unreadable: DataFrame | None = None
+) -> DataFrame:
     """The rows a run stages: usable canonical records in canonical column order."""
-    charges = ingest.canonicalize(ingest.union_charges(sources, hospital))
+    charges = ingest.canonicalize(ingest.union_charges(sources, hospital, unreadable))
     return ingest.usable_charges(charges).select(*CANONICAL_COLUMNS)
 
 
@@ -135,9 +140,10 @@ def land_downloads_to(payloads: DataFrame, raw_root: str, reports: str) -> DataF
     """Land payloads under `raw_root` and report, per hospital, those that land nothing."""
     from pricelens.sources import landing
 
-    landed = landing.land_downloads(payloads)
+    unpacked = written(landing.unpacked_payloads(payloads), "unpacked-payloads")
+    landed = landing.landed_files(unpacked)
     landing.write_landed_files(landed, raw_root)
-    landing.failed_downloads(payloads).write.mode("overwrite").parquet(f"{reports}/failed_downloads")
+    landing.failed_files(unpacked).write.mode("overwrite").parquet(f"{reports}/failed_downloads")
     return landed
 
 
@@ -147,5 +153,3 @@ def land_downloads(spark: SparkSession, root: str) -> DataFrame:
 
     run = new_run_dir(spark, "land_downloads")
     return land_downloads_to(Tables(spark, root).mrf_payloads, f"{run}/raw", f"{run}/reports")
-
-

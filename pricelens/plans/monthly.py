@@ -11,6 +11,7 @@ from pricelens.plans.ingest import land_downloads_to, raw_sources
 from pricelens.plans.modelling import build_marts_to
 from pricelens.plans.refresh import RefreshOutputs, refresh_staging_to
 from pricelens.session import new_run_dir
+from pricelens.sources import raw_folder
 from pricelens.sources.discovery import discover_price_files
 from pricelens.sources.tables import Tables
 
@@ -18,20 +19,25 @@ from pricelens.sources.tables import Tables
 def monthly_refresh_to(spark: SparkSession, root: str, out: str, fail_on_error: bool = True) -> DataFrame:
     """Run every step for the tables in `root`, writing below `out`.
 
+    A hospital's newest price file counts, whether it was listed before or
+    landed in this run.
     Returns one line per registered hospital: where its price file was found,
     whether it loaded, and how many rows were staged.
     """
     t = Tables(spark, root)
     urls = discover_price_files(t.hospital_registry, t.pointer_pages)
     urls.write.mode("overwrite").parquet(f"{out}/reports/discovered_urls")
-    land_downloads_to(t.mrf_payloads, f"{out}/raw", f"{out}/reports")
+    landed = land_downloads_to(t.mrf_payloads, f"{out}/raw", f"{out}/reports")
     sources = raw_sources(spark, root)
+    if not landed.isEmpty():
+        sources = sources.joined_by(raw_folder.raw_sources(spark, sources.registry, f"{out}/raw"))
     staged = refresh_staging_to(
         spark, sources, RefreshOutputs(f"{out}/staging", f"{out}/quality_scorecard", f"{out}/reports")
     )
     build_marts_to(spark, staged, f"{out}/marts", fail_on_error)
     export_site_data_to(staged, f"{out}/site")
-    report = ingest.ingest_run_report(sources, ingest.canonicalize(ingest.union_charges(sources)))
+    charges, unreadable = (spark.read.parquet(f"{out}/reports/{name}") for name in ("canonical_records", "unreadable_files"))
+    report = ingest.ingest_run_report(sources, charges, unreadable)
     report.write.mode("overwrite").parquet(f"{out}/reports/ingest_run_report")
     summary = spark.read.parquet(f"{out}/reports/ingest_run_report").join(
         spark.read.parquet(f"{out}/reports/discovered_urls"), "hospital_id", "left"

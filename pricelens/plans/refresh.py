@@ -28,31 +28,25 @@ class RefreshOutputs:
     reports: str
 
 
-def write_reports(
-    spark: SparkSession, sources: RawSources, reports: str, charges: DataFrame, hospital: str | None = None
-) -> None:
-    """Hospitals without a file, unreadable files and per-hospital row counts, as tables."""
-    hospitals_without_files(sources.registry, sources.files, hospital).write.mode("overwrite").parquet(
-        f"{reports}/hospitals_without_files"
-    )
-    ingest.unreadable_files(sources, hospital).write.mode("overwrite").parquet(f"{reports}/unreadable_files")
-    ingest.rejected_counts(charges).write.mode("overwrite").parquet(f"{reports}/rejected_counts")
-
-
 def refresh_staging_to(spark: SparkSession, sources: RawSources, out: RefreshOutputs) -> DataFrame:
     """Replace the whole staging table and scorecard from the newest price files.
 
-    Fails when no registered hospital has a file.  Files are parsed once:
-    the canonical records are written to the run's report folder, and the
-    rejected-row report and the staged table both read that table.  A rerun
+    Fails when no registered hospital has a file.  Unreadable files and the
+    canonical records of the others are written to the run's report folder;
+    the reports and the staged table read those tables.  A rerun
     after a stop rewrites the same rows, since staging is replaced, not
     appended.
     """
+
+    def report(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out.reports}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{out.reports}/{name}")
+
     validate_selection(sources.registry, sources.files)
-    canonical_path = f"{out.reports}/canonical_records"
-    ingest.canonicalize(ingest.union_charges(sources)).write.mode("overwrite").parquet(canonical_path)
-    charges = spark.read.parquet(canonical_path)
-    write_reports(spark, sources, out.reports, charges)
+    report(hospitals_without_files(sources.registry, sources.files), "hospitals_without_files")
+    unreadable = report(ingest.unreadable_files(sources), "unreadable_files")
+    charges = report(ingest.canonicalize(ingest.union_charges(sources, unreadable=unreadable)), "canonical_records")
+    report(ingest.rejected_counts(charges), "rejected_counts")
     staging_sink.write_staging(ingest.usable_charges(charges).select(*CANONICAL_COLUMNS), out.staging)
     staged = staging_sink.read_staging(spark, out.staging)
     scorecard_sink.write_scorecard(scorecard.quality_scorecard(staged), out.scorecard)
@@ -78,8 +72,6 @@ def refresh_one_hospital(spark: SparkSession, sources: RawSources, staging: str,
     return staging_sink.read_staging(spark, staging)
 
 
-
-
 def refresh_staging_from_folder(
     spark: SparkSession, registry: DataFrame, raw_root: str, out: RefreshOutputs
 ) -> DataFrame:

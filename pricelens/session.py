@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -38,3 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, below the shared folder."""
     return f"{shared_dir(spark)}/pricelens/{purpose}/{uuid.uuid4().hex}"
+
+
+def written(table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table below the shared folder and read it back.
+
+    It is then computed once, outlives lost executors, and has a size that
+    Spark knows when it chooses a join.
+    """
+    path = new_run_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

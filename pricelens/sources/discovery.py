@@ -14,7 +14,7 @@ def pointer_urls(pointer_pages: DataFrame) -> DataFrame:
     """The price-file URL named by each fetched status-200 pointer page, if any."""
     return (
         pointer_pages.filter(F.col("status") == 200)
-        .select("domain", "host", F.regexp_extract(F.col("body"), POINTER_PATTERN, 1).alias("url"))
+        .select("host", F.regexp_extract(F.col("body"), POINTER_PATTERN, 1).alias("url"))
         .filter(F.col("url") != "")
     )
 
@@ -28,15 +28,14 @@ def discover_price_files(registry: DataFrame, pointer_pages: DataFrame) -> DataF
     found = pointer_urls(pointer_pages)
     hosts = registry.select(
         "hospital_id",
-        "domain",
         F.explode(
             F.array(
                 F.struct(F.lit(0).alias("rank"), F.col("domain").alias("host")),
                 F.struct(F.lit(1).alias("rank"), F.concat(F.lit("www."), F.col("domain")).alias("host")),
             )
         ).alias("h"),
-    ).select("hospital_id", "domain", F.col("h.rank").alias("rank"), F.col("h.host").alias("host"))
-    candidates = hosts.join(found, ["domain", "host"], "inner")
+    ).select("hospital_id", F.col("h.rank").alias("rank"), F.col("h.host").alias("host"))
+    candidates = hosts.join(found, "host", "inner")
     best = candidates.groupBy("hospital_id").agg(
         F.min_by("url", F.struct("rank", "url")).alias("pointer_url")
     )

@@ -81,10 +81,10 @@ def unpacked_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def land_downloads(payloads: DataFrame) -> DataFrame:
-    """Payloads that land, with name, snapshot, raw path and the bytes to store."""
+def landed_files(unpacked: DataFrame) -> DataFrame:
+    """Unpacked payloads that land, with name, snapshot, raw path and the bytes to store."""
     return (
-        unpacked_payloads(payloads)
+        unpacked
         .filter(F.col("u.reason").isNull())
         .select(
             "payload_id",
@@ -97,10 +97,10 @@ def land_downloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def failed_downloads(payloads: DataFrame) -> DataFrame:
-    """Payloads that land nothing, per hospital, with the reason."""
+def failed_files(unpacked: DataFrame) -> DataFrame:
+    """Unpacked payloads that land nothing, per hospital, with the reason."""
     return (
-        unpacked_payloads(payloads)
+        unpacked
         .filter(F.col("u.reason").isNotNull())
         .select("hospital_id", "payload_id", "snapshot", F.col("u.reason").alias("reason"))
     )

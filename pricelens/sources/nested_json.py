@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import clean_text, price_from_variant, unicode_trim
 from pricelens.schema import CANONICAL_COLUMNS, CODE_TYPE_RANK, METADATA_LABELS, OTHER_CODE_RANK
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.session import written
 from pricelens.sources.tall_csv import restrict
 
 ITEM_COLUMNS = ["file_id", "item_no", "hospital_id"] + CANONICAL_COLUMNS[1:]
@@ -28,7 +28,6 @@ def parse_document(text: Column | str) -> Column:
     The parser stops at the end of the first value.  Inside brackets, text
     after a document makes the list invalid or gives it a second element.
     """
-    text = F.col(text) if isinstance(text, str) else text
     listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _LEADING_NOISE, ""), F.lit("]")))
     return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
@@ -48,13 +47,15 @@ def price_field(v: Column, path: str) -> Column:
 
 
 def file_metadata(roots: DataFrame) -> DataFrame:
-    """Hospital name, update date and version from each file's root object."""
+    """Hospital name, update date and version from each file's root object.
+
+    They are read from the text itself, so that a version 3.0 stays `3.0`.
+    """
     keep_last_of_repeated_keys(roots)
-    root = parse_document("root")
-    return roots.select(
-        "file_id",
-        F.lit("json").alias("format"),
-        *[text_field(root, f"$.{label}").alias(label) for label in METADATA_LABELS],
+    document = F.when(parse_document("root").isNotNull(), F.regexp_replace("root", _LEADING_NOISE, ""))
+    fields = F.from_json(document, ", ".join(f"{label} string" for label in METADATA_LABELS))
+    return roots.select("file_id", F.lit("json").alias("format"), fields.alias("_root")).select(
+        "file_id", "format", *[clean_text(F.col(f"_root.{label}")).alias(label) for label in METADATA_LABELS]
     )
 
 
@@ -63,18 +64,20 @@ def parsed_items(items: DataFrame) -> DataFrame:
     return items.select("file_id", "item_no", parse_document("item").alias("v"))
 
 
-def readable_files(roots: DataFrame, items: DataFrame) -> DataFrame:
-    """file_ids whose root and every item parse as JSON.
-
-    Item failures are counted per file with a partial aggregate, so one huge
-    file never gathers in a single task.
-    """
+def readable_roots(roots: DataFrame) -> DataFrame:
+    """Rows of `roots` whose text parses as JSON."""
     keep_last_of_repeated_keys(roots)
-    good_roots = roots.filter(parse_document("root").isNotNull()).select("file_id")
-    bad_items = (
-        items.filter(parse_document("item").isNull()).select("file_id").distinct()
-    )
-    return good_roots.join(bad_items, "file_id", "left_anti")
+    return roots.filter(parse_document("root").isNotNull())
+
+
+def cut_off_files(items: DataFrame) -> DataFrame:
+    """file_ids with an item that does not parse; one huge file never gathers in a single task."""
+    return items.filter(parse_document("item").isNull()).select("file_id").distinct()
+
+
+def readable_files(roots: DataFrame, items: DataFrame) -> DataFrame:
+    """file_ids whose root and every item parse as JSON."""
+    return readable_roots(roots).select("file_id").join(cut_off_files(items), "file_id", "left_anti")
 
 
 def code_rank(code_type: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> Column:
@@ -137,20 +140,20 @@ def read_nested_json(
     files: DataFrame,
     only: DataFrame | None = None,
     priority: dict[str, int] | None = CODE_TYPE_RANK,
+    unreadable: DataFrame | None = None,
 ) -> DataFrame:
     """Items x charges x payers of readable JSON files as canonical rows.
 
     A charge without payers gives one row with the payer columns NULL; an
     item without charges gives none.  `only` limits the read to those
-    file_ids before any parsing.
+    file_ids before any parsing.  `unreadable`, when given, names the files
+    to leave out; otherwise every item is parsed once more to find them.
     """
     roots, items = restrict(roots, only), restrict(items, only)
-    per_file = (
-        readable_files(roots, items)
-        .join(file_metadata(roots).drop("format"), "file_id", "left")
-        .join(files.select("file_id", "hospital_id"), "file_id", "left")
-    )
-    parsed = parsed_items(items).join(broadcast_if_small(per_file), "file_id", "inner")
+    described = file_metadata(readable_roots(roots)).drop("format")
+    per_file = written(described.join(files.select("file_id", "hospital_id"), "file_id", "left"), "json-files")
+    bad = cut_off_files(items) if unreadable is None else unreadable.select("file_id")
+    parsed = parsed_items(items).join(per_file.join(bad, "file_id", "left_anti"), "file_id", "inner")
     charges = parsed.select(
         "*",
         *code_columns(F.col("v"), priority),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators.ingest import RawSources
-from pricelens.session import shared_dir
+from pricelens.session import shared_dir, written
 from pricelens.sources.files import select_sources
 from pricelens.sources.json_split import CHUNK_BYTES, json_splitter
 from pricelens.sources.open_file import open_file
@@ -132,8 +132,11 @@ def read_json_documents(spark: SparkSession, listing: DataFrame) -> tuple[DataFr
     multi-gigabyte document never becomes one row; the items then spread
     over the cluster like any other rows.
     """
-    pieces = listing.select("file_id", "uri").repartition(F.col("file_id")).mapInPandas(
-        _file_splitter(), "file_id bigint, kind string, item_no bigint, text string"
+    pieces = written(
+        listing.select("file_id", "uri").repartition(F.col("file_id")).mapInPandas(
+            _file_splitter(), "file_id bigint, kind string, item_no bigint, text string"
+        ),
+        "json-pieces",
     )
     roots = pieces.filter(F.col("kind") == "root").select("file_id", F.col("text").alias("root"))
     items = pieces.filter(F.col("kind") == "item").select("file_id", "item_no", F.col("text").alias("item"))
@@ -145,12 +148,12 @@ def raw_sources(spark: SparkSession, registry: DataFrame, raw_root: str) -> RawS
 
     The listing is checkpointed to the shared folder first, so every later
     step sees the same file ids and heads without listing the folder again;
-    contents are read for the chosen file of each hospital only.
+    contents are read for the chosen file of each hospital only, and once.
     """
     shared_dir(spark)
     listing = list_raw_files(spark, raw_root).checkpoint(eager=True)
     chosen = select_sources(registry, listing.drop("uri"))
     picked = listing.join(chosen.select("file_id", "format"), "file_id", "inner")
-    csv_records = read_csv_records(picked.filter(F.col("format") == "csv"))
+    csv_records = written(read_csv_records(picked.filter(F.col("format") == "csv")), "csv-records")
     roots, items = read_json_documents(spark, picked.filter(F.col("format") == "json"))
     return RawSources(registry, listing.drop("uri"), csv_records, roots, items)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import clean_price, clean_text, normalise_header, strip_bom
 from pricelens.functions.text import WHITESPACE_CLASS
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.schema import CANONICAL_COLUMNS, CSV_PRICE_HEADERS, CSV_TEXT_HEADERS, METADATA_LABELS
+from pricelens.session import written
 
 RECORD_COLUMNS = ["file_id", "record_no"] + ["hospital_id"] + CANONICAL_COLUMNS[1:]
 
@@ -24,7 +24,7 @@ def restrict(records: DataFrame, files: DataFrame | None) -> DataFrame:
     """Records of the given files only (a semi join on file_id), or all records."""
     if files is None:
         return records
-    return records.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
+    return records.join(files.select("file_id"), "file_id", "left_semi")
 
 
 def preambles(records: DataFrame) -> DataFrame:
@@ -130,15 +130,15 @@ def cell(header: str) -> Column:
 def cleaned_cells(records: DataFrame, headers: dict[str, str], cleaner, value_name: str) -> DataFrame:
     """Long form: each charge record times each of `headers` its file binds.
 
-    The file's bindings travel as one small array per file and are exploded
-    per record, so no record is joined to more than one row.
+    The file's bindings are written as one small array per file and exploded
+    per record, so no record is joined to more than one row, nor moved.
     """
     bindings = F.filter(
         F.array(*[F.named_struct(F.lit("column_name"), F.lit(h), F.lit("position"), F.col(f"`pos:{h}`"))
                   for h in headers]),
         lambda b: b["position"].isNotNull(),
     )
-    per_file = bound_files(records).select("file_id", bindings.alias("_bindings"))
+    per_file = written(bound_files(records).select("file_id", bindings.alias("_bindings")), "csv-bindings")
     rows = data_records(records).join(per_file, "file_id", "inner")
     exploded = rows.select("file_id", "record_no", "cells", F.explode("_bindings").alias("b"))
     raw = F.get(F.col("cells"), F.col("b.position"))
@@ -164,13 +164,13 @@ def read_tall_csv(records: DataFrame, files: DataFrame, only: DataFrame | None =
     `files` is the raw folder listing (for each file's hospital folder);
     `only`, when given, limits the read to those file_ids before any work.
     Short records and unbound headers give NULL; extra cells are ignored.
-    The per-file table is a few hundred bytes per file and is broadcast after
-    a size check, so records never shuffle and a file holding a third of all
-    rows costs nothing extra; above the bound, adaptive execution splits it.
+    The per-file table has a few hundred bytes per file and is written first.
+    Spark broadcasts it if its size allows, so that records never shuffle and
+    a file holding a third of all rows costs nothing extra; otherwise adaptive
+    execution splits that file.
     """
-    records = restrict(records, only)
-    per_file = bound_files(records).join(files.select("file_id", "hospital_id"), "file_id", "left")
-    rows = data_records(records).join(broadcast_if_small(per_file), "file_id", "inner")
+    bound = bound_files(restrict(records, only)).join(files.select("file_id", "hospital_id"), "file_id", "left")
+    rows = data_records(records).join(written(bound, "csv-bindings"), "file_id", "inner")
     text = {column: clean_text(cell(header)).alias(column) for header, column in CSV_TEXT_HEADERS.items()}
     prices = {column: clean_price(cell(header)).alias(column) for header, column in CSV_PRICE_HEADERS.items()}
     derived = {

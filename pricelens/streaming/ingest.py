@@ -22,10 +22,13 @@ from pyspark.errors import AnalysisException
 
 from pricelens.operators import ingest
 from pricelens.operators.ingest import RawSources
-from pricelens.plans.ingest import staged_rows
+from pricelens.plans.ingest import raw_sources, staged_rows
 from pricelens.schema import CANONICAL_SCHEMA
+from pricelens.session import new_run_dir, written
 from pricelens.sinks import staging as staging_sink
 from pricelens.sources.files import latest_snapshot
+from pricelens.sources.tables import load_table
+from pricelens.streaming.sources import stream_table
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +68,10 @@ def apply_batch(
         json_roots=sources.json_roots,
         json_items=sources.json_items,
     )
-    for line in ingest.unreadable_files(current).collect():
+    unreadable = written(ingest.unreadable_files(current), "unreadable-files")
+    for line in unreadable.collect():
         log.warning("unreadable price file %s (%s): %s", line.path, line.hospital_id, line.reason)
-    rows = staged_rows(current)
+    rows = written(staged_rows(current, unreadable=unreadable), "changed-hospitals")
     (
         staging_sink.clustered_by_hospital(staging_sink.enforce_canonical(rows))
         .write.mode("overwrite")
@@ -76,11 +80,11 @@ def apply_batch(
         .partitionBy("hospital_id")
         .parquet(staging)
     )
-    written = {r.hospital_id for r in staging_sink.read_staging(spark, staging).select("hospital_id").distinct().collect()}
     fresh = {r.hospital_id for r in rows.select("hospital_id").distinct().collect()}
-    for hospital in hospitals:
-        if hospital not in fresh and hospital in written:
-            staging_sink.write_hospital(spark, rows.limit(0), staging, hospital)
+    emptied = before.select("hospital_id").filter(F.col("hospital_id").isin([h for h in hospitals if h not in fresh]))
+    for line in emptied.collect():
+        if not staging_sink.read_staging(spark, staging).filter(F.col("hospital_id") == line.hospital_id).isEmpty():
+            staging_sink.write_hospital(spark, rows.limit(0), staging, line.hospital_id)
 
 
 def run_ingest_stream(spark: SparkSession, listings: DataFrame, sources: RawSources, out: str) -> DataFrame:
@@ -108,9 +112,5 @@ def run_ingest_stream(spark: SparkSession, listings: DataFrame, sources: RawSour
 
 def ingest_new_files_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stage the price files listed in `<root>/mrf_files`, read as a stream of landings."""
-    from pricelens.plans.ingest import raw_sources
-    from pricelens.session import new_run_dir
-    from pricelens.streaming.sources import stream_table, table_schema
-
-    listings = stream_table(spark, root, table_schema(spark, root, "mrf_files"), "mrf_files.parquet", max_files=1)
+    listings = stream_table(spark, f"{root}/mrf_files.parquet", load_table(spark, root, "mrf_files").schema)
     return run_ingest_stream(spark, listings, raw_sources(spark, root), new_run_dir(spark, "ingest_new_files_stream"))

@@ -91,5 +91,5 @@ def scorecard_stream(spark: SparkSession, root: str) -> DataFrame:
     """The scorecard of `<root>/standard_charges`, read as a stream of staged rows."""
     from pricelens.session import new_run_dir
 
-    rows = stream_table(spark, root, CANONICAL_SCHEMA, "standard_charges.parquet", max_files=1)
+    rows = stream_table(spark, f"{root}/standard_charges.parquet", CANONICAL_SCHEMA)
     return run_scorecard_stream(spark, rows, new_run_dir(spark, "scorecard_stream"))

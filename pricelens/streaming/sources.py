@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: T.StructType, name_glob: str = "*.parquet", max_files: int | None = None
-) -> DataFrame:
-    """Files matching `name_glob` in `folder` as an append-only stream.
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1000) -> DataFrame:
+    """The table at `path`, one file or a folder of part files, as an append-only stream.
 
-    New files are picked up in modification order; `max_files` bounds how
-    many one micro-batch takes.
+    New files are picked up in modification order, at most `max_files` in
+    one micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
-def table_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    # Only a pattern may name a single file; this one matches just the path.
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{path[:-1]}[{path[-1]}]")

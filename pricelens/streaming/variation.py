@@ -100,5 +100,5 @@ def price_variation_stream(spark: SparkSession, root: str) -> DataFrame:
     """price_variation of `<root>/standard_charges`, read as a stream of staged rows."""
     from pricelens.session import new_run_dir
 
-    rows = stream_table(spark, root, CANONICAL_SCHEMA, "standard_charges.parquet", max_files=1)
+    rows = stream_table(spark, f"{root}/standard_charges.parquet", CANONICAL_SCHEMA)
     return run_variation_stream(spark, rows, new_run_dir(spark, "price_variation_stream"))

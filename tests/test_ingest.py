@@ -201,15 +201,16 @@ def test_landing_inflates_and_extracts(spark, tmp_path):
         ],
         "payload_id bigint, hospital_id string, url string, fetched_on string, content binary",
     )
-    landed = {r.payload_id: r for r in landing.land_downloads(payloads).collect()}
+    unpacked = landing.unpacked_payloads(payloads)
+    landed = {r.payload_id: r for r in landing.landed_files(unpacked).collect()}
     assert sorted(landed) == [1, 2, 3]
     assert (landed[1].name, bytes(landed[1].content)) == ("a.csv", b"csv-bytes")
     assert (landed[2].name, bytes(landed[2].content), landed[2].path) == ("a.CSV", b"A", "raw/h2/2026-01-02/a.CSV")
     assert landed[3].name == "h3_standardcharges"
-    failed = {r.payload_id: r.reason for r in landing.failed_downloads(payloads).collect()}
+    failed = {r.payload_id: r.reason for r in landing.failed_files(unpacked).collect()}
     assert failed == {4: "no_price_file_in_zip", 5: "bad_gzip"}
     root = str(tmp_path / "raw")
-    landing.write_landed_files(landing.land_downloads(payloads), root)
+    landing.write_landed_files(landing.landed_files(unpacked), root)
     assert (tmp_path / "raw" / "h2" / "2026-01-02" / "a.CSV").read_bytes() == b"A"
 
 
@@ -246,11 +247,8 @@ def test_tall_csv_reads_alike_whatever_the_column_order(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_checked_broadcast_respects_its_bound(spark):
-    from pricelens.operators.joins import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    hinted = big.join(broadcast_if_small(small, max_rows=2), "k")
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-    assert broadcast_if_small(small, max_rows=1) is small
+def test_the_files_of_a_run_are_chosen_once(spark, tiny):
+    charges = ingest.union_charges(spark, tiny)
+    plan = charges._jdf.queryExecution().executedPlan().toString()
+    assert "mrf_files" not in plan and "hospital_registry" not in plan
+    assert plan.count("BroadcastHashJoin") >= 2

@@ -60,3 +60,22 @@ def test_monthly_run_reports_every_registered_hospital(spark, sf001, tmp_path):
     for report in ("discovered_urls", "failed_downloads", "unreadable_files", "rejected_counts", "ingest_run_report"):
         assert os.path.isdir(os.path.join(out, "reports", report))
     assert glob.glob(os.path.join(out, "raw", "*", "*", "*"))
+
+
+def test_monthly_run_stages_a_newly_landed_file(spark, tiny, tmp_path):
+    """The price file is made up for the test."""
+    tables, root = Tables(spark, tiny), tmp_path / "tables"
+    root.mkdir()
+    for name in ("hospital_registry", "pointer_pages", "mrf_files", "csv_records", "json_roots", "json_items"):
+        os.symlink(f"{tiny}/{name}.parquet", root / f"{name}.parquet")
+    hospital = tables.mrf_files.join(tables.hospital_registry, "hospital_id").first().hospital_id
+    body = b"hospital_name\nMade Up Clinic\ndescription,code | 1,code | 1 | type\nNew service,99999,CPT\n"
+    payload = [(1, hospital, "2099-01-01", "https://example.com/new.csv", bytearray(body))]
+    columns = "payload_id bigint, hospital_id string, fetched_on string, url string, content binary"
+    spark.createDataFrame(payload, columns).write.parquet(str(root / "mrf_payloads.parquet"))
+    out = str(tmp_path / "month")
+    lines = {r.hospital_id: r for r in monthly.monthly_refresh_to(spark, str(root), out, fail_on_error=False).collect()}
+    assert (lines[hospital].path, lines[hospital].n_staged) == (f"raw/{hospital}/2099-01-01/new.csv", 1)
+    staged = spark.read.parquet(os.path.join(out, "staging"))
+    assert [r.description for r in staged.where(staged.hospital_id == hospital).collect()] == ["New service"]
+    assert staged.select("hospital_id").distinct().count() > 1

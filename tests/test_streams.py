@@ -15,7 +15,7 @@ from pricelens.sources.tables import Tables
 from pricelens.streaming import ingest as ingest_stream
 from pricelens.streaming import scorecard as scorecard_stream
 from pricelens.streaming import variation as variation_stream
-from pricelens.streaming.sources import stream_table, table_schema
+from pricelens.streaming.sources import stream_table
 
 
 def same(a, b):
@@ -66,11 +66,17 @@ def test_variation_stream_picks_up_late_services(spark, sf001, tmp_path):
 def test_ingest_stream_ends_with_the_batch_staging(spark, sf001, tmp_path):
     listing = pq.read_table(f"{sf001}/mrf_files.parquet").sort_by("landed_at")
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    schema = table_schema(spark, sf001, "mrf_files")
+    schema = Tables(spark, sf001).mrf_files.schema
     sources = raw_sources(spark, sf001)
     third = listing.num_rows // 3
     land_chunks(listing, src, 0, third, 2)
     ingest_stream.run_ingest_stream(spark, stream_table(spark, src, schema, max_files=1), sources, out)
     land_chunks(listing, src, third, listing.num_rows, 5)
-    staged = ingest_stream.run_ingest_stream(spark, stream_table(spark, src, schema, max_files=1), sources, out)
+    staged = ingest_stream.run_ingest_stream(spark, stream_table(spark, src, schema, max_files=3), sources, out)
     assert same(staged, staged_rows(sources))
+
+
+def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark, tiny, tmp_path):
+    Tables(spark, tiny).standard_charges.repartition(5).write.parquet(str(tmp_path / "standard_charges.parquet"))
+    for job in (scorecard_stream.scorecard_stream, variation_stream.price_variation_stream):
+        assert same(job(spark, str(tmp_path)), job(spark, tiny))
