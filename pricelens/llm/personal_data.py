@@ -5,12 +5,15 @@ Taking these out may not be enough: a project name that is only ever written
 beside one person's address still points to that person.  How much a word
 reveals of a value is the share of the value's information content that the
 word carries: their pointwise mutual information over that content, counted
-over the whole corpus.  It is 1 for a word seen nowhere else.
+over the whole corpus.  It is 1 for a word seen nowhere else.  Such a word
+points to the person wherever it stands, so all its occurrences are found,
+also in documents without the value.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,6 +34,8 @@ WORD = re.compile(r"[^\W_]+")
 REACH = 60
 #: Different words counted at once in a task.
 COUNTED = 500_000
+#: Bits of a filter of words, and of each part that Spark builds.
+FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
 Span = tuple[int, int, int]
 
@@ -71,13 +76,18 @@ def find_personal_data(text: str) -> list[Span]:
     return sorted(found)
 
 
-def words_near(text: str, spans: list[Span]) -> list[dict]:
-    """The words around each value, outside all values: one entry for each value's text and word position."""
+def without_values(text: str, spans: list[Span]) -> str:
+    """The text with blanks in place of each value."""
     parts, at = [], 0
     for start, _, end in spans:
         parts += [text[at:start], " " * (end - max(at, start))]
         at = max(at, end)
-    plain = "".join([*parts, text[at:]])
+    return "".join([*parts, text[at:]])
+
+
+def words_near(text: str, spans: list[Span]) -> list[dict]:
+    """The words around each value, outside all values: one entry for each value's text and word position."""
+    plain = without_values(text, spans)
     out: dict[tuple[str, int], dict] = {}
     for start, _, end in spans:
         value, low, high = text[start:end].lower(), start - REACH, end + REACH
@@ -107,15 +117,56 @@ def count_words(text: Column, documents: DataFrame) -> DataFrame:
     return documents.select(text).mapInArrow(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("total"))
 
 
+def word_filter(words: Column, table: DataFrame) -> bytes:
+    """A bitmap with the hashes of all words of a column; few other words pass it, and its size is fixed."""
+    bit = F.crc32(words.cast("binary")) % FILTER_BITS
+    parts = table.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % PART_BITS).alias("bits"))
+    out = bytearray(FILTER_BITS // 8)
+    for part, bits in parts.toLocalIterator():
+        out[part * PART_BITS // 8 : (part + 1) * PART_BITS // 8] = bits
+    return bytes(out)
+
+
+def passes(word: str, bits: bytes) -> int:
+    bit = zlib.crc32(word.encode("utf-8", "replace")) % FILTER_BITS
+    return bits[bit >> 3] >> (bit & 7) & 1
+
+
+def find_terms(documents: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, terms): where the words of `terms` (term) stand outside values, in all documents that have any.
+
+    Only words that pass a filter leave the documents, one row for each word of a document.
+    """
+    bits = word_filter(F.col("term"), terms)
+
+    @F.arrow_udf("array<struct<term:string,places:array<struct<start:int,kind:int,end:int>>>>")
+    def searched(texts: pa.Array) -> pa.Array:
+        rows = []
+        for item in texts:
+            text = item.as_py() or ""
+            plain = without_values(text, find_personal_data(text))
+            found: dict[str, list[dict]] = {}
+            wanted = {word for word in set(WORD.findall(plain)) if passes(word.lower(), bits)}
+            for m in WORD.finditer(plain) if wanted else ():
+                if m[0] in wanted:
+                    found.setdefault(m[0].lower(), []).append({"start": m.start(), "kind": KINDS.index("term"), "end": m.end()})
+            rows.append([{"term": term, "places": places} for term, places in found.items()])
+        place = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
+        return pa.array(rows, pa.list_(pa.struct([("term", pa.string()), ("places", pa.list_(place))])))
+
+    found = documents.select(F.col(id_col).alias("id"), F.explode(searched(F.col(text_col))).alias("w")).select("id", "w.*")
+    return found.join(terms, "term", "left_semi").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("terms"))
+
+
 def find_spans(
     documents: DataFrame, revealed: float = 0.9, contexts: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The id and `spans` of each document: array of (start, kind, end), sorted, in code points, end exclusive.
 
     Kinds are numbered as in KINDS.  A word within REACH letters of a value is a
-    `term` span if it reveals at least the share `revealed` of the value and
-    the two meet in `contexts` different surroundings; copied passages count
-    once.  Null and empty texts have no spans.  Every row gives one row.  Rows
+    term if it reveals at least the share `revealed` of the value and the two
+    meet in `contexts` different surroundings; copied passages count once.
+    Every occurrence of a term in any document is a `term` span.  Null and empty texts have no spans.  Every row gives one row.  Rows
     that repeat an id all get the id's term spans.
     """
 
@@ -138,10 +189,8 @@ def find_spans(
     every = totals.agg(F.sum("total")).first()[0] or 1
     share = F.col("around") / F.lit(float(every))
     reveals = (F.log(F.col("together") / F.col("total")) - F.log(share)) / -F.log(share)
-    telling = pairs.where(F.col("contexts") >= contexts).join(totals, "term").join(around, "value").where(reveals >= revealed).select("value", "term")
-    terms = near.join(telling, ["value", "term"], "left_semi").groupBy("id").agg(
-        F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")
-    )
+    telling = pairs.where(F.col("contexts") >= contexts).join(totals, "term").join(around, "value").where(reveals >= revealed).select("term").distinct()
+    terms = find_terms(documents, written(telling, "terms"), id_col, text_col)
     return found.select("id", "spans").join(terms, "id", "left").select(
         F.col("id").alias(id_col), F.array_sort(F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))).alias("spans")
     )

@@ -80,6 +80,17 @@ def test_a_word_seen_only_beside_an_address_is_a_term(spark):
     assert personal_data.find_spans(docs.limit(0)).count() == 0
 
 
+def test_a_term_is_found_in_documents_without_the_address(spark):
+    rng = random.Random(3)
+    plain = [" ".join(rng.choice("abcdefgh") * 3 for _ in range(60)) for _ in range(60)]
+    rows = [f"{text} zanzibar jo@mail.example {text[::-1]}" for text in plain[:12]] + [f"Zanzibar {plain[12]} zanzibar"] + plain
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {row.doc_id: row.spans for row in personal_data.find_spans(docs).collect()}
+    end = len(rows[12])
+    assert [tuple(span) for span in found[12]] == [(0, 4, 8), (end - 8, 4, end)]
+    assert all(len(found[k]) == (2 if k < 12 else 0) for k in found if k != 12)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
