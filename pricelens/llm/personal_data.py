@@ -1,11 +1,11 @@
-"""Finding personal data, and the words near it that give it away.
+"""Finding personal data, and the words that give it away.
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
-Taking these out may not be enough: a project name that is only ever written
-beside one person's address still points to that person.  How much a word
+Taking these out may not be enough: a project name that only ever occurs in
+documents with one person's address still points to that person.  How much a word
 reveals of a value is the share of the value's information content that the
 word carries: their pointwise mutual information over that content, counted
-over the whole corpus.  It is 1 for a word seen nowhere else.  Such a word
+by the documents of the whole corpus.  It is 1 for a word seen nowhere else.  Such a word
 points to the person wherever it stands, so all its occurrences are found,
 also in documents without the value.
 """
@@ -30,7 +30,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]+")
-#: Letters on each side of a value within which a whole word counts as near it.
+#: Letters on each side of a value or word that make its surroundings, by which copied passages are told.
 REACH = 60
 #: Different words counted at once in a task.
 COUNTED = 500_000
@@ -85,21 +85,15 @@ def without_values(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def words_near(text: str, spans: list[Span]) -> list[dict]:
-    """The words around each value, outside all values: one entry for each value's text and word position."""
-    plain = without_values(text, spans)
-    out: dict[tuple[str, int], dict] = {}
-    for start, _, end in spans:
-        value, low, high = text[start:end].lower(), start - REACH, end + REACH
-        around = [m for m in WORD.finditer(plain, max(0, low - 1), high + 1) if low <= m.start() and m.end() <= high and not m[0].isdigit()]
-        context = " ".join(m[0].lower() for m in around)
-        for m in around:
-            out.setdefault((value, m.start()), {"value": value, "term": m[0].lower(), "start": m.start(), "end": m.end(), "context": context})
-    return list(out.values())
+def surroundings(plain: str, start: int, end: int) -> int:
+    """A hash of the whole words within REACH letters of a place."""
+    low, high = start - REACH, end + REACH
+    around = [m[0].lower() for m in WORD.finditer(plain, max(0, low - 1), high + 1) if low <= m.start() and m.end() <= high]
+    return zlib.crc32(" ".join(around).encode("utf-8", "replace"))
 
 
 def count_words(text: Column, documents: DataFrame) -> DataFrame:
-    """(term, total) over all words of a text column, added up in each task before they move."""
+    """(term, total): how many documents have each word outside values, added up in each task before they move."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table() -> pa.RecordBatch:
@@ -108,7 +102,8 @@ def count_words(text: Column, documents: DataFrame) -> DataFrame:
         totals: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column(0):
-                totals.update(WORD.findall((value.as_py() or "").lower()))
+                text = value.as_py() or ""
+                totals.update({word.lower() for word in set(WORD.findall(without_values(text, find_personal_data(text))))})
                 if len(totals) > COUNTED:
                     yield table()
                     totals.clear()
@@ -122,7 +117,7 @@ def word_filter(words: Column, table: DataFrame) -> bytes:
     bit = F.crc32(words.cast("binary")) % FILTER_BITS
     parts = table.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % PART_BITS).alias("bits"))
     out = bytearray(FILTER_BITS // 8)
-    for part, bits in parts.toLocalIterator():
+    for part, bits in parts.collect():
         out[part * PART_BITS // 8 : (part + 1) * PART_BITS // 8] = bits
     return bytes(out)
 
@@ -158,38 +153,83 @@ def find_terms(documents: DataFrame, terms: DataFrame, id_col: str, text_col: st
     return found.join(terms, "term", "left_semi").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("terms"))
 
 
+def find_meetings(documents: DataFrame, values: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
+    """(value, holders, term, total, together, contexts) of the `values` and `words` that have documents in common.
+
+    `values` has (value, holders, most): the documents with it, and the most
+    that a word may have to be met.  `words` has (term, total).
+    """
+    value_bits, word_bits = word_filter(F.col("value"), values), word_filter(F.col("term"), words)
+
+    @F.arrow_udf("struct<values:array<struct<value:string,around:long>>,words:array<struct<term:string,around:long>>>")
+    def searched(texts: pa.Array) -> pa.Array:
+        rows = []
+        for item in texts:
+            text = item.as_py() or ""
+            spans = find_personal_data(text)
+            own: dict[str, tuple[int, int]] = {}
+            for start, _, end in spans:
+                if passes(value := text[start:end].lower(), value_bits):
+                    own.setdefault(value, (start, end))
+            plain = without_values(text, spans) if own else ""
+            wanted = {word for word in set(WORD.findall(plain)) if not word.isdigit() and passes(word.lower(), word_bits)}
+            found: dict[str, tuple[int, int]] = {}
+            for m in WORD.finditer(plain) if wanted else ():
+                if m[0] in wanted:
+                    found.setdefault(m[0].lower(), m.span())
+            rows.append({
+                "values": [{"value": value, "around": surroundings(plain, *place)} for value, place in own.items()],
+                "words": [{"term": term, "around": surroundings(plain, *place)} for term, place in found.items()],
+            })
+        value = pa.struct([("value", pa.string()), ("around", pa.int64())])
+        word = pa.struct([("term", pa.string()), ("around", pa.int64())])
+        return pa.array(rows, pa.struct([("values", pa.list_(value)), ("words", pa.list_(word))]))
+
+    found = documents.select(searched(F.col(text_col)).alias("f")).select("f.*").where(F.size("words") > 0)
+    found = written(found.withColumn("document", F.monotonically_increasing_id()), "meetings")
+    held = found.select("document", F.explode("values").alias("v")).select("document", "v.value", F.col("v.around").alias("value_around"))
+    used = found.select("document", F.explode("words").alias("w")).select("document", "w.term", F.col("w.around").alias("term_around"))
+    return held.join(values, "value").join(used.join(words, "term"), "document").where("total <= most").groupBy("value", "holders", "term", "total").agg(
+        F.countDistinct("document").alias("together"),
+        F.greatest(F.countDistinct("value_around"), F.countDistinct("term_around")).alias("contexts"),
+    )
+
+
 def find_spans(
     documents: DataFrame, revealed: float = 0.9, contexts: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The id and `spans` of each document: array of (start, kind, end), sorted, in code points, end exclusive.
 
-    Kinds are numbered as in KINDS.  A word within REACH letters of a value is a
-    term if it reveals at least the share `revealed` of the value and the two
-    meet in `contexts` different surroundings; copied passages count once.
+    Kinds are numbered as in KINDS.  A word is a term if it reveals at least the
+    share `revealed` of a value and the two share documents in which one of
+    them has `contexts` different surroundings; copied passages count once.
     Every occurrence of a term in any document is a `term` span.  Null and empty texts have no spans.  Every row gives one row.  Rows
     that repeat an id all get the id's term spans.
     """
 
-    @F.arrow_udf("struct<spans:array<struct<start:int,kind:int,end:int>>,near:array<struct<value:string,term:string,start:int,end:int,context:string>>>")
+    @F.arrow_udf("struct<spans:array<struct<start:int,kind:int,end:int>>,values:array<string>>")
     def searched(texts: pa.Array) -> pa.Array:
         rows = []
         for item in texts:
             text = item.as_py() or ""
             spans = find_personal_data(text)
-            rows.append({"spans": [dict(zip(("start", "kind", "end"), span, strict=True)) for span in spans], "near": words_near(text, spans)})
+            rows.append({
+                "spans": [dict(zip(("start", "kind", "end"), span, strict=True)) for span in spans],
+                "values": list({text[start:end].lower() for start, _, end in spans}),
+            })
         span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-        near = pa.struct([("value", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.string())])
-        return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("near", pa.list_(near))]))
+        return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("values", pa.list_(pa.string()))]))
 
     found = written(documents.select(F.col(id_col).alias("id"), searched(F.col(text_col)).alias("f")).select("id", "f.*"), "personal-data")
-    near = found.select("id", F.explode("near").alias("w")).select("id", "w.*")
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("together"), F.countDistinct(F.xxhash64("context")).alias("contexts"))
-    totals = written(count_words(F.col(text_col), documents), "words")
-    around = near.groupBy("value").agg(F.count("*").alias("around"))
-    every = totals.agg(F.sum("total")).first()[0] or 1
-    share = F.col("around") / F.lit(float(every))
-    reveals = (F.log(F.col("together") / F.col("total")) - F.log(share)) / -F.log(share)
-    telling = pairs.where(F.col("contexts") >= contexts).join(totals, "term").join(around, "value").where(reveals >= revealed).select("term").distinct()
+    every = found.count()
+    # A word reveals enough if `together / total` is at least the value's share of all documents to the power 1 - revealed.
+    needed = F.pow(F.col("holders") / F.lit(float(every or 1)), F.lit(1.0 - revealed))
+    values = found.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
+    values = written(values.where(F.col("holders").between(contexts, every - 1)).withColumn("most", F.col("holders") / needed), "values")
+    most = values.agg(F.max("most")).first()[0] or 0
+    words = written(count_words(F.col(text_col), documents).where(F.col("total").between(contexts, most)), "words")
+    met = find_meetings(documents, values, words, text_col)
+    telling = met.where((F.col("contexts") >= contexts) & (F.col("together") >= F.col("total") * needed)).select("term").distinct()
     terms = find_terms(documents, written(telling, "terms"), id_col, text_col)
     return found.select("id", "spans").join(terms, "id", "left").select(
         F.col("id").alias(id_col), F.array_sort(F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))).alias("spans")

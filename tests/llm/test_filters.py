@@ -91,6 +91,15 @@ def test_a_term_is_found_in_documents_without_the_address(spark):
     assert all(len(found[k]) == (2 if k < 12 else 0) for k in found if k != 12)
 
 
+def test_a_term_may_stand_far_from_the_address(spark):
+    rng = random.Random(4)
+    plain = [" ".join(rng.choice("abcdefgh") * 3 for _ in range(60)) for _ in range(60)]
+    rows = [f"zanzibar {text} jo@mail.example" for text in plain[:5]] + [f"copied {plain[5]} al@mail.example"] * 5 + plain
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for row in personal_data.find_spans(docs).collect():
+        assert [tuple(span) for span in row.spans if span.kind == 4] == ([(0, 4, 8)] if row.doc_id < 5 else [])
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
