@@ -2,12 +2,12 @@
 
 Each stage takes the session, the documents that the stage before left, and
 the folder of tables, and returns documents with the same columns; the last
-one returns token ids.
+one returns token ids and each document's position in the mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm import bpe_codec, exact_copies, mixing, near_copies, toxicity
@@ -42,10 +42,24 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return order.repartitionByRange("slot").sortWithinPartitions("slot", "place").select(docs.columns)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Sort documents read from files as they were written, and number them from 0 in `position`.
+
+    Spark reads large files first, so the order has to come from the files' numbers and the rows' places in them.
+    """
+    rows = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+    number = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    placed = rows.join(F.broadcast(starts), "_file").select(*docs.columns, (F.col("_start") + F.col("_row")).alias("position"))
+    return placed.repartitionByRange("position").sortWithinPartitions("position")
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and how many tokens it has."""
-    ids = docs.select("doc_id", "source", bpe_codec.encode(F.col("text"), vocabulary_file()).alias("token_ids"))
-    return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Token ids of each document, how many tokens it has, and its position in the mix."""
+    ids = in_written_order(docs).select("doc_id", "source", bpe_codec.encode(F.col("text"), vocabulary_file()).alias("token_ids"), "position")
+    return ids.select("doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "position")
 
 
 STAGES = [

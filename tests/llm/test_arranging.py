@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelens.llm.mixing import mix_sources, plan_period, shares
 from pricelens.llm.neighbours import nearest
 from pricelens.llm.preferences import format_preferences
@@ -32,6 +33,14 @@ def test_mix_keeps_every_row_and_numbers_blocks(spark):
         mix_sources(docs, {"big": 3, None: 1})
 
 
+def test_the_order_of_the_mix_outlasts_several_files(spark, tmp_path):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), F.when(F.col("id") < 400, 1).otherwise(90)).alias("text"))
+    part = F.when(F.col("doc_id") < 200, 0).when(F.col("doc_id") < 400, 1).otherwise(2)
+    docs.repartitionByRange(3, part).sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 150).parquet(f"{tmp_path}/mix")
+    rows = corpus_pipeline.in_written_order(spark.read.parquet(f"{tmp_path}/mix")).collect()
+    assert [(row.doc_id, row.position) for row in rows] == [(k, k) for k in range(600)]
+
+
 def test_preferences_share_one_prompt(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 2, "user", "ok"), (2, 0, "user", "same"), (3, 0, None, None), (3, 1, "assistant", "x"), (4, 0, "user", "alone")]
