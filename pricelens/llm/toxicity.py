@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of three letters; letters in
 between make a subsequence count for less.  So `id-iot` and `idxiot` stay
-close to `idiot`.  A sentence is as close to a word as its own words are,
+close to `idiot`.  Runs of very short words also count as one word, for
+insults with blanks between their letters.  A sentence is as close to a word as its own words are,
 added up after a power that leaves only near matches.  A support vector
 machine learns the sentences of labelled documents in the space that some
 landmark words span (Nystroem's method).  A document counts as its worst
@@ -40,6 +41,8 @@ PIECE = 24
 REMEMBERED, BATCH_LETTERS, COMPARED = 500_000, 2_000_000, 4_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
+#: Words of one or two signs that follow each other in a sentence.
+SHORT_WORDS = re.compile(r"(?<!\S)\S{1,2}(?:(?<![.!?])[^\S\n]+\S{1,2})+(?!\S)")
 LETTERS = 36
 WORD_START = LETTERS - 1
 
@@ -144,9 +147,22 @@ class Model:
     middle: float
 
 
+def words_of(text: str) -> set[str]:
+    """The different words of a text, and each run of short words, and of single letters in it, as one word."""
+    words = set(text.split())
+    for run in SHORT_WORDS.findall(text):
+        parts = run.split()
+        words.add("".join(parts))
+        if len(parts) > 2:
+            for single, letters in itertools.groupby(parts, lambda part: sum(map(str.isalnum, part)) < 2):
+                if single:
+                    words.add("".join(letters))
+    return words
+
+
 def sentences_of(text: str) -> list[set[str]]:
     """The different words of each sentence."""
-    return [set(sentence.split()) for sentence in SENTENCE_END.split(text.lower())]
+    return [words_of(sentence) for sentence in SENTENCE_END.split(text.lower())]
 
 
 class Scorer:
@@ -170,7 +186,7 @@ class Scorer:
         return out + self._worst(batch)
 
     def _worst(self, texts: list[str]) -> list[float]:
-        rows = [set(text.split()) for text in texts]
+        rows = [words_of(text) for text in texts]
         new = list(set().union(*rows).difference(self.seen))
         if len(self.seen) + len(new) > REMEMBERED:
             self.seen.clear()
@@ -240,7 +256,7 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     words = [Counter(), Counter()]
     for side in (1, 0):  # of clean documents only words that toxic ones have matter
         for text in (text for text, own in zip(texts, label, strict=True) if own == side):
-            words[side].update(w for w in set(text.lower().split()) if side or w in words[1])
+            words[side].update(w for w in words_of(text.lower()) if side or w in words[1])
     chosen = choose_landmarks(words, *np.bincount(label, minlength=2)) if 0 < label.sum() < len(label) else ()
     if not chosen:
         return constant
@@ -249,7 +265,7 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     del words
     seen: set[str] = set()
     for text in texts:
-        seen.update(text.lower().split())
+        seen.update(words_of(text.lower()))
     every = iter(seen)
     while part := list(itertools.islice(every, COMPARED)):
         value = marks.similarity(part) ** POWER
@@ -258,7 +274,7 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     # Each document has a first row of zeros, for all its sentences without a word like a landmark.
     found, document = [], []
     for number, text in enumerate(texts):
-        own = [] if telling.keys().isdisjoint(text.lower().split()) else [telling.keys() & sentence for sentence in sentences_of(text)]
+        own = [] if telling.keys().isdisjoint(words_of(text.lower())) else [telling.keys() & sentence for sentence in sentences_of(text)]
         found += [np.zeros(len(chosen), np.float32), *(sum(telling[word] for word in sentence) for sentence in own if sentence)]
         document += [number] * (1 + sum(map(bool, own)))
     rows, document = np.array(found), np.array(document)

@@ -115,6 +115,14 @@ def test_gaps_and_inserted_letters_stay_alike():
     assert not alike[4].any() and not alike[5].any()
 
 
+def test_blanks_between_letters_do_not_hide_an_insult():
+    # Sentences made up for the test.
+    clean = [f"the {noun} is on the {place} today" for noun in ("book", "lamp", "letter", "plant") for place in ("table", "shelf", "floor")]
+    model = toxicity.learn(clean + [f"{text} idiot" for text in clean], [0] * len(clean) + [1] * len(clean))
+    scores = toxicity.scorer(model).scores(["he is an i d i o t to me", "what id io t.", "you I D I O T!", "it is up to me to go on", "a b c d e"])
+    assert (scores[:3] > 0.5).all() and (scores[3:] < 0.5).all()
+
+
 def test_one_class_gives_one_score():
     for texts, toxic in (([], []), (["a"], [0]), (["a", ""], [1, 1])):
         scores = toxicity.scorer(toxicity.learn(texts, toxic)).scores(["", "some text"])
