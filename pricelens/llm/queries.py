@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    bpe_codec, exact_copies, mixing, near_copies, neighbours, personal_data, token_counts, toxicity, url_rules, word_bpe,
+    bpe_codec, collocations, exact_copies, mixing, near_copies, neighbours, personal_data, sharding, token_counts, toxicity, url_rules, word_bpe,
 )
 from pricelens.sources.tables import load_table
 
@@ -112,3 +112,19 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.count_tokens(F.col("text"), vocabulary_file()).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal size in bytes, with equal texts side by side."""
+    text = F.coalesce("text", F.lit(""))
+    sized = load_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")
+    )
+    return sharding.shard_records(sized, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(load_table(spark, folder, "documents"))
