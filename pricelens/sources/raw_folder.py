@@ -9,8 +9,6 @@ Files are opened on the executors; no path reaches the driver.
 from __future__ import annotations
 
 import codecs
-import csv
-import io
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +17,10 @@ from pyspark.sql import types as T
 
 from pricelens.operators.ingest import RawSources
 from pricelens.session import shared_dir, written
+from pricelens.sources.csv_ranges import read_csv_records
 from pricelens.sources.files import select_sources
-from pricelens.sources.json_split import CHUNK_BYTES, json_splitter
-from pricelens.sources.open_file import open_file
+from pricelens.sources.json_split import CHUNK_BYTES, split_document
+from pricelens.sources.open_file import open_file, store
 
 #: Bytes read to tell a file's format; white space may precede a JSON document.
 HEAD_BYTES = 4096
@@ -38,19 +37,39 @@ def _head_reader():
     return F.pandas_udf(read_heads, T.BinaryType())
 
 
+def _folders(batches):
+    from pyarrow import fs
+
+    for batch in batches:
+        for root in batch["root"]:
+            filesystem, path = store(root)
+            found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            yield pd.DataFrame({"root": root, "folder": [f.base_name for f in found if f.type == fs.FileType.Directory]})
+
+
+def _files(batches):
+    from pyarrow import fs
+
+    for batch in batches:
+        for root, folder in zip(batch["root"], batch["folder"]):
+            filesystem, path = store(f"{root}/{folder}")
+            found = [f for f in filesystem.get_file_info(fs.FileSelector(path, recursive=True)) if f.type == fs.FileType.File]
+            yield pd.DataFrame({
+                "uri": [f"{root}/{folder}{f.path[len(path.rstrip('/')):]}" for f in found],
+                "length": [f.size for f in found],
+                "landed_at": pd.Series([f.mtime for f in found], dtype="datetime64[ns, UTC]"),
+            })
+
+
 def list_raw_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """The raw folder as a listing: file_id, hospital_id, snapshot, path, name, length, head, landed_at.
 
-    The binary-file source lists paths and lengths without reading contents;
-    only the first bytes of each file are read, on the executors.
+    Each hospital's folder is listed by a task of its own, whatever the
+    names of its files; of each file only the first bytes are read.
     """
-    root = raw_root.rstrip("/")
-    found = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path").alias("uri"), "length", F.col("modificationTime").alias("landed_at"))
-    )
+    root = spark.createDataFrame([(raw_root.rstrip("/"),)], "root string")
+    folders = root.mapInPandas(_folders, "root string, folder string").repartition("folder")
+    found = folders.mapInPandas(_files, "uri string, length long, landed_at timestamp")
     relative = F.regexp_extract(F.col("uri"), r"/([^/]+/[^/]+/[^/]+)$", 1)
     parts = F.split(relative, "/")
     return found.select(
@@ -66,63 +85,26 @@ def list_raw_files(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
-def _csv_reader(batches):
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for file_id, uri in zip(batch["file_id"], batch["uri"]):
-            rows = []
-            with open_file(uri) as stream:
-                lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-                for number, cells in enumerate(filter(None, csv.reader(lines)), start=1):
-                    rows.append((file_id, number, cells))
-                    if len(rows) >= 5000:
-                        yield pd.DataFrame(rows, columns=["file_id", "record_no", "cells"])
-                        rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=["file_id", "record_no", "cells"])
-
-
-def read_csv_records(listing: DataFrame) -> DataFrame:
-    """CSV files of `listing` as (file_id, record_no, cells), numbered in file order.
+def _chunks(uri: str):
+    decode = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    with open_file(uri) as stream:
+        while block := stream.read(CHUNK_BYTES):
+            yield decode.decode(block)
+        yield decode.decode(b"", final=True)
 
-    A quoted cell may hold line ends, so a file does not split: it streams
-    through one task, in bounded memory.  Records may have any number of
-    cells; blank lines are no records.
-    """
-    return listing.select("file_id", "uri").repartition(F.col("file_id")).mapInPandas(
-        _csv_reader, "file_id bigint, record_no bigint, cells array<string>"
-    )
 
-
-def _file_splitter():
-    split = json_splitter()
-    chunk_bytes = CHUNK_BYTES
-
-    def chunks(uri: str):
-        decode = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        with open_file(uri) as stream:
-            while True:
-                block = stream.read(chunk_bytes)
-                if not block:
-                    tail = decode.decode(b"", final=True)
-                    if tail:
-                        yield tail
-                    return
-                yield decode.decode(block)
-
-    def split_files(batches):
-        for batch in batches:
-            for file_id, uri in zip(batch["file_id"], batch["uri"]):
-                rows = []
-                for kind, position, text in split(chunks(uri)):
-                    rows.append((int(file_id), kind, position, text))
-                    if len(rows) >= 1000:
-                        yield pd.DataFrame(rows, columns=["file_id", "kind", "item_no", "text"])
-                        rows = []
-                if rows:
+def _split_files(batches):
+    for batch in batches:
+        for file_id, uri in zip(batch["file_id"], batch["uri"]):
+            rows, size = [], 0
+            for kind, position, text in split_document(_chunks(uri)):
+                rows.append((int(file_id), kind, position, text))
+                size += len(text or "")
+                if len(rows) >= 1000 or size >= 16 * CHUNK_BYTES:
                     yield pd.DataFrame(rows, columns=["file_id", "kind", "item_no", "text"])
-
-    return split_files
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["file_id", "kind", "item_no", "text"])
 
 
 def read_json_documents(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +116,7 @@ def read_json_documents(spark: SparkSession, listing: DataFrame) -> tuple[DataFr
     """
     pieces = written(
         listing.select("file_id", "uri").repartition(F.col("file_id")).mapInPandas(
-            _file_splitter(), "file_id bigint, kind string, item_no bigint, text string"
+            _split_files, "file_id bigint, kind string, item_no bigint, text string"
         ),
         "json-pieces",
     )

@@ -59,22 +59,22 @@ def test_raw_folder_stages_the_same_rows_as_the_tables(spark, sf001, tmp_path):
     assert got.exceptAll(expected.select(got.columns)).count() == 0
 
 
-
-
 def test_wide_late_and_oddly_named_files_load_whole(spark, tmp_path):
     """The files are made up for the test."""
     files = {
         ("h1", "x y.csv"): b"a," * 599 + b"last\n\n\"two\nlines\",b\n",
         ("h2", "x%20y.json"): b" " * 3000 + b'{"hospital_name": "H", "standard_charge_information": [{"description": "d"}]}',
+        ("_h3", "_prices.csv"): b"hidden",
+        ("h4", ".x.csv"): b"hidden too",
     }
     for (hospital, name), body in files.items():
         folder = tmp_path / "raw" / hospital / "2026-01-01"
         folder.mkdir(parents=True)
         (folder / name).write_bytes(body)
-    registry = spark.createDataFrame([("h1",), ("h2",)], "hospital_id string")
+    registry = spark.createDataFrame([("h1",), ("h2",), ("_h3",), ("h4",)], "hospital_id string")
     sources = raw_folder.raw_sources(spark, registry, str(tmp_path / "raw"))
-    records = [r.cells for r in sources.csv_records.orderBy("record_no").collect()]
-    assert records == [["a"] * 599 + ["last"], ["two\nlines", "b"]]
+    records = [r.cells for r in sources.csv_records.orderBy("record_no", "cells").collect()]
+    assert records == [["a"] * 599 + ["last"], ["hidden"], ["hidden too"], ["two\nlines", "b"]]
     assert [r.item for r in sources.json_items.collect()] == ['{"description": "d"}']
 
 
