@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +34,20 @@ class RawSources:
             self._chosen[hospital] = written(select_sources(self.registry, self.files, hospital), "chosen-files")
         return self._chosen[hospital]
 
-    def joined_by(self, other: RawSources) -> RawSources:
-        """These files and those of `other`, for the same hospitals."""
+    def choosing(self, files: DataFrame) -> RawSources:
+        """The same sources for a run over these files (hospital_id, file_id, path, format), kept as a small table."""
+        return replace(self, _chosen={None: written(files, "chosen-files")})
+
+    def replaced_by(self, newer: RawSources) -> RawSources:
+        """These files and the `newer` ones, which take the place of those with the same path."""
+        held = self.files.join(newer.files.select("path"), "path", "left_anti")
 
         def both(name: str, columns: list[str]) -> DataFrame:
-            return getattr(self, name).select(columns).unionByName(getattr(other, name).select(columns))
+            return getattr(self, name).select(columns).unionByName(getattr(newer, name).select(columns))
 
         return RawSources(
             self.registry,
-            both("files", LISTING_COLUMNS),
+            held.select(LISTING_COLUMNS).unionByName(newer.files.select(LISTING_COLUMNS)),
             both("csv_records", ["file_id", "record_no", "cells"]),
             both("json_roots", ["file_id", "root"]),
             both("json_items", ["file_id", "item_no", "item"]),

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import ingest
+from pricelens.operators import compliance, history, ingest
 from pricelens.operators.ingest import RawSources
 from pricelens.schema import CANONICAL_COLUMNS
 from pricelens.session import written
 from pricelens.sources import files, nested_json, tall_csv
 from pricelens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def raw_sources(spark: SparkSession, root: str) -> RawSources:
     t = Tables(spark, root)
@@ -36,10 +40,12 @@ def detect_format(spark: SparkSession, root: str) -> DataFrame:
 def select_sources(spark: SparkSession, root: str, hospital: str | None = None) -> DataFrame:
     """Registered hospitals of a run with their chosen file and format.
 
-    Raises SelectionError for an unknown hospital, or if none has a file.
+    Logs the hospitals without a file.  Raises SelectionError for an unknown
+    hospital, or if none has a file.
     """
     t = Tables(spark, root)
-    files.validate_selection(t.hospital_registry, t.mrf_files, hospital)
+    for skipped in files.validate_selection(t.hospital_registry, t.mrf_files, hospital).toLocalIterator():
+        log.warning("hospital %s has no CSV or JSON price file", skipped.hospital_id)
     return files.select_sources(t.hospital_registry, t.mrf_files, hospital)
 
 
@@ -120,6 +126,19 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_run_report(sources, charges, unreadable)
 
 
+def compliance_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Which registered hospitals miss which publishing duty, from the pointer page to the charges."""
+    sources = raw_sources(spark, root)
+    unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
+    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(sources, unreadable=unreadable)))
+    return compliance.compliance_findings(sources, Tables(spark, root).pointer_pages, charges, unreadable)
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Services added, removed and repriced between each hospital's successive price files."""
+    return history.price_changes(raw_sources(spark, root))
+
+
 def staged_rows(
     sources: RawSources, hospital: str | None = None, unreadable: DataFrame | None = None
 ) -> DataFrame:
@@ -137,19 +156,21 @@ def discover_price_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_downloads_to(payloads: DataFrame, raw_root: str, reports: str) -> DataFrame:
-    """Land payloads under `raw_root` and report, per hospital, those that land nothing."""
+    """Land payloads under `raw_root`; report, per hospital, those that land nothing, and list the others."""
     from pricelens.sources import landing
 
-    unpacked = written(landing.unpacked_payloads(payloads), "unpacked-payloads")
-    landed = landing.landed_files(unpacked)
-    landing.write_landed_files(landed, raw_root)
-    landing.failed_files(unpacked).write.mode("overwrite").parquet(f"{reports}/failed_downloads")
-    return landed
+    results = landing.write_landed_files(payloads, raw_root)
+    failed = results.where("reason is not null").select("hospital_id", "payload_id", "snapshot", "reason")
+    failed.write.mode("overwrite").parquet(f"{reports}/failed_downloads")
+    return results.where("reason is null").drop("reason")
 
 
 def land_downloads(spark: SparkSession, root: str) -> DataFrame:
-    """Downloaded payloads as dated raw files: gzip inflated, zip price member taken."""
+    """Downloaded payloads as dated raw files, with their bytes: gzip inflated, zip price member taken."""
     from pricelens.session import new_run_dir
+    from pricelens.sources import landing
 
     run = new_run_dir(spark, "land_downloads")
-    return land_downloads_to(Tables(spark, root).mrf_payloads, f"{run}/raw", f"{run}/reports")
+    payloads = Tables(spark, root).mrf_payloads
+    landed = land_downloads_to(payloads, f"{run}/raw", f"{run}/reports")
+    return landed.join(landing.landed_contents(payloads), "payload_id").select("payload_id", "hospital_id", "snapshot", "name", "path", "content")

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import ingest
 from pricelens.plans.export import export_site_data_to
-from pricelens.plans.ingest import land_downloads_to, raw_sources
+from pricelens.plans.ingest import raw_sources
 from pricelens.plans.modelling import build_marts_to
-from pricelens.plans.refresh import RefreshOutputs, refresh_staging_to
+from pricelens.plans.refresh import RefreshOutputs, refresh_staging_to, with_downloads
 from pricelens.session import new_run_dir
-from pricelens.sources import raw_folder
 from pricelens.sources.discovery import discover_price_files
 from pricelens.sources.tables import Tables
 
@@ -27,10 +26,7 @@ def monthly_refresh_to(spark: SparkSession, root: str, out: str, fail_on_error:
     t = Tables(spark, root)
     urls = discover_price_files(t.hospital_registry, t.pointer_pages)
     urls.write.mode("overwrite").parquet(f"{out}/reports/discovered_urls")
-    landed = land_downloads_to(t.mrf_payloads, f"{out}/raw", f"{out}/reports")
-    sources = raw_sources(spark, root)
-    if not landed.isEmpty():
-        sources = sources.joined_by(raw_folder.raw_sources(spark, sources.registry, f"{out}/raw"))
+    sources = with_downloads(spark, raw_sources(spark, root), t.mrf_payloads, out)
     staged = refresh_staging_to(
         spark, sources, RefreshOutputs(f"{out}/staging", f"{out}/quality_scorecard", f"{out}/reports")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import checks, model, scorecard
+from pricelens.operators import checks, matching, model, scorecard
 from pricelens.plans.modelled import star
 from pricelens.sources.tables import Tables
 
@@ -69,3 +69,6 @@ def stale_publishers(spark: SparkSession, root: str) -> DataFrame:
     return scorecard.stale_publishers(star(spark, root).hospitals)
 
 
+def uncoded_item_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Billing codes suggested for items published without one, from services described alike."""
+    return matching.uncoded_item_matches(star(spark, root).staged)

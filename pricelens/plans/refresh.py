@@ -15,6 +15,7 @@ from pricelens.session import new_run_dir
 from pricelens.sinks import scorecard as scorecard_sink
 from pricelens.sinks import staging as staging_sink
 from pricelens.sources.files import hospitals_without_files, validate_selection
+from pricelens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -89,10 +90,26 @@ def stage_landed_downloads(spark: SparkSession, root: str) -> DataFrame:
     folder, list it, sniff formats, read CSV and JSON, clean and stage.
     """
     from pricelens.plans.ingest import land_downloads_to
-    from pricelens.sources.tables import Tables
 
     run = new_run_dir(spark, "stage_landed_downloads")
     t = Tables(spark, root)
     land_downloads_to(t.mrf_payloads, f"{run}/raw", f"{run}/reports")
     out = RefreshOutputs(f"{run}/staging", f"{run}/quality_scorecard", f"{run}/reports")
     return refresh_staging_from_folder(spark, t.hospital_registry, f"{run}/raw", out)
+
+
+def with_downloads(spark: SparkSession, held: RawSources, payloads: DataFrame, out: str) -> RawSources:
+    """The files held and those that the payloads land below `out`, which replace held ones of the same path."""
+    from pricelens.plans.ingest import land_downloads_to
+    from pricelens.sources import raw_folder
+
+    if land_downloads_to(payloads, f"{out}/raw", f"{out}/reports").isEmpty():
+        return held
+    return held.replaced_by(raw_folder.raw_sources(spark, held.registry, f"{out}/raw"))
+
+
+def refresh_with_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Land the fetched payloads beside the files already held, then stage every hospital's newest file."""
+    run = new_run_dir(spark, "refresh_with_downloads")
+    out = RefreshOutputs(f"{run}/staging", f"{run}/quality_scorecard", f"{run}/reports")
+    return refresh_staging_to(spark, with_downloads(spark, raw_sources(spark, root), Tables(spark, root).mrf_payloads, run), out)

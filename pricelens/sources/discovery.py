@@ -19,13 +19,8 @@ def pointer_urls(pointer_pages: DataFrame) -> DataFrame:
     )
 
 
-def discover_price_files(registry: DataFrame, pointer_pages: DataFrame) -> DataFrame:
-    """One row per registered hospital: its price-file URL and where it came from.
-
-    A non-empty registry URL wins.  Otherwise the bare domain's pointer page
-    is tried before the www. host; the first with a URL line gives it.
-    """
-    found = pointer_urls(pointer_pages)
+def pointer_candidates(registry: DataFrame, pointer_pages: DataFrame) -> DataFrame:
+    """(hospital_id, rank, url): URLs named by the pointer pages of each hospital's bare domain (rank 0) and www. host (1)."""
     hosts = registry.select(
         "hospital_id",
         F.explode(
@@ -35,7 +30,16 @@ def discover_price_files(registry: DataFrame, pointer_pages: DataFrame) -> DataF
             )
         ).alias("h"),
     ).select("hospital_id", F.col("h.rank").alias("rank"), F.col("h.host").alias("host"))
-    candidates = hosts.join(found, "host", "inner")
+    return hosts.join(pointer_urls(pointer_pages), "host", "inner")
+
+
+def discover_price_files(registry: DataFrame, pointer_pages: DataFrame) -> DataFrame:
+    """One row per registered hospital: its price-file URL and where it came from.
+
+    A non-empty registry URL wins.  Otherwise the bare domain's pointer page
+    is tried before the www. host; the first with a URL line gives it.
+    """
+    candidates = pointer_candidates(registry, pointer_pages)
     best = candidates.groupBy("hospital_id").agg(
         F.min_by("url", F.struct("rank", "url")).alias("pointer_url")
     )

@@ -39,6 +39,12 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     )
 
 
+def largest_per_snapshot(files: DataFrame) -> DataFrame:
+    """Per hospital folder and snapshot, the largest CSV or JSON file; equal lengths fall to the smaller file_id."""
+    largest = F.max_by(F.struct("file_id", "path"), F.struct("length", -F.col("file_id")))
+    return files.filter(is_price_file("name")).groupBy("hospital_id", "snapshot").agg(largest.alias("_file")).select("hospital_id", "snapshot", "_file.*")
+
+
 def detect_format(files: DataFrame) -> DataFrame:
     """'json' when a candidate's first bytes, after ASCII white space, are '{'; else 'csv'.
 
