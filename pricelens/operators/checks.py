@@ -79,40 +79,38 @@ def _key_lines(df: DataFrame, model: str, column: str) -> DataFrame:
     return counts.agg(lines.alias("l")).select(F.explode("l").alias("l")).select("l.*")
 
 
-def quality_report(staged: DataFrame, hospitals: DataFrame, services: DataFrame, fact: DataFrame) -> DataFrame:
+def quality_report(staged: DataFrame, hospitals: DataFrame, services: DataFrame) -> DataFrame:
     """One line per declared check: failures, severity and pass / warn / fail status.
 
-    Each model is computed once: one aggregate gives both staging checks, one
-    grouping per dimension key gives its NULL and repeated-value counts, and
-    the fact gives the relationship and range checks.  The single-row results
-    are unioned, so the report never collects data.
+    Each dimension key is grouped once for its NULL and repeated values.  The
+    checks of the staging view and of the fact, which holds its rows with a
+    billing code, come from one row of counts per hospital.  So the charges
+    are read three times, also when the dimensions are computed anew.
     """
-    staging_lines = staged.agg(
+    coded = F.col("billing_code").isNotNull()
+    by_hospital = staged.groupBy(F.col("hospital_id").alias("staged_id")).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("description").isNull()).alias("undescribed"),
+        F.count_if(coded).alias("coded"), F.count_if(coded & (F.col("gross_charge") < 0)).alias("negative"),
+    )
+    known = hospitals.groupBy(F.col("hospital_id").alias("known_id")).agg(F.count("*").alias("entries"))
+    both = by_hospital.join(known, F.col("staged_id").eqNullSafe(F.col("known_id")), "full")
+    staged_id, known_id, entries = F.col("staged_id"), F.col("known_id"), F.col("entries")
+
+    def total(count: str, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(count if where is None else F.when(where, F.col(count))), F.lit(0))
+
+    lines = both.agg(
         F.array(
-            _line("not_null:stg_standard_charges.hospital_id", "error", F.count_if(F.col("hospital_id").isNull())),
-            _line("not_null:stg_standard_charges.description", "error", F.count_if(F.col("description").isNull())),
+            _line("not_null:stg_standard_charges.hospital_id", "error", total("rows", staged_id.isNull())),
+            _line("not_null:stg_standard_charges.description", "error", total("undescribed")),
+            _line("not_null:dim_hospital.hospital_id", "error", total("entries", known_id.isNull())),
+            _line("unique:dim_hospital.hospital_id", "error", F.count_if(known_id.isNotNull() & (entries > 1))),
+            _line("relationships:fct_standard_charges.hospital_id", "error", total("coded", staged_id.isNotNull() & entries.isNull())),
+            _line("accepted_range:fct_standard_charges.gross_charge", "warn", total("negative")),
         ).alias("l")
     ).select(F.explode("l").alias("l")).select("l.*")
-    relation = check_relationship(fact, hospitals).agg(
-        _line("relationships:fct_standard_charges.hospital_id", "error", F.coalesce(F.sum("failures"), F.lit(0))).alias("l")
-    ).select("l.*")
-    ranged = check_range(fact).agg(
-        _line("accepted_range:fct_standard_charges.gross_charge", "warn", F.count(F.lit(1))).alias("l")
-    ).select("l.*")
-    lines = reduce(
-        DataFrame.unionByName,
-        [
-            staging_lines,
-            _key_lines(hospitals, "dim_hospital", "hospital_id"),
-            _key_lines(services, "dim_service", "service_key"),
-            relation,
-            ranged,
-        ],
-    )
-    status = (
-        F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
-    )
-    return lines.select("test", "severity", "failures", status.alias("status"))
+    status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
+    return lines.unionByName(_key_lines(services, "dim_service", "service_key")).select("test", "severity", "failures", status.alias("status"))
 
 
 def service_description_ties(pair_counts: DataFrame) -> DataFrame:

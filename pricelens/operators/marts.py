@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import round_half_away
-from pricelens.operators.aggregates import exact_median
+from pricelens.operators.aggregates import middle, ranked
 from pricelens.schema import BILLING_CODE_TYPES
 
 PRICE_KEYS = ["service_key", "hospital_id"]
@@ -35,19 +35,24 @@ def service_hospital_prices(fact: DataFrame) -> DataFrame:
 
     Settings and descriptions under one code are pooled.  n_payers counts
     distinct payer names, payers without a dollar rate included.
+
+    The charges are read once and counted per payer and rate before they
+    shuffle.  All figures then come from those counts, which already lie
+    together by service and hospital.
     """
-    ranges = fact.groupBy(*PRICE_KEYS).agg(
+    rates = fact.groupBy(*PRICE_KEYS, "payer_name", "negotiated_dollar").agg(
+        F.count("negotiated_dollar").alias("_n"),
         F.max("gross_charge").alias("gross_charge"),
         F.max("discounted_cash").alias("cash_price"),
+    )
+    return ranked(rates, PRICE_KEYS, "negotiated_dollar").groupBy(*PRICE_KEYS).agg(
+        F.max("gross_charge").alias("gross_charge"),
+        F.max("cash_price").alias("cash_price"),
         F.min("negotiated_dollar").alias("min_negotiated"),
         F.max("negotiated_dollar").alias("max_negotiated"),
+        middle("negotiated_dollar").alias("median_negotiated"),
         F.count_distinct("payer_name").alias("n_payers"),
     )
-    medians = exact_median(fact, PRICE_KEYS, "negotiated_dollar", "median_negotiated")
-    return ranges.join(medians, PRICE_KEYS, "left").select(
-        *PRICE_KEYS, "gross_charge", "cash_price", "min_negotiated", "max_negotiated",
-        "median_negotiated", F.col("n_payers").cast("bigint").alias("n_payers"),
-    )
 
 
 def approx_service_hospital_prices(fact: DataFrame, relative_error: float = 0.001) -> DataFrame:

@@ -115,13 +115,3 @@ def fact_charges(staged: DataFrame) -> DataFrame:
         service_key().alias("service_key"),
         *FACT_COLUMNS[2:],
     )
-
-
-def fact_charges_by_join(staged: DataFrame, services: DataFrame) -> DataFrame:
-    """fact_charges written as the inner join to dim_service; same rows."""
-    return (
-        staged.filter(F.col("billing_code").isNotNull())
-        .join(services.select("billing_code", "billing_code_type", "service_key"),
-              ["billing_code", "billing_code_type"], "inner")
-        .select(*FACT_COLUMNS)
-    )

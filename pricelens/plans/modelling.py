@@ -50,7 +50,7 @@ def build_marts_to(spark: SparkSession, charges: DataFrame, out: str, fail_on_er
     comparison = spark.read.parquet(f"{out}/mart_cash_price_comparison")
     marts.price_variation(comparison).write.mode("overwrite").parquet(f"{out}/mart_price_variation")
     marts.cash_vs_negotiated(comparison).write.mode("overwrite").parquet(f"{out}/mart_cash_vs_negotiated")
-    checks.quality_report(star.staged, star.hospitals, star.services, star.fact).write.mode("overwrite").parquet(
+    checks.quality_report(star.staged, star.hospitals, star.services).write.mode("overwrite").parquet(
         f"{out}/quality_report"
     )
     tables = MartTables(

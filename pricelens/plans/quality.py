@@ -56,7 +56,7 @@ def check_range(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One status line for each of the eight declared data checks."""
     s = star(spark, root)
-    return checks.quality_report(s.staged, s.hospitals, s.services, s.fact)
+    return checks.quality_report(s.staged, s.hospitals, s.services)
 
 
 def service_description_ties(spark: SparkSession, root: str) -> DataFrame:

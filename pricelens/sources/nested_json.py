@@ -8,6 +8,8 @@ parse; one cut-off item makes the whole file unreadable.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,18 @@ ITEM_COLUMNS = ["file_id", "item_no", "hospital_id"] + CANONICAL_COLUMNS[1:]
 _LEADING_NOISE = r"^[\uFEFF\t\n\r ]+"
 
 
+#: Put after a document, so that anything between the two shows.
+_END = "end of document 6f1d0c52"
+
+
 def parse_document(text: Column | str) -> Column:
     """JSON text to a variant, NULL when it is not exactly one document.
 
-    The parser stops at the end of the first value.  Inside brackets, text
-    after a document makes the list invalid or gives it a second element.
+    The parser stops at the end of the first value.  So the document is read
+    as the first of a list whose second element has to be a known mark.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _LEADING_NOISE, ""), F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _LEADING_NOISE, ""), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def keep_last_of_repeated_keys(table: DataFrame) -> None:
@@ -37,6 +43,12 @@ def keep_last_of_repeated_keys(table: DataFrame) -> None:
     table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def numbers_as_text(document: Column | str, names: Iterable[str]) -> Column:
+    """A JSON document without leading noise, the numbers of the named members quoted, so that they stay as written."""
+    number = rf'("(?:{"|".join(names)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+    return F.regexp_replace(F.regexp_replace(document, _LEADING_NOISE, ""), number, r'$1"$2"')
+
+
 def text_field(v: Column, path: str) -> Column:
     """A field as cleaned text; numbers and booleans as their JSON text."""
     return clean_text(F.try_variant_get(v, path, "string"))
@@ -49,10 +61,10 @@ def price_field(v: Column, path: str) -> Column:
 def file_metadata(roots: DataFrame) -> DataFrame:
     """Hospital name, update date and version from each file's root object.
 
-    They are read from the text itself, so that a version 3.0 stays `3.0`.
+    They are read from the text itself, so that a version 3.10 stays `3.10`.
     """
     keep_last_of_repeated_keys(roots)
-    document = F.when(parse_document("root").isNotNull(), F.regexp_replace("root", _LEADING_NOISE, ""))
+    document = F.when(parse_document("root").isNotNull(), numbers_as_text("root", METADATA_LABELS))
     fields = F.from_json(document, ", ".join(f"{label} string" for label in METADATA_LABELS))
     return roots.select("file_id", F.lit("json").alias("format"), fields.alias("_root")).select(
         "file_id", "format", *[clean_text(F.col(f"_root.{label}")).alias(label) for label in METADATA_LABELS]
@@ -61,7 +73,7 @@ def file_metadata(roots: DataFrame) -> DataFrame:
 
 def parsed_items(items: DataFrame) -> DataFrame:
     keep_last_of_repeated_keys(items)
-    return items.select("file_id", "item_no", parse_document("item").alias("v"))
+    return items.select("file_id", "item_no", "item", parse_document("item").alias("v"))
 
 
 def readable_roots(roots: DataFrame) -> DataFrame:
@@ -94,23 +106,31 @@ def code_rank(code_type: Column, priority: dict[str, int] | None = CODE_TYPE_RAN
     return rank
 
 
-def ranked_codes(v: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> Column:
-    """The item's code entries sorted by type rank, file order kept within a rank."""
+def code_entries(v: Column, item: Column) -> Column:
+    """The item's code entries as code and type texts; numbers as they are written, so 470.0 stays `470.0`."""
     entries = F.coalesce(F.try_variant_get(v, "$.code_information", "array<variant>"), F.array())
+    plain = F.transform(entries, lambda e: F.named_struct(
+        F.lit("code"), F.try_variant_get(e, "$.code", "string"), F.lit("type"), F.try_variant_get(e, "$.type", "string")
+    ))
+    # The parsed value has lost how a fraction was written, so such items are read again from their text.
+    fraction = F.exists(entries, lambda e: F.schema_of_variant(F.try_variant_get(e, "$.code", "variant")).rlike("DECIMAL|DOUBLE"))
+    written_so = F.from_json(numbers_as_text(item, ("code", "type")), "code_information array<struct<code string, type string>>")["code_information"]
+    return F.when(fraction, F.coalesce(written_so, plain)).otherwise(plain)
+
+
+def ranked_codes(v: Column, item: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> Column:
+    """The item's code entries sorted by type rank, file order kept within a rank."""
     keyed = F.transform(
-        entries,
+        code_entries(v, item),
         lambda e, i: F.named_struct(
-            F.lit("rank"), code_rank(F.try_variant_get(e, "$.type", "string"), priority),
-            F.lit("pos"), i,
-            F.lit("code"), F.try_variant_get(e, "$.code", "string"),
-            F.lit("type"), F.try_variant_get(e, "$.type", "string"),
+            F.lit("rank"), code_rank(e["type"], priority), F.lit("pos"), i, F.lit("code"), e["code"], F.lit("type"), e["type"]
         ),
     )
     return F.array_sort(keyed)
 
 
-def code_columns(v: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> list[Column]:
-    codes = ranked_codes(v, priority)
+def code_columns(v: Column, item: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> list[Column]:
+    codes = ranked_codes(v, item, priority)
     first, second = F.get(codes, 0), F.get(codes, 1)
     return [
         clean_text(first["code"]).alias("code_1"),
@@ -130,7 +150,7 @@ def rank_codes(items: DataFrame, priority: dict[str, int] | None = CODE_TYPE_RAN
     return (
         parsed_items(items)
         .filter(F.col("v").isNotNull())
-        .select("file_id", "item_no", *code_columns(F.col("v"), priority))
+        .select("file_id", "item_no", *code_columns(F.col("v"), F.col("item"), priority))
     )
 
 
@@ -156,7 +176,7 @@ def read_nested_json(
     parsed = parsed_items(items).join(per_file.join(bad, "file_id", "left_anti"), "file_id", "inner")
     charges = parsed.select(
         "*",
-        *code_columns(F.col("v"), priority),
+        *code_columns(F.col("v"), F.col("item"), priority),
         F.explode(F.try_variant_get(F.col("v"), "$.standard_charges", "array<variant>")).alias("charge"),
     )
     payers = charges.select(

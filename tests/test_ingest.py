@@ -201,17 +201,15 @@ def test_landing_inflates_and_extracts(spark, tmp_path):
         ],
         "payload_id bigint, hospital_id string, url string, fetched_on string, content binary",
     )
-    unpacked = landing.unpacked_payloads(payloads)
-    landed = {r.payload_id: r for r in landing.landed_files(unpacked).collect()}
-    assert sorted(landed) == [1, 2, 3]
-    assert (landed[1].name, bytes(landed[1].content)) == ("a.csv", b"csv-bytes")
-    assert (landed[2].name, bytes(landed[2].content), landed[2].path) == ("a.CSV", b"A", "raw/h2/2026-01-02/a.CSV")
-    assert landed[3].name == "h3_standardcharges"
-    failed = {r.payload_id: r.reason for r in landing.failed_files(unpacked).collect()}
-    assert failed == {4: "no_price_file_in_zip", 5: "bad_gzip"}
     root = str(tmp_path / "raw")
-    landing.write_landed_files(landing.landed_files(unpacked), root)
+    results = {r.payload_id: r for r in landing.write_landed_files(payloads, root).collect()}
+    assert {k: r.reason for k, r in results.items()} == {1: None, 2: None, 3: None, 4: "no_price_file_in_zip", 5: "bad_gzip"}
+    assert (results[1].name, results[1].length, results[2].path) == ("a.csv", 9, "raw/h2/2026-01-02/a.CSV")
+    assert results[3].name == "h3_standardcharges"
     assert (tmp_path / "raw" / "h2" / "2026-01-02" / "a.CSV").read_bytes() == b"A"
+    assert {p.name for p in (tmp_path / "raw").rglob("*") if p.is_file()} == {"a.csv", "a.CSV", "h3_standardcharges"}
+    contents = {r.payload_id: r.content and bytes(r.content) for r in landing.landed_contents(payloads).collect()}
+    assert contents == {1: b"csv-bytes", 2: b"A", 3: b"plain", 4: None, 5: None}
 
 
 def test_codes_in_file_order_when_no_priority(spark):

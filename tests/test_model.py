@@ -85,7 +85,7 @@ def test_two_names_for_one_hospital_fan_out_and_fail_uniqueness(spark):
     assert s.comparison.count() == 2
     unique = checks.check_unique(s.hospitals, s.services).collect()
     assert [(u.model, u.value, u.occurrences) for u in unique] == [("dim_hospital", "h1", 2)]
-    report = {r.test: r.status for r in checks.quality_report(s.staged, s.hospitals, s.services, s.fact).collect()}
+    report = {r.test: r.status for r in checks.quality_report(s.staged, s.hospitals, s.services).collect()}
     assert report["unique:dim_hospital.hospital_id"] == "fail"
     assert report["accepted_range:fct_standard_charges.gross_charge"] == "pass"
 
@@ -93,7 +93,7 @@ def test_two_names_for_one_hospital_fan_out_and_fail_uniqueness(spark):
 def test_negative_gross_only_warns(spark):
     rows = [row(gross=-1.0)]
     s = StarSchema(charges(spark, rows))
-    report = {r.test: r.status for r in checks.quality_report(s.staged, s.hospitals, s.services, s.fact).collect()}
+    report = {r.test: r.status for r in checks.quality_report(s.staged, s.hospitals, s.services).collect()}
     assert report["accepted_range:fct_standard_charges.gross_charge"] == "warn"
 
 
@@ -115,11 +115,61 @@ def test_summary_spread_infinite_nan_and_ranks(spark):
     assert featured[0].service_key in {"70551-CPT", "1-CPT"}
 
 
-def test_fact_fast_path_equals_the_join(spark, sf001):
-    staged = modelled.star(spark, sf001).staged
-    fast = model.fact_charges(staged)
-    joined = model.fact_charges_by_join(staged, model.dim_service(staged))
-    assert fast.exceptAll(joined).count() == 0 and joined.exceptAll(fast).count() == 0
+def test_fact_holds_the_rows_with_a_billing_code(spark):
+    rows = [row(cash=5.0, neg=3.0), row(code="9", ctype="RC"), row(code="9", ctype="RC", code_2="7", code_2_type="DRG", payer=None)]
+    fact = StarSchema(charges(spark, rows)).fact.select("hospital_id", "service_key", "payer_name", "discounted_cash", "negotiated_dollar")
+    assert_same_rows(fact, [("h1", "70551-CPT", "Payer A", 5.0, 3.0), ("h1", "7-DRG", None, None, None)])
+
+
+def test_cash_wins_and_top_lists(spark):
+    rows = [row(code=code, h=h, cash=cash, neg=neg) for code, h, cash, neg in
+            [("1", "h1", 10.0, 50.0), ("1", "h2", 30.0, 20.0), ("2", "h1", 5.0, 95.0), ("2", "h2", 5.0, 5.0), ("3", "h1", None, 5.0), ("4", "h1", 1.0, None)]]
+    s = StarSchema(charges(spark, rows))
+    assert tuple(insights.cash_win_counts(s.cash_vs_negotiated).first()) == (2, 4)
+    savings = [(r.service_key, r.cash_minus_median_negotiated) for r in insights.top_cash_savings(s.cash_vs_negotiated, 1).collect()]
+    assert savings == [("2-CPT", -90.0)]
+    assert [(r.service_key, r.spread_ratio) for r in insights.top_variation(s.variation, 1).collect()] == [("1-CPT", 3.0)]
+
+
+def test_search_finds_descriptions_in_any_case_and_codes(spark):
+    rows = [row(code=code, h=h, desc=desc, cash=cash) for code, desc in [("11", "MRI Knee"), ("22", "x-ray"), ("K3", "scan")] for h, cash in [("h1", 2.0), ("h2", 8.0)]]
+    s = StarSchema(charges(spark, rows))
+    for text, keys in {" knee ": ["11-CPT"], "2": ["22-CPT"], "k3": [], "a": ["22-CPT", "K3-CPT"]}.items():
+        assert [r.service_key for r in insights.search_services(s.summary, text).orderBy("service_key").collect()] == keys
+    cards = insights.service_comparison_cards(s.summary, s.ranks, "KNEE").collect()
+    assert sorted((r.service_key, r.hospital_id, r.cash_price, r.is_cheapest) for r in cards) == [("11-CPT", "h1", 2.0, True), ("11-CPT", "h2", 8.0, False)]
+
+
+def test_profiles_and_stale_publishers(spark):
+    rows = [row(updated="2026-04-01"), row(updated="2025-01-01"), row(h="h2", updated="2025-03-31"), row(h="h3", updated="4/1/2026"), row(h="h4", updated="2025-04-01")]
+    s = StarSchema(charges(spark, rows))
+    profile = {r.hospital_id: (str(r.mrf_last_updated), r.total_rows) for r in scorecard.hospital_profile(s.hospitals, s.scorecard).collect()}
+    assert profile == {"h1": ("2026-04-01", 2), "h2": ("2025-03-31", 1), "h3": ("None", 1), "h4": ("2025-04-01", 1)}
+    assert {(r.hospital_id, r.days_behind) for r in scorecard.stale_publishers(s.hospitals).collect()} == {("h2", 366), ("h3", None)}
+
+
+def test_violations_are_counted_by_each_check_and_the_report(spark):
+    rows = [row(), row(h=None, desc=None), row(h="gone"), row(h="gone", gross=-1.0), row(h="h2", code="5", ctype="RC", gross=-1.0)]
+    s = StarSchema(charges(spark, rows))
+    hospitals = s.hospitals.where("hospital_id is null or hospital_id != 'gone'")
+    hospitals = hospitals.union(hospitals.where("hospital_id = 'h2'"))
+    services = s.services.union(s.services)
+    assert {tuple(r) for r in checks.check_not_null(s.staged, hospitals, services).collect()} == {
+        ("stg_standard_charges", "hospital_id", 1), ("stg_standard_charges", "description", 1), ("dim_hospital", "hospital_id", 1), ("dim_service", "service_key", 0),
+    }
+    assert_same_rows(checks.check_relationship(s.fact, hospitals), [("gone", 2)])
+    report = {r.test.replace("standard_charges", "x"): (r.failures, r.status) for r in checks.quality_report(s.staged, hospitals, services).collect()}
+    assert report == {
+        "not_null:stg_x.hospital_id": (1, "fail"), "not_null:stg_x.description": (1, "fail"), "not_null:dim_hospital.hospital_id": (1, "fail"),
+        "unique:dim_hospital.hospital_id": (1, "fail"), "not_null:dim_service.service_key": (0, "pass"), "unique:dim_service.service_key": (1, "fail"),
+        "relationships:fct_x.hospital_id": (2, "fail"), "accepted_range:fct_x.gross_charge": (1, "warn"),
+    }
+
+
+def test_charges_are_read_once_for_prices_and_three_times_for_the_report(spark, sf001):
+    s = modelled.star(spark, sf001)
+    for table, most in ((s.prices, 1), (quality.quality_report(spark, sf001), 3)):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("parquet") <= most
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

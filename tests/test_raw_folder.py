@@ -82,8 +82,8 @@ def test_exactly_the_valid_json_is_read(spark):
     """The texts are made up for the test."""
     from pricelens.sources.nested_json import file_metadata, readable_files
 
-    texts = ['{"version": "1", "version": "2"}', '{"version": "3"} junk', '{"version": "4"}, {}', "", '\ufeff {"version": 3.0}\n']
+    texts = ['{"version": "1", "version": "2"}', '{"version": "3"} junk', '{"version": "4"}, {}', "", '\ufeff {"version": 3.10}\n']
     roots = spark.createDataFrame(list(enumerate(texts)), "file_id long, root string")
-    assert [r.version for r in file_metadata(roots).orderBy("file_id").collect()] == ["2", None, None, None, "3.0"]
+    assert [r.version for r in file_metadata(roots).orderBy("file_id").collect()] == ["2", None, None, None, "3.10"]
     items = spark.createDataFrame([(4, "{} x")], "file_id long, item string")
     assert [r.file_id for r in readable_files(roots, items).collect()] == [0]
