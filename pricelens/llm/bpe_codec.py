@@ -140,7 +140,9 @@ def encode(text: Column, vocabulary_file: bytes) -> Column:
     """Token ids of a text column, as an array of integers.
 
     Null and blank texts give an empty array.  Texts are encoded whole.
-    Strings of special tokens inside a text become those tokens.
+    Strings of special tokens inside a text become those tokens.  Spark takes
+    the column for one that may vary, so it computes it once where several
+    others use it.
     """
 
     @F.arrow_udf("array<int>")
@@ -150,7 +152,7 @@ def encode(text: Column, vocabulary_file: bytes) -> Column:
         ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(token_ids: Column, vocabulary_file: bytes) -> Column:

@@ -34,6 +34,6 @@ def label_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col("id").alias(id_col),
         F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"),
+        (F.col("group_size").isNull() | F.col("keep_id").eqNullSafe(F.col("id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

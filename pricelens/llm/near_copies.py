@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.byte_words import STEP, find_words, in_batches, mixed
 from pricelens.llm.components import connected_components
 from pricelens.session import written
 
@@ -22,18 +23,9 @@ BANDS, PLACES = 50, 8
 #: Letters sketched at once.
 BATCH_BYTES = 4_000_000
 
-_LETTERS = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values so that every input bit matters for every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     """(row number, 64-bit hash) of each distinct shingle, sorted by both.
 
@@ -41,16 +33,9 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     A text with fewer words than a shingle has them all as its one shingle.
     """
     line = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
-    inside = ~_BLANK[line]
-    starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+    starts, _, word = find_words(line, ~_BLANK[line])
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    ends = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
-    size = ends - starts
-    letters = np.flatnonzero(inside)
-    first = np.cumsum(size) - size
-    powers = np.multiply.accumulate(np.full(size.max(), _STEP))
-    word = mixed(np.add.reduceat(_LETTERS[line[letters]] * powers[np.arange(len(letters)) - np.repeat(first, size)], first))
 
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     row = np.searchsorted(text_ends, starts, "right")
@@ -60,7 +45,7 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     shingle = word.copy()
     for k in range(1, words):
         following = np.r_[word[k:], np.zeros(min(k, len(word)), np.uint64)]
-        shingle = np.where(left > k, mixed(shingle * _STEP + following), shingle)
+        shingle = np.where(left > k, mixed(shingle * STEP + following), shingle)
     used = (left >= words) | (left == count[row])
     row, shingle = row[used], shingle[used]
     order = np.lexsort((shingle, row))
@@ -74,7 +59,7 @@ def sketches(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
     places = BANDS * PLACES
     sketch = np.full(rows * places, np.iinfo(np.uint64).max)
     for turn in range(2 * places):
-        value = mixed(shingle + np.uint64((turn + 1) * int(_STEP) % 2**64))
+        value = mixed(shingle + np.uint64((turn + 1) * int(STEP) % 2**64))
         # The second half of the turns fills one place each, whatever the hash.
         place = (value >> np.uint64(32)) * np.uint64(places) >> np.uint64(32) if turn < places else np.uint64(turn - places)
         low = (value & np.uint64(0xFFFFFFFF)) | np.uint64(turn << 32)
@@ -87,35 +72,22 @@ def sketches(row: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
     return sketch.reshape(rows, places)
 
 
-def _batches(texts: pa.Array):
-    """(first row, texts as bytes) of runs of rows with a bounded number of bytes."""
-    begin, batch, size = 0, [], 0
-    for k, value in enumerate(texts):
-        batch.append((value.as_py() or "").encode())
-        size += len(batch[-1])
-        if size >= BATCH_BYTES:
-            yield begin, batch
-            begin, batch, size = k + 1, [], 0
-    if batch:
-        yield begin, batch
-
-
 def sketch(text: Column, words: int) -> Column:
     """n (distinct shingles), x and y (a fingerprint of the set) and bands of each text."""
 
     @F.arrow_udf("struct<n:long,x:long,y:long,bands:array<long>>")
     def sketched(texts: pa.Array) -> pa.Array:
         out = []
-        for _, batch in _batches(texts):
+        for _, batch in in_batches(texts, BATCH_BYTES):
             row, shingle = shingle_sets(batch, words)
             n = np.bincount(row, minlength=len(batch))
             x, y = np.zeros((2, len(batch)), np.uint64)
             np.add.at(x, row, mixed(shingle))
-            np.add.at(y, row, mixed(shingle ^ _STEP))
+            np.add.at(y, row, mixed(shingle ^ STEP))
             bands = sketches(row, shingle, len(batch)).reshape(len(batch), BANDS, PLACES)
             key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
             for k in range(PLACES):
-                key = mixed(key * _STEP + bands[:, :, k])
+                key = mixed(key * STEP + bands[:, :, k])
             key = key.view(np.int64)
             ends = pa.array(np.arange(len(batch) + 1) * BANDS, pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(key.ravel()))
@@ -131,7 +103,7 @@ def shingles(text: Column, words: int) -> Column:
     @F.arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
         out = []
-        for _, batch in _batches(texts):
+        for _, batch in in_batches(texts, BATCH_BYTES):
             row, shingle = shingle_sets(batch, words)
             ends = np.cumsum([0, *np.bincount(row, minlength=len(batch))])
             out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle.view(np.int64))))

@@ -63,7 +63,7 @@ def find_personal_data(text: str) -> list[Span]:
     """(start, kind, end) of each value, kinds as numbered in KINDS, sorted."""
     found = [(start, 0, end) for start, end in emails(text)]
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in (part.lstrip("0") for part in match[0].split("."))):
             found.append((match.start(), 1, match.end()))
     for match in CARD.finditer(text):
         if 11 < match.end() - match.start():

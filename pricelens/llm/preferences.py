@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,28 +17,29 @@ def format_preferences(
     `turn`, `role`, `text` (by `template`) and `learned`, true where a model
     is to learn the turn: the learner's own turns outside the prompt.  Parts
     are spread over rows, so a conversation of any length fits; a part's text
-    is its rows in the order of `turn`.
+    is its rows in the order of `turn` and `nth`.
 
     The prompt is the longest run of first turns with the same role and text.
     Equal conversations are all prompt; if one is the beginning of the other,
     only the longer one has a completion.  A null role or text is rendered as
-    empty and equals only null.  If a turn occurs several times, the smallest
-    role and text count; a null turn goes first.  A pair that one table lacks
-    has no prompt.
+    empty and equals only null.  If a turn occurs several times with different
+    contents, all stay, in the order of role and text, numbered by `nth`;
+    repeated rows count once.  A null turn goes first.  A pair that one table
+    lacks has no prompt.
     """
 
     def side(table: DataFrame, name: str) -> DataFrame:
-        return table.groupBy(F.col(pair_col).alias("pair"), F.coalesce("turn", F.lit(-1)).alias("turn")).agg(
-            F.min(F.struct("role", "text")).alias(name)
-        )
+        said = table.select(F.col(pair_col).alias("pair"), F.coalesce("turn", F.lit(-1)).alias("turn"), F.struct("role", "text").alias(name)).distinct()
+        return said.withColumn("nth", F.row_number().over(Window.partitionBy("pair", "turn").orderBy(name)))
 
     left, right = side(chosen, "chosen"), side(rejected, "rejected")
-    same_turn = left.pair.eqNullSafe(right.pair) & (left.turn == right.turn)
+    same_turn = left.pair.eqNullSafe(right.pair) & (left.turn == right.turn) & (left.nth == right.nth)
     turns = left.join(right, same_turn, "full_outer").select(
-        F.coalesce(left.pair, right.pair).alias("pair"), F.coalesce(left.turn, right.turn).alias("turn"), "chosen", "rejected"
+        *(F.coalesce(left[name], right[name]).alias(name) for name in ("pair", "turn", "nth")), "chosen", "rejected"
     )
-    forks = turns.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy(F.col("pair").alias("fork_pair")).agg(F.min("turn").alias("fork"))
-    shared = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
+    place = F.struct("turn", "nth")
+    forks = turns.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy(F.col("pair").alias("fork_pair")).agg(F.min(place).alias("fork"))
+    shared = F.col("fork").isNull() | (place < F.col("fork"))
 
     def part(name: str, turn: str) -> Column:
         return F.struct(F.lit(name).alias("part"), F.col(turn).alias("said"))
@@ -46,10 +47,10 @@ def format_preferences(
     parts = F.when(shared, F.array(part("prompt", "chosen"))).otherwise(F.array(part("chosen", "chosen"), part("rejected", "rejected")))
     return (
         turns.join(forks, F.col("pair").eqNullSafe(F.col("fork_pair")), "left")
-        .select("pair", "turn", F.explode(parts).alias("p"))
+        .select("pair", "turn", "nth", F.explode(parts).alias("p"))
         .where("p.said is not null")
         .select(
-            F.col("pair").alias(pair_col), "p.part", "turn", "p.said.role",
+            F.col("pair").alias(pair_col), "p.part", "turn", "nth", "p.said.role",
             F.format_string(template, F.coalesce("p.said.role", F.lit("")), F.coalesce("p.said.text", F.lit(""))).alias("text"),
             ((F.col("p.part") != "prompt") & F.coalesce(F.col("p.said.role") == learner, F.lit(False))).alias("learned"),
         )

@@ -14,16 +14,19 @@ from __future__ import annotations
 
 import functools
 import itertools
+import pickle
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that a model learns from, at most.
+#: Labelled documents that a model learns from, unless told otherwise.
 LEARNED_DOCUMENTS = 3000
 #: Landmark words taken from toxic documents, at most, and how much alike two of them may be.
 LANDMARKS, ALIKE = 100, 0.7
@@ -233,10 +236,11 @@ def choose_landmarks(found: list[Counter[str]], clean: int, bad: int) -> tuple[s
     return tuple(taken)
 
 
-def separate(rows: np.ndarray, sides: np.ndarray, cost: float = 1.0) -> np.ndarray:
-    """Weights (the last one is the offset) of a linear machine with squared hinge loss, by Newton's method."""
+def separate(rows: np.ndarray, sides: np.ndarray, times: np.ndarray, cost: float = 1.0) -> np.ndarray:
+    """Weights (the last one is the offset) of a linear machine with squared hinge loss, by Newton's method; each row counts `times`."""
     rows = np.c_[rows, np.ones(len(rows))]
-    share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum())) * len(rows) * cost
+    of_side = np.where(sides > 0, times[sides > 0].sum(), times[sides < 0].sum())
+    share = 0.5 / np.maximum(1, of_side) * times.sum() * cost * times
     weights = np.zeros(rows.shape[1])
     for _ in range(50):
         wrong = sides * (rows @ weights) < 1
@@ -271,13 +275,19 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
         value = marks.similarity(part) ** POWER
         telling.update((part[n], value[n].copy()) for n in np.flatnonzero(value.any(1)))
     del seen, every
-    # Each document has a first row of zeros, for all its sentences without a word like a landmark.
-    found, document = [], []
+    # Sentences with the same words like a landmark are one kind; kind 0 has none, and each document starts with it.
+    kinds: dict[frozenset[str], int] = {frozenset(): 0}
+    kind, document = [], []
     for number, text in enumerate(texts):
-        own = [] if telling.keys().isdisjoint(words_of(text.lower())) else [telling.keys() & sentence for sentence in sentences_of(text)]
-        found += [np.zeros(len(chosen), np.float32), *(sum(telling[word] for word in sentence) for sentence in own if sentence)]
-        document += [number] * (1 + sum(map(bool, own)))
-    rows, document = np.array(found), np.array(document)
+        kind.append(0)
+        document.append(number)
+        if not telling.keys().isdisjoint(words_of(text.lower())):
+            for sentence in sentences_of(text):
+                if own := frozenset(telling.keys() & sentence):
+                    kind.append(kinds.setdefault(own, len(kinds)))
+                    document.append(number)
+    rows = np.array([sum((telling[word] for word in own), np.zeros(len(chosen), np.float32)) for own in kinds])
+    kind, document = np.array(kind), np.array(document)
     starts = np.flatnonzero(np.diff(document, prepend=-1))
 
     value, vectors = np.linalg.eigh(marks.similarity(list(chosen)) ** POWER)
@@ -285,13 +295,14 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
     into = vectors[:, good] / np.sqrt(value[good])
     spread = rows @ into
     # A toxic document may have harmless sentences: its worst one stands for it.
-    score = rows.sum(1)
+    score = rows.sum(1)[kind]
     for _ in range(4):
         order = np.lexsort((-score, document))
         worst = order[starts]
         hard = np.union1d(worst, np.flatnonzero((label[document] == 0) & (score > np.median(score))))
-        weights = separate(spread[hard], np.where(label[document[hard]] == 1, 1.0, -1.0))
-        score = spread @ weights[:-1] + weights[-1]
+        each, times = np.unique(kind[hard] * 2 + label[document[hard]], return_counts=True)
+        weights = separate(spread[each // 2], np.where(each % 2, 1.0, -1.0), times)
+        score = (spread @ weights[:-1] + weights[-1])[kind]
     top = np.maximum.reduceat(score, starts)
     return Model(chosen, tuple((into @ weights[:-1]).tolist()), float(weights[-1]), *_scale(top, label))
 
@@ -307,12 +318,21 @@ def _scale(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(8 / max(apart, 1e-6)), float(middle)
 
 
-def learn_from(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Learn from at most LEARNED_DOCUMENTS labelled documents, chosen by a hash of their id."""
+def learn_from(
+    documents: DataFrame, labels: DataFrame, most: int = LEARNED_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> Model:
+    """Learn from at most `most` labelled documents, chosen by a hash of their id."""
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label"))
-    chosen = chosen.orderBy(F.xxhash64(id_col, F.lit("sample")), id_col).limit(LEARNED_DOCUMENTS)
-    rows = documents.select(id_col, text_col).join(F.broadcast(chosen), id_col).orderBy(id_col).select(text_col, "_label").toPandas()
-    return learn([text or "" for text in rows[text_col]], rows["_label"].astype(int).tolist())
+    chosen = chosen.orderBy(F.xxhash64(id_col, F.lit("sample")), id_col).limit(most)
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col(id_col))
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.concat([pd.DataFrame({"id": [], "text": [], "_label": []}), *batches]).sort_values(["id", "text"])
+        yield pd.DataFrame({"model": [pickle.dumps(learn([text or "" for text in held["text"]], held["_label"].astype(int).tolist()))]})
+
+    # The sample is bounded, so one task holds it; only the model comes back.
+    models = rows.select("id", "text", "_label").repartition(1).mapInPandas(fitted, "model binary").collect()
+    return pickle.loads(models[0].model) if models else learn([], [])
 
 
 def toxicity(text: Column, model: Model) -> Column:

@@ -54,6 +54,20 @@ def test_preferences_share_one_prompt(spark):
     assert len(rows) == 9
 
 
+def test_repeated_turns_keep_every_text(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    # Turns made up for the test.
+    chosen = [(1, 0, "user", "hi"), (1, 0, "user", "hello"), (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 1, "assistant", "no")]
+    rejected = [*chosen[:3], (1, 1, "assistant", "no"), (1, 1, "assistant", "never")]
+    rows = format_preferences(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema), template="%s:%s").collect()
+    assert sorted((r.part, r.turn, r.nth, r.text) for r in rows) == [
+        ("chosen", 1, 1, "assistant:no"), ("chosen", 1, 2, "assistant:yes"), ("prompt", 0, 1, "user:hello"), ("prompt", 0, 2, "user:hi"),
+        ("rejected", 1, 1, "assistant:never"), ("rejected", 1, 2, "assistant:no"),
+    ]
+    empty = spark.createDataFrame([], schema)
+    assert format_preferences(empty, empty).collect() == []
+
+
 def test_nearest_vectors_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((3000, 24)).astype(np.float32)

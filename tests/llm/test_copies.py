@@ -67,6 +67,15 @@ def test_near_copies_match_brute_force(spark, size):
     assert got == brute_groups(texts, size, 80)
 
 
+def test_long_words_are_told_apart(spark):
+    # Words that a plain polynomial cannot tell apart, made up for the test.
+    word = "a"
+    for _ in range(12):
+        word += word.translate({97: "b", 98: "a"})
+    got = group_near_copies(table(spark, [word, word.translate({97: "b", 98: "a"})])).collect()
+    assert all(row.kept for row in got)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert group_near_copies(table(spark, [])).count() == 0
 

@@ -62,6 +62,7 @@ def test_personal_data_matches_the_plain_patterns():
 
 
 def test_long_runs_take_little_time():
+    assert personal_data.find_personal_data("0" * 5000 + "1.1.1.1")[0][1] == 1
     for text in ("1" * 200_000, "a." * 100_000, "1." * 100_000, "@" * 100_000, "+1(" * 50_000):
         personal_data.find_personal_data(text)
 

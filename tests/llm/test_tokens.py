@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricelens.llm.bpe_codec import decode, encode
-from pricelens.llm.queries import VOCABULARY, vocabulary_file
+from pricelens.llm.queries import VOCABULARY, encoded_documents, vocabulary_file
 from pricelens.llm.token_counts import count_tokens
 
 SIGNS = "abcdefghijklmnopqrstuvwxyzABC ÉßİΣσς12'́\x1c\x85　ñ漢字คำ😀<|>&\n\t.,!aaeeiitthn"
@@ -35,4 +36,11 @@ def test_tokens_are_the_library_s(encoded):
 
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "text string")
-    assert rows.select(encode(F.col("text"), vocabulary_file())).count() == 0
+    ids = encode(F.col("text"), vocabulary_file())
+    assert rows.select(ids, count_tokens(F.col("text"), vocabulary_file())).collect() == []
+    assert rows.select(decode(ids, vocabulary_file())).collect() == []
+
+
+def test_texts_are_encoded_once(spark, tiny):
+    plan = encoded_documents(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"ids\(text#\d+\)#\d+", plan))) == 1
