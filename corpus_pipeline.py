@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before left, and
 the folder of tables, and returns documents with the same columns; the last
-one returns token ids and each document's position in the mix.
+one returns token ids and each document's position in the mix.  A null text
+counts as empty, an empty table gives an empty one, and other columns of the
+documents go along, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,23 +19,36 @@ from pricelens.sources.tables import load_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model rejects."""
+    """Leave out documents that the toxicity model rejects; empty and null texts stay."""
     labels = load_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
     return docs.where(toxicity.toxicity(F.col("text"), toxicity.learn_from(docs, labels)) < 0.5)
 
 
-def _without_copies(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one document of each text."""
-    return _without_copies(docs, exact_copies.label_copies(docs))
+    """Leave one document of each text.
+
+    Documents are told by id and text, so different texts under one id stay.
+    Of rows that repeat both, one stays.
+    """
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    known = ["_id", "_text"]
+    judged = exact_copies.label_copies(docs).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"), "kept")
+    kept = judged.where("kept").groupBy(*known).agg(F.count("*").alias("_rows"))
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_text") == text)
+    once = docs.join(kept.where("_rows = 1"), same, "left_semi")
+    repeated = docs.join(kept.where("_rows > 1"), same)
+    return once.union(repeated.dropDuplicates(known).select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one document of each group of similar texts, by five-word shingles."""
-    return _without_copies(docs, near_copies.group_near_copies(docs, words=5))
+    """Leave one document of each group of similar texts, by five-word shingles.
+
+    Documents are told by a hash of id and text, so different texts under one
+    id are compared by themselves.
+    """
+    named = docs.withColumn("_own", F.xxhash64("doc_id", "text"))
+    judged = near_copies.group_near_copies(named, words=5, id_col="_own")
+    return named.join(judged.where("not kept").select("_own"), "_own", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
