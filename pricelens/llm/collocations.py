@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +38,7 @@ _BETWEEN = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
 
 
 def parse(texts: list[bytes], overlap: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """(text number, words before the overlap, words joined by blanks) of each chunk."""
+    """(text number, words before the overlap, words with a blank after each) of each chunk."""
     line = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
     inside = ~_BETWEEN[line]
     starts, ends, word = find_words(line, inside)
@@ -57,7 +58,7 @@ def parse(texts: list[bytes], overlap: int) -> tuple[np.ndarray, np.ndarray, pa.
     joined = np.where(inside, line, np.uint8(0x20))[followed]
     at = np.r_[0, np.cumsum(ends - starts + 1)]
     row = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts[begin], "right")
-    return row, end - begin, cut_out(joined, at[begin], at[last] - 1)
+    return row, end - begin, cut_out(joined, at[begin], at[last])
 
 
 def chunk_dictionary(documents: DataFrame, overlap: int, lang_col: str, text_col: str) -> DataFrame:
@@ -74,10 +75,14 @@ def chunk_dictionary(documents: DataFrame, overlap: int, lang_col: str, text_col
 
 
 def _phrase_hashes(lang: pa.Array, text: pa.Array, size: int) -> tuple[np.ndarray, ...]:
-    """Bytes, word starts and ends, text of each word, words left in it, and the hashes of phrases of size - 1 and size from each word on."""
-    line = np.frombuffer(b" ".join([*(value.as_py().encode() for value in text), b""]), np.uint8)
+    """Bytes, word starts and ends, text of each word, words left in it, and the hashes of phrases of size - 1 and size from each word on.
+
+    Each text has a blank after each word, so the array's own bytes serve as one line.
+    """
+    bounds = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1]
+    line = np.frombuffer(text.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     starts, ends, word = find_words(line, line != 0x20)
-    row = np.searchsorted(np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False) + 1), starts, "right")
+    row = np.searchsorted(bounds[1:] - bounds[0], starts, "right")
     words = np.bincount(row, minlength=len(text))
     left = np.cumsum(words)[row] - np.arange(len(word))
     names = lang.dictionary_encode()
@@ -98,7 +103,7 @@ def _frequent_bits(frequent: DataFrame, size: int) -> np.ndarray:
         first = np.flatnonzero(np.diff(row, prepend=-1))
         return pa.array((hashes[first] % np.uint64(FILTER_BITS)).astype(np.int64))
 
-    place = frequent.select(places("lang", "phrase").alias("place"))
+    place = frequent.select(places("lang", F.concat("phrase", F.lit(" "))).alias("place"))
     cells = place.groupBy(F.expr("place div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toPandas()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
@@ -132,11 +137,11 @@ def count_phrases(dictionary: DataFrame, size: int, shorter_bits: np.ndarray | N
                 frequent = (shorter_bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
                 wanted &= frequent & np.r_[frequent[1:], False]
             at = np.flatnonzero(wanted)
-            _, one, which = np.unique(phrase[at], return_index=True, return_inverse=True)
-            total = np.zeros(len(one), np.int64)
+            which, different = pd.factorize(phrase[at])
+            total, one = np.zeros((2, len(different)), np.int64)
             np.add.at(total, which, times.to_numpy()[row[at]])
-            at = at[one]
-            yield pa.record_batch([lang.take(pa.array(row[at])), cut_out(line, starts[at], ends[at + size - 1]).cast(pa.string()), pa.array(total)], ["lang", "phrase", "n"])
+            one[which] = at  # any of a phrase's places
+            yield pa.record_batch([lang.take(pa.array(row[one])), cut_out(line, starts[one], ends[one + size - 1]).cast(pa.string()), pa.array(total)], ["lang", "phrase", "n"])
 
     return dictionary.mapInArrow(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
