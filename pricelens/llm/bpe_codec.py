@@ -136,6 +136,16 @@ def decoder(raw: bytes) -> Decoder:
     return Decoder(vocabulary(raw))
 
 
+def _encoded(texts: pa.Array, vocabulary_file: bytes) -> list[bytes]:
+    find = encoder(vocabulary_file).__getitem__
+    return [b"".join(map(find, chunks(value.as_py() or ""))) for value in texts]
+
+
+def _lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def encode(text: Column, vocabulary_file: bytes) -> Column:
     """Token ids of a text column, as an array of integers.
 
@@ -147,10 +157,7 @@ def encode(text: Column, vocabulary_file: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        find = encoder(vocabulary_file).__getitem__
-        rows = [b"".join(map(find, chunks(value.as_py() or ""))) for value in texts]
-        ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        return _lists(_encoded(texts, vocabulary_file))
 
     return ids.asNondeterministic()(text)
 
@@ -164,3 +171,15 @@ def decode(token_ids: Column, vocabulary_file: bytes) -> Column:
         return pa.array([table.text(row.values.to_numpy(zero_copy_only=False)) if row.is_valid and len(row) else "" for row in lists], pa.string())
 
     return texts(token_ids)
+
+
+def round_trip(text: Column, vocabulary_file: bytes) -> Column:
+    """(ids, decoded) of each text in one step, as `encode` and `decode` give them."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        rows, table = _encoded(texts, vocabulary_file), decoder(vocabulary_file)
+        decoded = [table.text(np.frombuffer(row, np.int32)) if row else "" for row in rows]
+        return pa.StructArray.from_arrays([_lists(rows), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)

@@ -85,9 +85,8 @@ def exact_copy_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    file = vocabulary_file()
-    ids = load_table(spark, folder, "documents").select("doc_id", bpe_codec.encode(F.col("text"), file).alias("ids"))
-    return ids.select("doc_id", "ids", bpe_codec.decode(F.col("ids"), file).alias("decoded")).select(
+    both = load_table(spark, folder, "documents").select("doc_id", bpe_codec.round_trip(F.col("text"), vocabulary_file()).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

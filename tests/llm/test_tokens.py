@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelens.llm.bpe_codec import decode, encode
+from pricelens.llm.bpe_codec import decode, encode, round_trip
 from pricelens.llm.queries import VOCABULARY, encoded_documents, vocabulary_file
 from pricelens.llm.token_counts import count_tokens
 
@@ -23,14 +23,14 @@ def encoded(spark):
     file = vocabulary_file()
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = rows.select("doc_id", "text", encode(F.col("text"), file).alias("ids"), count_tokens(F.col("text"), file).alias("n"))
-    return rows.withColumn("decoded", decode(F.col("ids"), file)).collect()
+    return rows.withColumns({"decoded": decode(F.col("ids"), file), "both": round_trip(F.col("text"), file)}).collect()
 
 
 def test_tokens_are_the_library_s(encoded):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     for row in encoded:
         want = library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.ids == want and row.n == len(want)
+        assert row.ids == row.both.ids == want and row.n == len(want) and row.both.decoded == row.decoded
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
@@ -43,4 +43,4 @@ def test_empty_table(spark):
 
 def test_texts_are_encoded_once(spark, tiny):
     plan = encoded_documents(spark, tiny)._jdf.queryExecution().executedPlan().toString()
-    assert len(set(re.findall(r"ids\(text#\d+\)#\d+", plan))) == 1
+    assert len(set(re.findall(r"both\(text#\d+\)#\d+", plan))) == 1
