@@ -50,7 +50,3 @@ def cash_win_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Top lists are exact up to ties at the cut; the keys break ties as the jobs do.
-
-
-# Search statements; __NEEDLE__ stands for the trimmed, lower-cased search text.
-

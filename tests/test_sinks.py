@@ -81,7 +81,9 @@ def test_full_refresh_is_repeatable(spark, sf001, tmp_path):
     again = refresh_staging_to(spark, sources, out).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
     assert len(first) == staged_rows(sources).count()
-    assert spark.read.parquet(str(tmp_path / "rep" / "hospitals_without_files")).count() >= 0
+    missing = {r.hospital_id for r in spark.read.parquet(str(tmp_path / "rep" / "hospitals_without_files")).collect()}
+    registered = {r.hospital_id for r in sources.registry.collect()}
+    assert missing == registered - {r.hospital_id for r in sources.chosen().collect()}
 
 
 def test_scorecard_csv_is_one_sorted_file_with_header(spark, sf001, tmp_path):
