@@ -47,6 +47,3 @@ def top_cash_savings(spark: SparkSession, root: str) -> DataFrame:
 def cash_win_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many service and hospital pairs favour cash, out of how many."""
     return insights.cash_win_counts(star(spark, root).cash_vs_negotiated)
-
-
-# Top lists are exact up to ties at the cut; the keys break ties as the jobs do.
