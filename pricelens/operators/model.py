@@ -115,3 +115,9 @@ def fact_charges(staged: DataFrame) -> DataFrame:
         service_key().alias("service_key"),
         *FACT_COLUMNS[2:],
     )
+
+
+def coded_charges(charges: DataFrame, code_types: Sequence[str] = BILLING_CODE_TYPES) -> DataFrame:
+    """Staged charges that carry a billing code, with all their columns and their service key."""
+    coded = charges.withColumns({"billing_code": billing_code(code_types), "billing_code_type": billing_code_type(code_types)})
+    return coded.filter(F.col("billing_code").isNotNull()).withColumn("service_key", service_key())

@@ -45,6 +45,10 @@ class StarSchema:
     def fact(self) -> DataFrame:
         return model.fact_charges(self.staged)
 
+    @cached_property
+    def coded(self) -> DataFrame:
+        return model.coded_charges(self.charges, self.code_types)
+
     @cached_property
     def prices(self) -> DataFrame:
         return marts.service_hospital_prices(self.fact)

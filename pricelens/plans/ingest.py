@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import compliance, history, ingest
+from pricelens.operators import compliance, drugs, history, ingest
 from pricelens.operators.ingest import RawSources
 from pricelens.schema import CANONICAL_COLUMNS
 from pricelens.session import written
@@ -139,6 +139,13 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.price_changes(raw_sources(spark, root))
 
 
+def drug_unit_prices(spark: SparkSession, root: str) -> DataFrame:
+    """What one unit of each drug costs at each hospital, and where it is cheapest."""
+    sources = raw_sources(spark, root)
+    unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
+    return drugs.drug_unit_prices(drugs.drug_charges(sources, unreadable))
+
+
 def staged_rows(
     sources: RawSources, hospital: str | None = None, unreadable: DataFrame | None = None
 ) -> DataFrame:

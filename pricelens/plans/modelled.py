@@ -6,9 +6,11 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import marts
+from pricelens.operators import marts, plans
 from pricelens.operators.star import StarSchema
 from pricelens.sources.tables import Tables
 
@@ -89,3 +91,13 @@ def rate_outliers(spark: SparkSession, root: str) -> DataFrame:
     return outliers(star(spark, root).fact)
 
 
+
+
+def plan_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """What each hospital charges for a service under each insurance plan, and whether cash is cheaper."""
+    return plans.plan_price_comparison(star(spark, root).coded)
+
+
+def care_plan_quotes(spark: SparkSession, root: str, services: Iterable[str]) -> DataFrame:
+    """Total price of the listed services at every hospital that offers all of them, in cash and per plan."""
+    return plans.care_plan_quotes(star(spark, root).coded, services)

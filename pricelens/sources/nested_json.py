@@ -8,7 +8,7 @@ parse; one cut-off item makes the whole file unreadable.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +161,7 @@ def read_nested_json(
     only: DataFrame | None = None,
     priority: dict[str, int] | None = CODE_TYPE_RANK,
     unreadable: DataFrame | None = None,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Items x charges x payers of readable JSON files as canonical rows.
 
@@ -168,6 +169,7 @@ def read_nested_json(
     item without charges gives none.  `only` limits the read to those
     file_ids before any parsing.  `unreadable`, when given, names the files
     to leave out; otherwise every item is parsed once more to find them.
+    `also` names further columns, made from the item's variant `v` or its text `item`.
     """
     roots, items = restrict(roots, only), restrict(items, only)
     described = file_metadata(readable_roots(roots)).drop("format")
@@ -210,4 +212,5 @@ def read_nested_json(
         "min_charge": price_field(charge, "$.minimum").alias("min_charge"),
         "max_charge": price_field(charge, "$.maximum").alias("max_charge"),
     }
-    return payers.select("file_id", "item_no", *[derived[c] for c in ITEM_COLUMNS[2:]])
+    more = [column.alias(name) for name, column in (also or {}).items()]
+    return payers.select("file_id", "item_no", *[derived[c] for c in ITEM_COLUMNS[2:]], *more)

@@ -9,6 +9,8 @@ the charge records stream past a small per-file table of positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,9 +103,9 @@ def header_position(header: str) -> Column:
     return F.when(from_end > 0, (F.size(names) - from_end).cast("int"))
 
 
-def bound_files(records: DataFrame) -> DataFrame:
+def bound_files(records: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     """One row per file with three records: metadata and every header position."""
-    wanted = {**CSV_TEXT_HEADERS, **CSV_PRICE_HEADERS}
+    wanted = [*CSV_TEXT_HEADERS, *CSV_PRICE_HEADERS, *also]
     pre = preambles(records).filter(F.col("r3").isNotNull())
     named = pre.withColumn("_names", F.transform(F.col("r3"), normalise_header))
     return named.select(
@@ -158,18 +160,25 @@ def clean_text_cells(records: DataFrame) -> DataFrame:
     return cleaned_cells(records, CSV_TEXT_HEADERS, clean_text, "value")
 
 
-def read_tall_csv(records: DataFrame, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def read_tall_csv(
+    records: DataFrame,
+    files: DataFrame,
+    only: DataFrame | None = None,
+    also: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """Charge records of tall-CSV files as canonical rows.
 
     `files` is the raw folder listing (for each file's hospital folder);
     `only`, when given, limits the read to those file_ids before any work.
+    `also` names further headers to read, each with its cleaner.
     Short records and unbound headers give NULL; extra cells are ignored.
     The per-file table has a few hundred bytes per file and is written first.
     Spark broadcasts it if its size allows, so that records never shuffle and
     a file holding a third of all rows costs nothing extra; otherwise adaptive
     execution splits that file.
     """
-    bound = bound_files(restrict(records, only)).join(files.select("file_id", "hospital_id"), "file_id", "left")
+    also = also or {}
+    bound = bound_files(restrict(records, only), also).join(files.select("file_id", "hospital_id"), "file_id", "left")
     rows = data_records(records).join(written(bound, "csv-bindings"), "file_id", "inner")
     text = {column: clean_text(cell(header)).alias(column) for header, column in CSV_TEXT_HEADERS.items()}
     prices = {column: clean_price(cell(header)).alias(column) for header, column in CSV_PRICE_HEADERS.items()}
@@ -181,7 +190,8 @@ def read_tall_csv(records: DataFrame, files: DataFrame, only: DataFrame | None =
         **text,
         **prices,
     }
-    return rows.select("file_id", "record_no", *[derived[c] for c in RECORD_COLUMNS[2:]])
+    more = [cleaner(cell(header)).alias(header) for header, cleaner in also.items()]
+    return rows.select("file_id", "record_no", *[derived[c] for c in RECORD_COLUMNS[2:]], *more)
 
 
 def record_counts(records: DataFrame) -> DataFrame:

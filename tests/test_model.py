@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pricelens.operators import checks, insights, marts, model, scorecard
+from pricelens.operators.plans import care_plan_quotes, plan_price_comparison
 from pricelens.operators.star import StarSchema
 from pricelens.plans import ingest, modelled, quality, site
 from pricelens.schema import CANONICAL_SCHEMA
@@ -310,3 +311,30 @@ def test_rate_outliers_on_small_rows(spark):
     rows = [row(neg=v, payer=p) for v, p in ((10.0, "A"), (10.0, "B"), (10.0, "C"), (40.0, "D"), (3.0, "E"))]
     got = sorted((r.payer_name, r.ratio_to_median) for r in rate_outliers(StarSchema(charges(spark, rows)).fact).collect())
     assert got == [("D", 4.0), ("E", 0.3)]
+
+
+def test_plan_prices_rank_hospitals_and_compare_with_cash(spark):
+    rows = [
+        row(neg=10.0, plan_name="HMO"), row(neg=20.0, plan_name="HMO", setting="inpatient"),
+        row(neg=None, gross=200.0, negotiated_percentage=50.0, plan_name="HMO"),
+        row(payer=None, cash=15.0), row(h="h2", neg=20.0, plan_name="HMO"), row(h="h3", neg=30.0, plan_name="HMO", cash=30.0),
+        row(h="h3", neg=1.0), row(h="h3", neg=3.0), row(h="h3", neg=None, gross=None, negotiated_percentage=5.0, plan_name="PPO"),
+        row(h="h4", neg=1.0, ctype="LOCAL", plan_name="HMO"),
+    ]
+    got = plan_price_comparison(StarSchema(charges(spark, rows)).coded).drop("service_key", "payer_name").collect()
+    assert {tuple(r) for r in got} == {
+        ("HMO", "h1", 20.0, 15.0, True, 1), ("HMO", "h2", 20.0, None, None, 1), ("HMO", "h3", 30.0, 30.0, False, 3),
+        (None, "h3", 2.0, 30.0, False, 1),
+    }
+    assert len(got) == 4
+
+
+def test_care_plans_are_quoted_only_where_every_service_has_a_price(spark):
+    rows = [
+        row(code="1", cash=0.0, neg=5.0), row(code="2", cash=7.0, neg=6.0), row(code="3", cash=100.0, neg=100.0),
+        row(code="1", neg=4.0, plan_name="HMO"), row(h="h2", code="1", cash=1.0, payer=None), row(h="h2", code="2", neg=2.0),
+    ]
+    coded = StarSchema(charges(spark, rows)).coded
+    got = care_plan_quotes(coded, ["2-CPT", "1-CPT", "2-CPT"]).collect()
+    assert {tuple(r) for r in got} == {("h1", None, None, 7.0), ("h1", "Payer A", None, 11.0)} and len(got) == 2
+    assert care_plan_quotes(coded, ["1-CPT", "unknown"]).isEmpty() and care_plan_quotes(coded, []).isEmpty()

@@ -11,10 +11,11 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import compliance, history, ingest, matching
+from pricelens.operators import compliance, drugs, history, ingest, matching
 from pricelens.operators.ingest import RawSources
 from pricelens.plans import ingest as ingest_jobs
-from pricelens.plans.refresh import with_downloads
+from pricelens.plans.refresh import RefreshOutputs, guarded_refresh_to, with_downloads
+from pricelens.schema import CANONICAL_COLUMNS
 
 HEADERS = ["description", "code|1", "code|1|type", "standard_charge|gross", "standard_charge|discounted_cash", "payer_name", "standard_charge|negotiated_dollar"]
 
@@ -162,3 +163,62 @@ def test_numbers_in_codes_stay_as_written(spark):
     assert {tuple(row)[1:] for row in rank_codes(items).collect()} == {
         (0, "0.50", "cpt", "470.0", "RC"), (1, "470", "1", None, None), (4, "0.10", None, "x", None),
     }
+
+
+def test_drugs_are_priced_by_the_unit(spark):
+    headers = ["description", "code|1", "code|1|type", "code|2", "code|2|type", "drug_unit_of_measurement", "Drug_Type_Of_Measurement ", "standard_charge|discounted_cash", "standard_charge|negotiated_dollar"]
+    cells = [
+        ["saline", "00-1", "ndc", "J1", "HCPCS", "10", "ml", "50", "20"],
+        ["saline", "00-1", "NDC", "00-1", "NDC", "5", "ML", "10", "20"],
+        ["saline", "00-1", "NDC", "", "", "0", "ML", "1", "1"],
+        ["saline", "00-1", "NDC", "", "", "2", "N/A", "1", "1"],
+        ["", "00-1", "NDC", "", "", "1", "ML", "99", ""],
+    ]
+    drug = {
+        "description": "saline", "drug_information": {"unit": "2", "type": "ML"},
+        "code_information": [{"code": "1", "type": "CPT"}, {"code": "J1", "type": "HCPCS"}, {"code": "00-1", "type": "NDC"}, {"code": "00-2", "type": " ndc"}, {"code": None, "type": "NDC"}],
+        "standard_charges": [{"discounted_cash": 10, "payers_information": [{"payer_name": "P", "standard_charge_dollar": 8}]}],
+    }
+    unpriced = {**drug, "code_information": [{"code": "00-3", "type": "NDC"}], "standard_charges": [{"gross_charge": 4}]}
+    files = [
+        ("h1", "2026-01-01", "a.csv", 9, [["hospital_name"], ["Made up"], headers, *cells]),
+        ("h2", "2026-01-01", "b.json", 9, [drug, unpriced]),
+        ("h3", "2026-01-01", "c.json", 9, [drug, '{"cut off']),
+    ]
+    held = sources(spark, ["h1", "h2", "h3"], files)
+    got = drugs.drug_unit_prices(drugs.drug_charges(held, ingest.unreadable_files(held))).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("00-1", "ML", "h1", 5.0, 3.0, True), ("00-1", "ML", "h2", 5.0, 4.0, True),
+        ("00-2", "ML", "h2", 5.0, 4.0, True), ("00-3", "ML", "h2", None, None, False),
+    ]
+
+
+def test_a_bad_or_short_file_never_replaces_staged_rows(spark, tmp_path):
+    def rows(name, count):
+        return [(name, str(k), "", "1", "", "") for k in range(count)]
+
+    def refresh(files, earlier, share):
+        held = sources(spark, ["good", "short", "broken", "missing", "empty", "new"], files)
+        staged = guarded_refresh_to(spark, held, earlier, out, f"{tmp_path}/marts", min_share=share)
+        counts = {(r.hospital_id, r.description): r["count"] for r in staged.groupBy("hospital_id", "description").count().collect()}
+        return staged, counts, {r.hospital_id: r.kept_because for r in spark.read.parquet(f"{out.reports}/kept_hospitals").collect()}
+
+    out = RefreshOutputs(*(f"{tmp_path}/{name}" for name in ("staging", "scorecard", "reports")))
+    everyone = ["good", "short", "broken", "missing", "empty", "unregistered"]
+    before = [(h, "old", str(k)) for h in everyone for k in range(4)]
+    old = spark.createDataFrame(before, "hospital_id string, description string, code_1 string")
+    typed = ingest.union_charges(sources(spark, ["x"], [("x", "2026-01-01", "a.csv", 9, csv_file(*rows("x", 1)))])).select(CANONICAL_COLUMNS).limit(0)
+    old = typed.unionByName(old, allowMissingColumns=True)
+    files = [
+        ("good", "2026-02-01", "a.csv", 9, csv_file(*rows("fresh", 2))), ("short", "2026-02-01", "a.csv", 9, csv_file(*rows("fresh", 1))),
+        ("broken", "2026-02-01", "a.json", 9, ['{"cut off']), ("empty", "2026-02-01", "a.csv", 9, csv_file()),
+        ("new", "2026-02-01", "a.csv", 9, csv_file(*rows("fresh", 1), *rows("fresh", 1))),
+    ]
+    expected = {(h, "old"): 4 for h in everyone if h != "good"} | {("good", "fresh"): 2, ("new", "fresh"): 2}
+    reasons = {"short": "too_few_rows", "broken": "invalid_json", "missing": "no_file", "empty": "no_usable_rows"}
+    staged, counts, kept = refresh(files, old, 0.5)
+    assert counts == expected and kept == reasons
+    marts = spark.read.parquet(f"{tmp_path}/marts/mart_cash_price_comparison").select("hospital_id", "service_key").collect()
+    assert sorted(tuple(r) for r in marts) == [("good", "0-CPT"), ("good", "1-CPT"), ("new", "0-CPT")]
+    # The staging table itself may be what is renewed; the same files change nothing.
+    assert refresh(files, staged, 0.5)[1:] == (expected, reasons)
