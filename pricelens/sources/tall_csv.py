@@ -160,6 +160,20 @@ def clean_text_cells(records: DataFrame) -> DataFrame:
     return cleaned_cells(records, CSV_TEXT_HEADERS, clean_text, "value")
 
 
+def canonical_columns() -> dict[str, Column]:
+    """The canonical columns of a charge record joined to its file's row of bindings."""
+    text = {column: clean_text(cell(header)).alias(column) for header, column in CSV_TEXT_HEADERS.items()}
+    prices = {column: clean_price(cell(header)).alias(column) for header, column in CSV_PRICE_HEADERS.items()}
+    return {
+        "hospital_id": F.col("hospital_id"),
+        "hospital_name": F.col("hospital_name"),
+        "last_updated_on": F.col("last_updated_on"),
+        "mrf_version": F.col("version").alias("mrf_version"),
+        **text,
+        **prices,
+    }
+
+
 def read_tall_csv(
     records: DataFrame,
     files: DataFrame,
@@ -180,16 +194,7 @@ def read_tall_csv(
     also = also or {}
     bound = bound_files(restrict(records, only), also).join(files.select("file_id", "hospital_id"), "file_id", "left")
     rows = data_records(records).join(written(bound, "csv-bindings"), "file_id", "inner")
-    text = {column: clean_text(cell(header)).alias(column) for header, column in CSV_TEXT_HEADERS.items()}
-    prices = {column: clean_price(cell(header)).alias(column) for header, column in CSV_PRICE_HEADERS.items()}
-    derived = {
-        "hospital_id": F.col("hospital_id"),
-        "hospital_name": F.col("hospital_name"),
-        "last_updated_on": F.col("last_updated_on"),
-        "mrf_version": F.col("version").alias("mrf_version"),
-        **text,
-        **prices,
-    }
+    derived = canonical_columns()
     more = [cleaner(cell(header)).alias(header) for header, cleaner in also.items()]
     return rows.select("file_id", "record_no", *[derived[c] for c in RECORD_COLUMNS[2:]], *more)
 

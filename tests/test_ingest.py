@@ -250,3 +250,18 @@ def test_the_files_of_a_run_are_chosen_once(spark, tiny):
     plan = charges._jdf.queryExecution().executedPlan().toString()
     assert "mrf_files" not in plan and "hospital_registry" not in plan
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_wide_csv_gives_a_row_for_each_plan_with_a_value(spark):
+    from pricelens.sources.wide_csv import read_wide_csv
+
+    headers = ["Standard_Charge | Acme | HMO Plus | Negotiated_Dollar", "description", "standard_charge|Acme|HMO Plus|methodology", "standard_charge|Zeta||negotiated_percentage", "standard_charge|gross"]
+    table = records(spark, 1, [["hospital_name"], ["Made up"], headers, ["5", "both", "fee", "40", "9"], ["N/A", "one", "", "30"], ["", "bare", "", "", "7"], ["", " "]])
+    table = table.unionByName(records(spark, 2, [["hospital_name"], ["No plans"], ["description"], ["plain"]]))
+    files = spark.createDataFrame([(1, "h1"), (2, "h2")], "file_id long, hospital_id string")
+    got = read_wide_csv(table, files).select("hospital_id", "description", "gross_charge", "payer_name", "plan_name", "negotiated_dollar", "negotiated_percentage", "methodology")
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        ("h1", "bare", 7.0, None, None, None, None, None), ("h1", "both", 9.0, "Acme", "HMO Plus", 5.0, None, "fee"), ("h1", "both", 9.0, "Zeta", None, None, 40.0, None),
+        ("h1", "one", None, "Zeta", None, None, 30.0, None),
+        ("h2", "plain", None, None, None, None, None, None),
+    ]
