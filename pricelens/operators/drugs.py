@@ -15,7 +15,7 @@ UNIT_KEYS = ["ndc", "unit_type", "hospital_id"]
 UNIT_COLUMNS = ["hospital_id", "ndcs", "unit_type", "unit", "discounted_cash", "negotiated_dollar"]
 
 
-def drug_charges(sources: RawSources, unreadable: DataFrame) -> DataFrame:
+def drug_charges(sources: RawSources) -> DataFrame:
     """Usable charges of the run's files that state a unit, with every drug code of the charge.
 
     A CSV record names up to two codes; of a JSON item all entries count,
@@ -37,7 +37,7 @@ def drug_charges(sources: RawSources, unreadable: DataFrame) -> DataFrame:
     })
     item = F.col("v")
     from_json = nested_json.read_nested_json(
-        sources.json_roots, sources.json_items, of_json, of_json, unreadable=unreadable,
+        sources.json_roots, sources.json_items, of_json, of_json,
         also={
             "ndcs": F.transform(nested_json.code_entries(item, F.col("item")), lambda e: drug(e["code"], e["type"])),
             "unit_type": nested_json.text_field(item, "$.drug_information.type"),

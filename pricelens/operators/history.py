@@ -25,8 +25,8 @@ def price_changes(sources: RawSources) -> DataFrame:
     files are read in one pass and priced together, each by itself.
     """
     history = every_snapshot(sources)
+    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(history)))
     unreadable = written(ingest.unreadable_files(history), "unreadable-files")
-    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(history, unreadable=unreadable)))
     by_file = model.fact_charges(model.stage_charges(charges.withColumn("hospital_id", F.col("file_id").cast("string"))))
     prices = written(marts.service_hospital_prices(by_file).select(F.col("hospital_id").cast("long").alias("file_id"), "service_key", "cash_price"), "file-prices")
 

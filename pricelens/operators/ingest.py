@@ -27,6 +27,7 @@ class RawSources:
     json_roots: DataFrame
     json_items: DataFrame
     _chosen: dict[str | None, DataFrame] = field(default_factory=dict, repr=False)
+    _json: dict[str | None, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def chosen(self, hospital: str | None = None) -> DataFrame:
         """The files of a run, chosen once and kept as a small table."""
@@ -34,6 +35,13 @@ class RawSources:
             self._chosen[hospital] = written(select_sources(self.registry, self.files, hospital), "chosen-files")
         return self._chosen[hospital]
 
+    def json_records(self, hospital: str | None = None) -> DataFrame:
+        """The records of a run's JSON files, parsed once; those of unreadable files are still among them."""
+        if hospital not in self._json:
+            files = self.chosen(hospital).filter(F.col("format") == "json")
+            self._json[hospital] = nested_json.flatten_items(self.json_roots, self.json_items, files, files)
+        return self._json[hospital]
+
     def choosing(self, files: DataFrame) -> RawSources:
         """The same sources for a run over these files (hospital_id, file_id, path, format), kept as a small table."""
         return replace(self, _chosen={None: written(files, "chosen-files")})
@@ -54,22 +62,15 @@ class RawSources:
         )
 
 
-def union_charges(
-    sources: RawSources, hospital: str | None = None, unreadable: DataFrame | None = None
-) -> DataFrame:
+def union_charges(sources: RawSources, hospital: str | None = None) -> DataFrame:
     """Canonical records of every chosen file, both formats, repeats kept.
 
     Each reader is limited to the chosen files of its format before it
     parses anything; the two results are appended without de-duplication.
-    A run that already has its `unreadable` files saves a parse by naming them.
     """
-    chosen = sources.chosen(hospital)
-    csv_files = chosen.filter(F.col("format") == "csv")
-    json_files = chosen.filter(F.col("format") == "json")
+    csv_files = sources.chosen(hospital).filter(F.col("format") == "csv")
     from_csv = tall_csv.read_tall_csv(sources.csv_records, csv_files, csv_files)
-    from_json = nested_json.read_nested_json(
-        sources.json_roots, sources.json_items, json_files, json_files, unreadable=unreadable
-    )
+    from_json = nested_json.of_readable_files(sources.json_records(hospital))
     return from_csv.select(*CHARGE_COLUMNS).unionByName(from_json.select(*CHARGE_COLUMNS))
 
 
@@ -108,8 +109,8 @@ def unreadable_files(sources: RawSources, hospital: str | None = None) -> DataFr
     """Chosen files that cannot be read, with the reason, so the rest can load.
 
     CSV needs the three preamble records; JSON needs a root and every item to
-    parse.  Both tests look at one small row per file, and only the chosen
-    files' contents are read.
+    parse.  Only the chosen files' contents are read.  A run that has already
+    read its charges does not parse the items again.
     """
     chosen = sources.chosen(hospital)
     csv_counts = sources.csv_records.filter(F.col("record_no") <= 3).groupBy("file_id").agg(
@@ -124,7 +125,7 @@ def unreadable_files(sources: RawSources, hospital: str | None = None) -> DataFr
     json_files = chosen.filter(F.col("format") == "json")
     ids = json_files.select("file_id")
     readable = nested_json.readable_files(
-        tall_csv.restrict(sources.json_roots, ids), tall_csv.restrict(sources.json_items, ids)
+        tall_csv.restrict(sources.json_roots, ids), tall_csv.restrict(sources.json_items, ids), sources._json.get(hospital)
     )
     bad_json = (
         json_files

@@ -121,16 +121,16 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
 def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per registered hospital: load status and parsed, rejected and staged counts."""
     sources = raw_sources(spark, root)
+    charges = ingest.canonicalize(ingest.union_charges(sources))
     unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
-    charges = ingest.canonicalize(ingest.union_charges(sources, unreadable=unreadable))
     return ingest.ingest_run_report(sources, charges, unreadable)
 
 
 def compliance_findings(spark: SparkSession, root: str) -> DataFrame:
     """Which registered hospitals miss which publishing duty, from the pointer page to the charges."""
     sources = raw_sources(spark, root)
+    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(sources)))
     unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
-    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(sources, unreadable=unreadable)))
     return compliance.compliance_findings(sources, Tables(spark, root).pointer_pages, charges, unreadable)
 
 
@@ -141,16 +141,12 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def drug_unit_prices(spark: SparkSession, root: str) -> DataFrame:
     """What one unit of each drug costs at each hospital, and where it is cheapest."""
-    sources = raw_sources(spark, root)
-    unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
-    return drugs.drug_unit_prices(drugs.drug_charges(sources, unreadable))
+    return drugs.drug_unit_prices(drugs.drug_charges(raw_sources(spark, root)))
 
 
-def staged_rows(
-    sources: RawSources, hospital: str | None = None, unreadable: DataFrame | None = None
-) -> DataFrame:
+def staged_rows(sources: RawSources, hospital: str | None = None) -> DataFrame:
     """The rows a run stages: usable canonical records in canonical column order."""
-    charges = ingest.canonicalize(ingest.union_charges(sources, hospital, unreadable))
+    charges = ingest.canonicalize(ingest.union_charges(sources, hospital))
     return ingest.usable_charges(charges).select(*CANONICAL_COLUMNS)
 
 

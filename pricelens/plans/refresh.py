@@ -47,8 +47,8 @@ def refresh_staging_to(spark: SparkSession, sources: RawSources, out: RefreshOut
 
     validate_selection(sources.registry, sources.files)
     report(hospitals_without_files(sources.registry, sources.files), "hospitals_without_files")
-    unreadable = report(ingest.unreadable_files(sources), "unreadable_files")
-    charges = report(ingest.canonicalize(ingest.union_charges(sources, unreadable=unreadable)), "canonical_records")
+    charges = report(ingest.canonicalize(ingest.union_charges(sources)), "canonical_records")
+    report(ingest.unreadable_files(sources), "unreadable_files")
     report(ingest.rejected_counts(charges), "rejected_counts")
     staging_sink.write_staging(ingest.usable_charges(charges).select(*CANONICAL_COLUMNS), out.staging)
     staged = staging_sink.read_staging(spark, out.staging)
@@ -152,8 +152,8 @@ def guarded_refresh_to(
     be the staging table that is replaced: the new rows are complete in a
     folder of their own before it is touched.
     """
+    fresh = written(staged_rows(sources), "fresh-rows")
     unreadable = written(ingest.unreadable_files(sources), "unreadable-files")
-    fresh = written(staged_rows(sources, unreadable=unreadable), "fresh-rows")
     verdicts = written(replacement_verdicts(sources, unreadable, fresh, earlier, min_share), "replacement-verdicts")
     accepted = verdicts.filter(F.col("kept_because").isNull()).select("hospital_id")
     kept = earlier.select(*CANONICAL_COLUMNS).join(accepted, "hospital_id", "left_anti")

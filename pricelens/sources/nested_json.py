@@ -3,7 +3,9 @@
 Items are parsed to Spark's variant type once; fields are read by path, and
 price leaves keep their JSON kind, so the number 12345678.5 is never turned
 into text and re-parsed.  A file loads only when its root and every item
-parse; one cut-off item makes the whole file unreadable.
+parse; one cut-off item makes the whole file unreadable.  That is known only
+after the last item, so the records of all files are written first and those
+of unreadable files are left out when the table is read back.
 """
 
 from __future__ import annotations
@@ -87,9 +89,10 @@ def cut_off_files(items: DataFrame) -> DataFrame:
     return items.filter(parse_document("item").isNull()).select("file_id").distinct()
 
 
-def readable_files(roots: DataFrame, items: DataFrame) -> DataFrame:
-    """file_ids whose root and every item parse as JSON."""
-    return readable_roots(roots).select("file_id").join(cut_off_files(items), "file_id", "left_anti")
+def readable_files(roots: DataFrame, items: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """file_ids whose root and every item parse as JSON; `records` of flatten_items save parsing the items again."""
+    bad = cut_off_files(items) if records is None else cut_off_records(records)
+    return readable_roots(roots).select("file_id").join(bad, "file_id", "left_anti")
 
 
 def code_rank(code_type: Column, priority: dict[str, int] | None = CODE_TYPE_RANK) -> Column:
@@ -154,32 +157,31 @@ def rank_codes(items: DataFrame, priority: dict[str, int] | None = CODE_TYPE_RAN
     )
 
 
-def read_nested_json(
+def flatten_items(
     roots: DataFrame,
     items: DataFrame,
     files: DataFrame,
     only: DataFrame | None = None,
     priority: dict[str, int] | None = CODE_TYPE_RANK,
-    unreadable: DataFrame | None = None,
     also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Items x charges x payers of readable JSON files as canonical rows.
+    """Items x charges x payers of JSON files with a readable root, each item parsed once, as a written table.
 
     A charge without payers gives one row with the payer columns NULL; an
-    item without charges gives none.  `only` limits the read to those
-    file_ids before any parsing.  `unreadable`, when given, names the files
-    to leave out; otherwise every item is parsed once more to find them.
-    `also` names further columns, made from the item's variant `v` or its text `item`.
+    item without charges gives none.  An item that does not parse gives one
+    row with `parses` false.  `only` limits the read to those file_ids before
+    any parsing.  `also` names further columns, made from the item's variant
+    `v` or its text `item`.
     """
     roots, items = restrict(roots, only), restrict(items, only)
     described = file_metadata(readable_roots(roots)).drop("format")
     per_file = written(described.join(files.select("file_id", "hospital_id"), "file_id", "left"), "json-files")
-    bad = cut_off_files(items) if unreadable is None else unreadable.select("file_id")
-    parsed = parsed_items(items).join(per_file.join(bad, "file_id", "left_anti"), "file_id", "inner")
+    parsed = parsed_items(items).join(per_file, "file_id", "inner")
+    listed = F.try_variant_get(F.col("v"), "$.standard_charges", "array<variant>")
     charges = parsed.select(
         "*",
         *code_columns(F.col("v"), F.col("item"), priority),
-        F.explode(F.try_variant_get(F.col("v"), "$.standard_charges", "array<variant>")).alias("charge"),
+        F.explode(F.when(F.col("v").isNull(), F.array(F.lit(None).cast("variant"))).otherwise(listed)).alias("charge"),
     )
     payers = charges.select(
         "*",
@@ -213,4 +215,28 @@ def read_nested_json(
         "max_charge": price_field(charge, "$.maximum").alias("max_charge"),
     }
     more = [column.alias(name) for name, column in (also or {}).items()]
-    return payers.select("file_id", "item_no", *[derived[c] for c in ITEM_COLUMNS[2:]], *more)
+    rows = payers.select("file_id", "item_no", *[derived[c] for c in ITEM_COLUMNS[2:]], *more, v.isNotNull().alias("parses"))
+    return written(rows, "json-records")
+
+
+def cut_off_records(records: DataFrame) -> DataFrame:
+    """file_ids with an item that does not parse, from the records of flatten_items."""
+    return records.filter(~F.col("parses")).select("file_id").distinct()
+
+
+def of_readable_files(records: DataFrame) -> DataFrame:
+    """The records of flatten_items without those of files that have an item that does not parse."""
+    bad = written(cut_off_records(records), "cut-off-files")
+    return records.join(bad, "file_id", "left_anti").drop("parses")
+
+
+def read_nested_json(
+    roots: DataFrame,
+    items: DataFrame,
+    files: DataFrame,
+    only: DataFrame | None = None,
+    priority: dict[str, int] | None = CODE_TYPE_RANK,
+    also: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Items x charges x payers of readable JSON files as canonical rows; the arguments are those of flatten_items."""
+    return of_readable_files(flatten_items(roots, items, files, only, priority, also))

@@ -68,10 +68,9 @@ def apply_batch(
         json_roots=sources.json_roots,
         json_items=sources.json_items,
     )
-    unreadable = written(ingest.unreadable_files(current), "unreadable-files")
-    for line in unreadable.collect():
+    rows = written(staged_rows(current), "changed-hospitals")
+    for line in ingest.unreadable_files(current).collect():
         log.warning("unreadable price file %s (%s): %s", line.path, line.hospital_id, line.reason)
-    rows = written(staged_rows(current, unreadable=unreadable), "changed-hospitals")
     (
         staging_sink.clustered_by_hospital(staging_sink.enforce_canonical(rows))
         .write.mode("overwrite")

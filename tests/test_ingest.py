@@ -150,6 +150,8 @@ def test_one_cut_off_item_makes_the_file_unreadable(spark):
     empty = spark.createDataFrame([], "file_id bigint, record_no bigint, cells array<string>")
     sources = RawSources(registry, lst, empty, roots, its)
     bad = ops.unreadable_files(sources).collect()
+    assert ops.union_charges(sources).count() == 0
+    assert ops.unreadable_files(sources).collect() == bad
     assert [(b.file_id, b.reason) for b in bad] == [(1, "invalid_json")]
 
 

@@ -84,7 +84,7 @@ def test_each_missed_duty_is_found(spark):
     run = sources(spark, ["good", "late", "vague", "broken", "www", "none"], files)
     pages = [("good.example", 200, "MRF-URL: https://x/a"), ("late.example", 404, "mrf-url: https://x/a"), ("www.www.example", 200, "a\nmrf-url:b")]
     unreadable = ingest.unreadable_files(run)
-    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(run, unreadable=unreadable)))
+    charges = ingest.usable_charges(ingest.canonicalize(ingest.union_charges(run)))
     found = compliance.compliance_findings(run, spark.createDataFrame(pages, "host string, status int, body string"), charges, unreadable)
     assert {tuple(row) for row in found.collect()} == {
         ("late", "no_pointer", None), ("late", "overdue", None), ("vague", "no_pointer", None), ("vague", "undated", None),
@@ -186,7 +186,7 @@ def test_drugs_are_priced_by_the_unit(spark):
         ("h3", "2026-01-01", "c.json", 9, [drug, '{"cut off']),
     ]
     held = sources(spark, ["h1", "h2", "h3"], files)
-    got = drugs.drug_unit_prices(drugs.drug_charges(held, ingest.unreadable_files(held))).collect()
+    got = drugs.drug_unit_prices(drugs.drug_charges(held)).collect()
     assert sorted(tuple(r) for r in got) == [
         ("00-1", "ML", "h1", 5.0, 3.0, True), ("00-1", "ML", "h2", 5.0, 4.0, True),
         ("00-2", "ML", "h2", 5.0, 4.0, True), ("00-3", "ML", "h2", None, None, False),
