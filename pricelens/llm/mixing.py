@@ -51,9 +51,19 @@ def plan_period(share: dict[str, int]) -> list[str]:
     return order
 
 
+def documents_needed(sizes: dict[str, int], share: dict[str, int], slots: list[tuple[str, int, int, int]], block_size: int) -> dict[str, int]:
+    """How many documents each source gives, repeats included, until the source that lasts longest is used up."""
+    times: dict[str, list[int]] = {}
+    for source, _, slot, _ in slots:
+        times.setdefault(source, []).append(slot)
+    last = {source: divmod((size - 1) // block_size, share[source]) for source, size in sizes.items()}
+    periods, end = max(((whole, times[source][turn]) for source, (whole, turn) in last.items()), default=(0, 0))
+    return {source: block_size * (periods * share[source] + sum(slot <= end for slot in times[source])) for source in sizes}
+
+
 def mix_sources(
     documents: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.7, block_size: int = 16,
-    id_col: str = "doc_id", source_col: str = "source",
+    id_col: str = "doc_id", source_col: str = "source", repeat: bool = False,
 ) -> DataFrame:
     """Add `weight`, `block`, `slot` and `place` to each document; order by slot and place to read the mix.
 
@@ -64,7 +74,9 @@ def mix_sources(
     the block's time, `place` the document's place in the block.
 
     Every row stays, once.  When a source runs out, its later slots stay
-    empty and the others keep their proportions.  Null is a source of its
+    empty and the others keep their proportions.  With `repeat` it starts
+    again from its first document instead, until every source has been used
+    up once, so the weights hold to the end and no slot is empty.  Null is a source of its
     own.  Rows that repeat an id, and null ids, are numbered like others.
     Columns named like an added one are replaced.
     """
@@ -93,6 +105,11 @@ def mix_sources(
 
     within = Window.partitionBy("_source", "_group").orderBy(id_col)
     numbered = rows.join(offsets, ["_source", "_group"]).withColumn("_number", F.col("_offset") + F.row_number().over(within) - 1)
+    if repeat:
+        needed = documents_needed(sizes, share, slots, block_size)
+        needs = documents.sparkSession.createDataFrame([(source, sizes[source], n) for source, n in needed.items()], "_source string, _size long, _needed long")
+        turns = F.explode(F.sequence("_number", F.col("_needed") - 1, "_size"))
+        numbered = numbered.join(F.broadcast(needs), "_source").withColumn("_number", turns)
     blocks = numbered.withColumns({"block": F.floor(F.col("_number") / block_size), "place": F.col("_number") % block_size})
     share_of = F.element_at(F.create_map(*[F.lit(x) for pair in share.items() for x in pair]), F.col("_source")) if share else F.lit(1)
     return blocks.withColumn("_turn", F.col("block") % share_of).join(F.broadcast(plan), ["_source", "_turn"]).select(

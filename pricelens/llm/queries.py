@@ -40,8 +40,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """When each document's turn comes in a mix that lifts small sources."""
-    return mixing.mix_sources(load_table(spark, folder, "documents").select("doc_id", "source"))
+    """When each document's turns come in a mix that lifts small sources, which repeat so that the weights hold to the end."""
+    return mixing.mix_sources(load_table(spark, folder, "documents").select("doc_id", "source"), repeat=True)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

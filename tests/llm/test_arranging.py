@@ -33,6 +33,24 @@ def test_mix_keeps_every_row_and_numbers_blocks(spark):
         mix_sources(docs, {"big": 3, None: 1})
 
 
+def test_repeated_sources_keep_their_weights_to_the_end(spark):
+    counts, weights = {"a": 9001, "b": 700, None: 3}, {"a": 5, "b": 3, None: 1}
+    docs = spark.createDataFrame([(k, source) for source, n in counts.items() for k in range(n)], "doc_id long, source string")
+    mixed = sorted((r.slot, r.place, r.source or "", r.doc_id, r.weight) for r in mix_sources(docs, weights, block_size=4, repeat=True).collect())
+    assert [row[:2] for row in mixed] == [(k // 4, k % 4) for k in range(len(mixed))]
+    seen, uses = dict.fromkeys(("a", "b", ""), 0), {}
+    share = {row[2]: row[4] for row in mixed}
+    for at, (_, place, source, doc, _) in enumerate(mixed, 1):
+        seen[source] += 1
+        uses[source, doc] = uses.get((source, doc), 0) + 1
+        assert place < 3 or all(abs(seen[name] - at * share[name]) < 4 for name in seen)
+    assert len(uses) == sum(counts.values())
+    for source in seen:
+        times = {n for (name, _), n in uses.items() if name == source}
+        assert max(times) - min(times) <= 1
+    assert mix_sources(docs.limit(0), repeat=True).count() == 0
+
+
 def test_the_order_of_the_mix_outlasts_several_files(spark, tmp_path):
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), F.when(F.col("id") < 400, 1).otherwise(90)).alias("text"))
     part = F.when(F.col("doc_id") < 200, 0).when(F.col("doc_id") < 400, 1).otherwise(2)
