@@ -58,10 +58,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         kinds = F.array(*map(F.lit, personal_data.KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start, s.end)), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(personal_data.KINDS) if kind != term
-    ]
+    def count(kind: int) -> Column:
+        # Spark gives a second parameter of the lambda the element's index.
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS) if kind != term]
     base = F.filter("spans", lambda s: s.kind != term)
     return spans.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 

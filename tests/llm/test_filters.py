@@ -1,5 +1,6 @@
 """URL rules, personal data and toxicity, on rows made up for the tests."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -67,6 +68,18 @@ def test_long_runs_take_little_time():
         personal_data.find_personal_data(text)
 
 
+def test_values_are_counted_by_their_kind(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    texts = ["4111 1111 1111 1111", "a@b.example c@d.example e@f.example 10.0.0.1", "+1 (555) 010-9999 x 1.2.3.4 x 5.6.7.8", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(0, 0, 1, 0), (3, 1, 0, 0), (0, 2, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    for row in rows:
+        found = [(m.start(), k, m.end()) for k, p in enumerate(PATTERNS) for m in re.finditer(p, texts[row.doc_id] or "") if accepted(k, m[0])]
+        joined = ",".join(f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(found))
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+
+
 def test_a_word_seen_only_beside_an_address_is_a_term(spark):
     rng = random.Random(2)
     plain = [" ".join(rng.choice("abcdefgh") * 3 for _ in range(60)) for _ in range(60)]
