@@ -44,7 +44,9 @@ def _folders(batches):
         for root in batch["root"]:
             filesystem, path = store(root)
             found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            yield pd.DataFrame({"root": root, "folder": [f.base_name for f in found if f.type == fs.FileType.Directory]})
+            folders = [f.base_name for f in found if f.type == fs.FileType.Directory]
+            if folders:  # an empty table has no column types
+                yield pd.DataFrame({"root": root, "folder": folders})
 
 
 def _files(batches):
@@ -54,6 +56,8 @@ def _files(batches):
         for root, folder in zip(batch["root"], batch["folder"]):
             filesystem, path = store(f"{root}/{folder}")
             found = [f for f in filesystem.get_file_info(fs.FileSelector(path, recursive=True)) if f.type == fs.FileType.File]
+            if not found:
+                continue
             yield pd.DataFrame({
                 "uri": [f"{root}/{folder}{f.path[len(path.rstrip('/')):]}" for f in found],
                 "length": [f.size for f in found],

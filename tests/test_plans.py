@@ -79,3 +79,19 @@ def test_monthly_run_stages_a_newly_landed_file(spark, tiny, tmp_path):
     staged = spark.read.parquet(os.path.join(out, "staging"))
     assert [r.description for r in staged.where(staged.hospital_id == hospital).collect()] == ["New service"]
     assert staged.select("hospital_id").distinct().count() > 1
+
+
+def test_monthly_run_goes_on_when_a_hospital_lands_nothing(spark, tiny, tmp_path):
+    """The payloads are made up for the test; one is a damaged archive."""
+    tables, root = Tables(spark, tiny), tmp_path / "tables"
+    root.mkdir()
+    for name in ("hospital_registry", "pointer_pages", "mrf_files", "csv_records", "json_roots", "json_items"):
+        os.symlink(f"{tiny}/{name}.parquet", root / f"{name}.parquet")
+    first, second = sorted(r.hospital_id for r in tables.hospital_registry.select("hospital_id").distinct().collect())[:2]
+    body = b"hospital_name\nMade Up Clinic\ndescription,code | 1,code | 1 | type\nNew service,99999,CPT\n"
+    payloads = [(1, first, "2099-01-01", "https://example.com/a.csv.gz", b"damaged"), (2, second, "2099-01-01", "https://example.com/b.csv", body)]
+    columns = "payload_id bigint, hospital_id string, fetched_on string, url string, content binary"
+    spark.createDataFrame(payloads, columns).write.parquet(str(root / "mrf_payloads.parquet"))
+    lines = {r.hospital_id: r for r in monthly.monthly_refresh_to(spark, str(root), str(tmp_path / "month"), fail_on_error=False).collect()}
+    assert (lines[second].path, lines[second].n_staged) == (f"raw/{second}/2099-01-01/b.csv", 1)
+    assert lines[first].path is None or "2099" not in lines[first].path
