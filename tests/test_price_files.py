@@ -109,6 +109,16 @@ def test_a_download_replaces_the_held_file_of_its_path(spark, tmp_path):
     assert [row.reason for row in spark.read.parquet(f"{tmp_path}/reports/failed_downloads").collect()] == ["bad_name"]
 
 
+def test_a_held_file_stays_when_its_hospital_lands_nothing(spark, tmp_path):
+    held = sources(spark, ["h1", "h2"], [("h1", "2026-01-01", "a.csv", 10, csv_file(("held", "1", "", "", "", "")))])
+    text = "\n".join(",".join(row) for row in csv_file(("new", "1", "", "", "", ""))).encode()
+    payloads = spark.createDataFrame([
+        (1, "h1", "https://x/a.csv.gz", "2026-02-01", b"damaged"), (2, "h2", "https://x/b.csv", "2026-02-01", text),
+    ], "payload_id long, hospital_id string, url string, fetched_on string, content binary")
+    staged = ingest_jobs.staged_rows(with_downloads(spark, held, payloads, str(tmp_path)))
+    assert sorted((row.hospital_id, row.description) for row in staged.collect()) == [("h1", "held"), ("h2", "new")]
+
+
 def test_records_are_canonical_usable_and_counted(spark):
     rows = [(1, "h1", "A", "Inpatient", " 01\t", "cpt", None, None), (1, "h1", None, "BOTH", "1", "CPT", None, None), (1, "h1", "B", None, None, "RC", " 7 ", "ms-drg"),
             (2, "h2", "C", None, None, None, None, None)]
