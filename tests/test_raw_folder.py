@@ -78,6 +78,15 @@ def test_wide_late_and_oddly_named_files_load_whole(spark, tmp_path):
     assert [r.item for r in sources.json_items.collect()] == ['{"description": "d"}']
 
 
+def test_hospitals_without_any_file_are_passed_over(spark, tmp_path):
+    for hospital in ("h1", "h2", "h3"):
+        (tmp_path / "raw" / hospital / "2026-01-01").mkdir(parents=True)
+    assert raw_folder.list_raw_files(spark, str(tmp_path / "raw")).collect() == []
+    (tmp_path / "raw" / "h2" / "2026-01-01" / "a.csv").write_bytes(b"a")
+    assert [(r.hospital_id, r.length) for r in raw_folder.list_raw_files(spark, str(tmp_path / "raw")).collect()] == [("h2", 1)]
+    assert raw_folder.list_raw_files(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_exactly_the_valid_json_is_read(spark):
     """The texts are made up for the test."""
     from pricelens.sources.nested_json import file_metadata, readable_files
