@@ -10,6 +10,8 @@ import pyarrow as pa
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: A number for each byte at each of so many places of a word; beyond them the numbers are mixed anew.
 PLACES = 64
+#: Letters hashed at once; each takes some fifty bytes on the way.
+HASHED = 250_000
 _NUMBERS = np.random.default_rng(7).integers(0, 2**64, PLACES * 256, np.uint64)
 
 
@@ -26,14 +28,26 @@ def find_words(line: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.nda
     if not len(starts):
         return starts, starts, np.zeros(0, np.uint64)
     ends = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
-    size = ends - starts
+    reach = np.cumsum(ends - starts)
+    word = np.empty(len(starts), np.uint64)
+    begin = 0
+    while begin < len(starts):
+        hashed = reach[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(reach, hashed + HASHED, "right")))
+        here = slice(starts[begin], ends[end - 1])
+        word[begin:end] = _hashes(line[here][inside[here]], ends[begin:end] - starts[begin:end])
+        begin = end
+    return starts, ends, word
+
+
+def _hashes(letters: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The hash of each word, given the letters of all and how many each has."""
     first = np.cumsum(size) - size
-    letters = line[inside]
     place = np.arange(len(letters)) - np.repeat(first, size)
     value = _NUMBERS[place % PLACES * 256 + letters]
     far = np.flatnonzero(place >= PLACES)
     value[far] = mixed(value[far] + (place[far] // PLACES).astype(np.uint64) * STEP)
-    return starts, ends, mixed(np.add.reduceat(value, first))
+    return mixed(np.add.reduceat(value, first))
 
 
 def cut_out(line: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

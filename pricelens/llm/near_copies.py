@@ -21,7 +21,7 @@ from pricelens.session import written
 #: 50 bands of 8 places: of pairs at similarity 0.8 one in 10,000 shares no band, at 0.9 one in 10**12.
 BANDS, PLACES = 50, 8
 #: Letters sketched at once.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 

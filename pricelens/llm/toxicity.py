@@ -125,12 +125,12 @@ class Landmarks:
 
     @staticmethod
     def _summed(table: np.ndarray, owner: np.ndarray, which: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sum of weighted table rows for each owner, a thousand owners at a time."""
+        """The sum of weighted table rows for each owner, two hundred owners at a time."""
         begin = np.flatnonzero(np.diff(owner, prepend=-1))
         sums = [np.zeros((0, table.shape[1]), np.float32)]
-        for k in range(0, len(begin), 1_000):
-            first, last = begin[k], begin[k + 1_000] if k + 1_000 < len(begin) else len(owner)
-            sums.append(np.add.reduceat(table[which[first:last]] * weight[first:last, None], begin[k : k + 1_000] - first))
+        for k in range(0, len(begin), 200):
+            first, last = begin[k], begin[k + 200] if k + 200 < len(begin) else len(owner)
+            sums.append(np.add.reduceat(table[which[first:last]] * weight[first:last, None], begin[k : k + 200] - first))
         return owner[begin], np.concatenate(sums)
 
 

@@ -3,11 +3,14 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from pricelens.llm import near_copies
+from pricelens.llm.byte_words import find_words
 from pricelens.llm.components import connected_components
 from pricelens.llm.exact_copies import label_copies
 from pricelens.llm.near_copies import group_near_copies
@@ -91,3 +94,18 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (95, 100), (7, 7)], "a long, b long")
     got = {row.node: row.component for row in connected_components(edges).collect()}
     assert got == {**{k: 0 for k in range(1, 41)}, 95: 90, 100: 90}
+
+
+def test_hashing_words_needs_little_memory_beside_the_texts():
+    texts = [" ".join(f"word{k * n % 7919}" for k in range(400)).encode() for n in range(1, 1001)]
+    line = np.frombuffer(b" ".join(texts), np.uint8)
+    tracemalloc.start()
+    try:
+        _, _, word = find_words(line, line != 0x20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(word) == 400_000
+    assert peak < 15 * len(line)
+    apart = [find_words(np.frombuffer(text, np.uint8), np.frombuffer(text, np.uint8) != 0x20)[2] for text in texts]
+    assert (word == np.concatenate(apart)).all()
